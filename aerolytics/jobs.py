@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import audit, export, reports
+from aerolytics.plans import audit, export, metrics, quality, reports, rotations
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
 from aerolytics.sources.tables import read_table, read_tables
@@ -97,3 +97,171 @@ def report_console_preview(
 ) -> DataFrame:
     """Print the five reports as text tables and return the printed rows."""
     return export.report_console_preview(spark, reports.all_reports(_prepared(spark, data_dir), direction), n, truncate)
+
+
+# --- carrier and airport metrics ----------------------------------------------
+
+def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "flights")
+
+
+def airline_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time scorecard per carrier code."""
+    return metrics.airline_monthly_scorecard(_flights(spark, data_dir))
+
+
+def airline_monthly_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked each month by on-time arrival rate (dense ranks)."""
+    return metrics.airline_monthly_dense_rank(_flights(spark, data_dir))
+
+
+def airport_delay_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport days with a mean departure delay far above the airport's usual level."""
+    return metrics.airport_delay_anomaly_days(_flights(spark, data_dir))
+
+
+def hourly_departure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and mean departure delay per origin and scheduled hour."""
+    return metrics.hourly_departure_profile(_flights(spark, data_dir))
+
+
+def taxi_out_by_airport_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi-out statistics per origin and month."""
+    return metrics.taxi_out_by_airport_month(_flights(spark, data_dir))
+
+
+def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule slack per route and carrier."""
+    return metrics.schedule_padding_by_route(_flights(spark, data_dir))
+
+
+def airline_market_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of departures at each origin."""
+    return metrics.airline_market_share_by_airport(_flights(spark, data_dir))
+
+
+def route_competition_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers, concentration index and leader share per directed route."""
+    return metrics.route_competition_index(_flights(spark, data_dir))
+
+
+def tail_utilization_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, the ten aircraft with the most airborne minutes."""
+    return metrics.tail_utilization_top(_flights(spark, data_dir))
+
+
+def delay_bucket_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-delay histogram per carrier."""
+    return metrics.delay_bucket_histogram(_flights(spark, data_dir))
+
+
+def airline_cumulative_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily arrival-delay minutes per carrier with a running total."""
+    return metrics.airline_cumulative_delay(_flights(spark, data_dir))
+
+
+def route_on_time_ranking(spark: SparkSession, data_dir: str, min_flights: int = 30) -> DataFrame:
+    """Per origin, the five best on-time destinations among busy routes."""
+    return metrics.route_on_time_ranking(_flights(spark, data_dir), min_flights)
+
+
+def airport_daily_departures_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per known airport and day of the covered period, zero-filled."""
+    return metrics.airport_daily_departures_filled(_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
+def airline_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operated flights per carrier in twelve month columns."""
+    return metrics.airline_month_pivot(_flights(spark, data_dir))
+
+
+def arrival_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-delay totals per carrier and origin with subtotals and a grand total."""
+    return metrics.arrival_delay_rollup(_flights(spark, data_dir))
+
+
+def delay_cause_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay-cause minutes and shares per carrier and month."""
+    return metrics.delay_cause_by_airline_month(_flights(spark, data_dir))
+
+
+def delay_cause_minutes_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay-cause minutes per origin with the late-aircraft share."""
+    return metrics.delay_cause_minutes_by_airport(_flights(spark, data_dir))
+
+
+def cancellation_reasons_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations per carrier and reason with their share of scheduled flights."""
+    return metrics.cancellation_reasons_by_airline(_flights(spark, data_dir))
+
+
+def diverted_flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diversions and diversion rate per route."""
+    return metrics.diverted_flight_summary(_flights(spark, data_dir))
+
+
+def worst_delays_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, the flights with the five largest arrival delays, ties kept."""
+    return metrics.worst_delays_per_airline(_flights(spark, data_dir))
+
+
+# --- data quality -------------------------------------------------------------
+
+def unmatched_flight_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight codes that match no dimension row and the flights they drop."""
+    t = read_tables(spark, data_dir)
+    return quality.unmatched_flight_codes(t.flights, t.airports, t.airlines)
+
+
+def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated codes and shared names in the airport and airline dimensions."""
+    t = read_tables(spark, data_dir)
+    return quality.dimension_key_check(t.airports, t.airlines)
+
+
+def airline_flight_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airline codes from either side with dimension rows and operated flights."""
+    t = read_tables(spark, data_dir)
+    return quality.airline_flight_coverage(t.flights, t.airlines)
+
+
+def invalid_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of missing or impossible dates and weekday disagreements."""
+    return quality.invalid_flight_dates(_flights(spark, data_dir))
+
+
+def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes whose flights report more than one distance."""
+    return quality.route_distance_conflicts(_flights(spark, data_dir))
+
+
+def scheduled_vs_reported_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per true weekday beside the reported-weekday figure."""
+    return quality.scheduled_vs_reported_weekday(_prepared(spark, data_dir))
+
+
+# --- rotations and connections ---------------------------------------------------
+
+def hub_connection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-carrier connection opportunities per airport and day."""
+    return rotations.hub_connection_windows(_flights(spark, data_dir))
+
+
+def multi_leg_flight_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight numbers flown as several legs on one day."""
+    return rotations.multi_leg_flight_numbers(_flights(spark, data_dir))
+
+
+def aircraft_rotation_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's legs per day with the previous leg's arrival delay."""
+    return rotations.aircraft_rotation_delays(_flights(spark, data_dir))
+
+
+def late_aircraft_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest runs of consecutive late arrivals per aircraft-day."""
+    return rotations.late_aircraft_chains(_flights(spark, data_dir))
+
+
+def departure_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled and actual departure timestamps per flight."""
+    return rotations.departure_timestamps(_flights(spark, data_dir))
