@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import audit, export, metrics, quality, reports, rotations
+from aerolytics.plans import audit, export, ingest, metrics, quality, reports, rotations, storage
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
 from aerolytics.sources.tables import read_table, read_tables
@@ -265,3 +265,31 @@ def late_aircraft_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled and actual departure timestamps per flight."""
     return rotations.departure_timestamps(_flights(spark, data_dir))
+
+
+# --- delivered files and stored tables ---------------------------------------------
+
+def validate_flight_files(
+    spark: SparkSession, data_dir: str, ok_table: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Check each delivered line against the schema; good rows to a typed
+    table, bad lines to a quarantine folder with the reason."""
+    lines = read_table(spark, data_dir, "flight_files").select("file_name", "line_no", "line")
+    return ingest.validate_flight_files(
+        spark, lines, ok_table or scratch_path(spark, "flights-ok"), quarantine or scratch_path(spark, "flights-quarantine")
+    )
+
+
+def deduplicate_flights(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct flights rows with their copy counts, written as a table."""
+    return storage.deduplicate_flights(spark, _flights(spark, data_dir), path or scratch_path(spark, "flights-dedup"))
+
+
+def clean_flights_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The typed, conformed flights table, written and read back."""
+    return storage.clean_flights_table(spark, _flights(spark, data_dir), path or scratch_path(spark, "flights-clean"))
+
+
+def write_flights_by_month(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Flights stored partitioned by year and month; rows per stored partition."""
+    return storage.write_flights_by_month(spark, _flights(spark, data_dir), path or scratch_path(spark, "flights-by-month"))
