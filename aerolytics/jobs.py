@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolytics.plans import audit, export, ingest, metrics, quality, reports, rotations, storage
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
-from aerolytics.sources.tables import read_table, read_tables
+from aerolytics.sources.tables import read_table, read_tables, table_glob
+from aerolytics.streaming import feed
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,3 +294,72 @@ def clean_flights_table(spark: SparkSession, data_dir: str, path: str | None = N
 def write_flights_by_month(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Flights stored partitioned by year and month; rows per stored partition."""
     return storage.write_flights_by_month(spark, _flights(spark, data_dir), path or scratch_path(spark, "flights-by-month"))
+
+
+# --- status feed (Structured Streaming) --------------------------------------------------
+
+def _clean_feed(spark: SparkSession, data_dir: str, base: str | None = None):
+    """Run the feed deduplication into a clean events table under ``base``."""
+    base = base or scratch_path(spark, "feed")
+    source = table_glob(data_dir, "flight_events")
+    schema = feed.feed_schema(spark, source)
+    feed.deduplicate_events(spark, source, f"{base}/clean_events", f"{base}/state/clean_events")
+    return base, schema
+
+
+def stream_event_dedup(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The feed as a clean event table: each event_id once, earliest copy kept."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    return feed.read_clean_events(spark, f"{base}/clean_events", schema)
+
+
+def stream_flight_status_latest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Current status per flight, upserted from the feed."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.flight_status_latest(spark, f"{base}/clean_events", schema, f"{base}/status", f"{base}/state/status")
+    return feed.read_status(spark, f"{base}/status")
+
+
+def stream_hourly_departure_delays(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Departures and mean departure delay per origin in hourly event-time windows."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.hourly_departure_delays(spark, f"{base}/clean_events", schema, f"{base}/hourly", f"{base}/state/hourly")
+    return feed.read_hourly(spark, f"{base}/hourly")
+
+
+def stream_airport_daily_board(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Live departure-board totals per airport and day."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.airport_daily_board(spark, f"{base}/clean_events", schema, f"{base}/board", f"{base}/state/board")
+    return feed.read_board(spark, f"{base}/board")
+
+
+def stream_late_event_quarantine(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Feed messages without an event time or received too late, quarantined."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.quarantine_late_events(
+        spark, f"{base}/clean_events", schema, f"{base}/quarantine", f"{base}/live", f"{base}/state/quarantine"
+    )
+    return feed.read_clean_events(spark, f"{base}/quarantine", feed.QUARANTINE_SCHEMA)
+
+
+def stream_delay_notice_alerts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """One alert per flight for its first departure-delay notice of an hour or more."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.delay_notice_alerts(spark, f"{base}/clean_events", schema, f"{base}/alerts", f"{base}/state/alerts")
+    alert_schema = feed.StructType([schema[c] for c in feed.ALERT_COLUMNS])
+    return feed.read_clean_events(spark, f"{base}/alerts", alert_schema)
+
+
+def stream_arrival_cause_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Running delay-cause minute totals per carrier from arrival messages."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.arrival_cause_totals(spark, f"{base}/clean_events", schema, f"{base}/cause_totals", f"{base}/state/cause_totals")
+    return spark.read.parquet(f"{base}/cause_totals")
+
+
+def stream_remarks_term_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Counts of normalised free-text remarks in the feed."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.remarks_term_counts(spark, f"{base}/clean_events", schema, f"{base}/remarks", f"{base}/state/remarks")
+    return spark.read.parquet(f"{base}/remarks")

@@ -11,6 +11,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly the one ``<name>.parquet`` file, for stream
+    sources, which take a folder or a glob rather than a single file."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes columns and pushes filters
     into the scan."""
