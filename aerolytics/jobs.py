@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import audit, export, ingest, metrics, quality, reports, rotations, storage
+from aerolytics.plans import audit, export, feedcheck, ingest, metrics, quality, reports, rotations, storage
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
 from aerolytics.sources.tables import read_table, read_tables, table_glob
@@ -363,3 +363,15 @@ def stream_remarks_term_counts(spark: SparkSession, data_dir: str, base: str | N
     base, schema = _clean_feed(spark, data_dir, base)
     feed.remarks_term_counts(spark, f"{base}/clean_events", schema, f"{base}/remarks", f"{base}/state/remarks")
     return spark.read.parquet(f"{base}/remarks")
+
+
+def event_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do reported arrivals exist in flights, and with the same arrival delay?"""
+    return feedcheck.event_feed_reconciliation(read_table(spark, data_dir, "flight_events"), _flights(spark, data_dir))
+
+
+def merge_events_into_flights(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The flights table with the feed's updates applied as an upsert by flight."""
+    return feedcheck.merge_events_into_flights(
+        spark, read_table(spark, data_dir, "flight_events"), _flights(spark, data_dir), path or scratch_path(spark, "flights-merged")
+    )
