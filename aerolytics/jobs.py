@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import audit, export, feedcheck, ingest, metrics, quality, reports, rotations, storage
+from aerolytics.plans import audit, export, feedcheck, general, ingest, metrics, quality, reports, rotations, storage
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
 from aerolytics.sources.tables import read_table, read_tables, table_glob
@@ -375,3 +375,162 @@ def merge_events_into_flights(spark: SparkSession, data_dir: str, path: str | No
     return feedcheck.merge_events_into_flights(
         spark, read_table(spark, data_dir, "flight_events"), _flights(spark, data_dir), path or scratch_path(spark, "flights-merged")
     )
+
+
+# --- general operators on the flight tables ----------------------------------------------
+
+def _airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "airports")
+
+
+def _airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "airlines")
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights arriving 15 or more minutes late."""
+    return general.late_arrivals(_flights(spark, data_dir))
+
+
+def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier, number, aircraft and airports of every leg."""
+    return general.flight_legs(_flights(spark, data_dir))
+
+
+def route_schedule_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route label, schedule padding and parsed departure delay per leg."""
+    return general.route_schedule_view(_flights(spark, data_dir))
+
+
+def labelled_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines with a constant source label."""
+    return general.labelled_airlines(_airlines(spark, data_dir))
+
+
+def flights_with_departure_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with the departure delay parsed to minutes."""
+    return general.flights_with_departure_minutes(_flights(spark, data_dir))
+
+
+def airports_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports with the code column renamed."""
+    return general.airports_by_code(_airports(spark, data_dir))
+
+
+def airports_without_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports without the country column."""
+    return general.airports_without_country(_airports(spark, data_dir))
+
+
+def weather_delay_melted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leg's weather delay as an attribute/value pair."""
+    return general.weather_delay_melted(_flights(spark, data_dir))
+
+
+def delay_causes_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per leg and delay cause with positive minutes."""
+    return general.delay_causes_long(_flights(spark, data_dir))
+
+
+def operated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that were not cancelled."""
+    from aerolytics.plans.flights import operated_flights as keep_operated
+
+    return keep_operated(_flights(spark, data_dir))
+
+
+def airline_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airline row with its operated flights."""
+    return general.airline_directory(_airlines(spark, data_dir), _flights(spark, data_dir))
+
+
+def all_flights_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All flights with airport and airline names."""
+    t = read_tables(spark, data_dir)
+    return general.all_flights_enriched(t.flights, t.airports, t.airlines)
+
+
+def flights_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per carrier code."""
+    return general.flights_per_airline(_flights(spark, data_dir))
+
+
+def on_time_percent_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time arrival percentage per carrier and month."""
+    return general.on_time_percent_by_airline_month(_flights(spark, data_dir))
+
+
+def flights_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-table totals in one row."""
+    return general.flights_overview(_flights(spark, data_dir))
+
+
+def cause_minutes_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive minutes per delay cause over operated flights."""
+    return general.cause_minutes_total(_flights(spark, data_dir))
+
+
+def cause_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operated flights with positive minutes per delay cause."""
+    return general.cause_flight_counts(_flights(spark, data_dir))
+
+
+def schedule_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last valid flight date over all rows."""
+    return general.schedule_date_range(_flights(spark, data_dir))
+
+
+def top_destinations_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, the three destinations with the most operated flights."""
+    return general.top_destinations_per_origin(_flights(spark, data_dir))
+
+
+def airline_share_of_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's percentage of operated flights."""
+    return general.airline_share_of_flights(_flights(spark, data_dir))
+
+
+def airports_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports sorted by name, descending."""
+    return general.airports_by_name(_airports(spark, data_dir))
+
+
+def airlines_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines sorted by name, then code."""
+    return general.airlines_sorted(_airlines(spark, data_dir))
+
+
+def longest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten routes with the longest reported distance."""
+    return general.longest_routes(_flights(spark, data_dir))
+
+
+def dimension_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport and airline codes stacked in one table."""
+    return general.dimension_codes(_airports(spark, data_dir), _airlines(spark, data_dir))
+
+
+def flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date parts and the flight date they form."""
+    return general.flight_dates(_flights(spark, data_dir))
+
+
+def airports_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the airports through the CSV sink and read them back."""
+    from aerolytics.sources.csv import csv_scan, csv_sink
+
+    target = path or scratch_path(spark, "airports-csv")
+    csv_sink(_airports(spark, data_dir).select("IATA_CODE_AIRPORTS", "AIRPORT_NAME"), target)
+    from aerolytics.schemas import AIRPORTS_SCHEMA
+
+    return csv_scan(spark, target, AIRPORTS_SCHEMA)
+
+
+def airlines_console(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Print the airlines, sorted by code and name, and return the printed rows."""
+    from aerolytics.plans.export import PREVIEW_SCHEMA
+    from aerolytics.sources.csv import console_sink
+
+    shown = general.airlines_sorted(_airlines(spark, data_dir)).select("IATA_CODE_AIRLINES", "AIRLINE_NAME")
+    cells = console_sink(shown, n=n, title="airlines")
+    return spark.createDataFrame([("airlines", i + 1, "|".join(c)) for i, c in enumerate(cells)], PREVIEW_SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from aerolytics.plans import reports
 from aerolytics.sources.csv import console_sink, csv_sink
 
 EXPORT_SCHEMA = StructType([StructField("report", StringType(), False), StructField("rows", LongType(), False)])
@@ -54,3 +55,20 @@ def report_console_preview(
         cells = console_sink(report, n=n, truncate=truncate, title=name)
         printed += [(name, i + 1, "|".join(row)) for i, row in enumerate(cells)]
     return spark.createDataFrame(printed, PREVIEW_SCHEMA)
+
+
+def _rows_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql.strip()})"
+
+
+# Reference SQL of the row counts the five report folders hold after a fresh export.
+EXPORT_REPORTS_CSV_SQL = "\nUNION ALL\n".join(
+    _rows_sql(n, s)
+    for n, s in [
+        ("top_airports_by_flights", reports.TOP_AIRPORTS_BY_FLIGHTS_SQL),
+        ("top_airlines_on_time", reports.TOP_AIRLINES_ON_TIME_SQL),
+        ("top_routes_by_origin", reports.TOP_ROUTES_BY_ORIGIN_SQL),
+        ("weekday_arrival_delay", reports.WEEKDAY_ARRIVAL_DELAY_SQL),
+        ("delay_reason_breakdown", reports.DELAY_REASON_BREAKDOWN_SQL),
+    ]
+)

@@ -58,10 +58,21 @@ def load_flight_tables(
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True, sep: str = ",") -> None:
-    """Write a CSV folder in any save mode: overwrite, append, ignore or error."""
+    """Write a CSV folder in any save mode: overwrite, append, ignore or error.
+
+    Text is written exactly, surrounding blanks included; NULL and the empty
+    string are both written as an empty field and read back as NULL.
+    """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
-    df.write.mode(mode).option("header", header).option("sep", sep).csv(path)
+    (
+        df.write.mode(mode)
+        .option("header", header)
+        .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def display_columns(df: DataFrame, truncate: bool = True, width: int = 20) -> list:
