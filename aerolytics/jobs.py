@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import audit, export, feedcheck, general, ingest, metrics, quality, reports, rotations, storage
+from aerolytics.plans import audit, export, feedcheck, general, ingest, metrics, network, quality, reports, rotations, storage
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
 from aerolytics.sources.tables import read_table, read_tables, table_glob
@@ -534,3 +534,25 @@ def airlines_console(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
     shown = general.airlines_sorted(_airlines(spark, data_dir)).select("IATA_CODE_AIRLINES", "AIRLINE_NAME")
     cells = console_sink(shown, n=n, title="airlines")
     return spark.createDataFrame([("airlines", i + 1, "|".join(c)) for i, c in enumerate(cells)], PREVIEW_SCHEMA)
+
+
+# --- route network -------------------------------------------------------------------------
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of airports over the flight-weighted route network."""
+    return network.airport_pagerank(_flights(spark, data_dir))
+
+
+def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports grouped into networks reachable from each other."""
+    return network.airport_connected_components(_flights(spark, data_dir))
+
+
+def hub_min_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest legs from the busiest departure airport to every reachable airport."""
+    return network.hub_min_hops(_flights(spark, data_dir))
+
+
+def route_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree and closed triangles per airport in the undirected route network."""
+    return network.route_triangles(_flights(spark, data_dir))
