@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import audit, export, feedcheck, general, ingest, metrics, network, quality, reports, rotations, storage
+from aerolytics.plans import approx, audit, export, feedcheck, general, ingest, metrics, models, network, quality, reports, rotations, storage
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
 from aerolytics.sources.tables import read_table, read_tables, table_glob
@@ -556,3 +556,57 @@ def hub_min_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree and closed triangles per airport in the undirected route network."""
     return network.route_triangles(_flights(spark, data_dir))
+
+
+# --- sketches and samples ----------------------------------------------------------------
+
+def approx_distinct_tails_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct aircraft per carrier."""
+    return approx.approx_distinct_tails_by_airline(_flights(spark, data_dir))
+
+
+def approx_delay_quantiles_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate arrival-delay percentiles per origin."""
+    return approx.approx_delay_quantiles_by_airport(_flights(spark, data_dir))
+
+
+def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest directed routes."""
+    return approx.approx_heavy_routes(_flights(spark, data_dir))
+
+
+def approx_daily_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct aircraft flying each day."""
+    return approx.approx_daily_active_aircraft(_flights(spark, data_dir))
+
+
+def stratified_flight_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of each carrier's flights."""
+    return approx.stratified_flight_sample(_flights(spark, data_dir), 0.01, seed)
+
+
+# --- models ---------------------------------------------------------------------------
+
+def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-delay regression evaluated on held-out months against a per-carrier baseline."""
+    return models.arrival_delay_regression(_flights(spark, data_dir))
+
+
+def delay_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of arriving 15+ minutes late, evaluated by AUC on held-out months."""
+    return models.delay_risk_classifier(_flights(spark, data_dir))
+
+
+def cancellation_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation risk, evaluated by AUC on the last quarter."""
+    return models.cancellation_risk_classifier(_flights(spark, data_dir))
+
+
+def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports clustered by hourly departure-delay profile."""
+    return models.airport_delay_clusters(_flights(spark, data_dir))
+
+
+def daily_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day mean arrival-delay forecast for the busiest airports."""
+    return models.daily_delay_forecast(_flights(spark, data_dir))
