@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolytics.functions import iso_weekday
@@ -14,9 +14,11 @@ FEED_KEY = ["airline", "flight_number", "flight_date", "origin"]
 
 
 def earliest_copies(events: DataFrame) -> DataFrame:
-    """Each event_id once: the copy received first."""
-    w = Window.partitionBy("event_id").orderBy(F.col("received_at").asc())
-    return events.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    """Each event_id once: the copy received first (an aggregate that
+    combines copies map-side; see ``streaming.feed.first_copies``)."""
+    from aerolytics.streaming.feed import first_copies
+
+    return first_copies(events)
 
 
 def _flight_keys(flights: DataFrame) -> DataFrame:

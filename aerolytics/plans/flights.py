@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aerolytics.functions import date_from_parts
 from aerolytics.operators import broadcast_if_small
-from aerolytics.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from aerolytics.schemas import PREPARED_COLUMNS
 
 
@@ -27,14 +26,19 @@ def enrich_flights(
     flights: DataFrame,
     airports: DataFrame,
     airlines: DataFrame,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Attach origin, destination and airline names by exact code.
 
-    The dimensions are small and do not grow with the fact, so each is
-    broadcast once its row count is checked; the fact is never shuffled for
-    these joins.  Each airport role gets its own renamed copy of the
-    dimension, which keeps the plan free of ambiguous self-join columns.
+    The dimensions are small and do not grow with the fact.  By default
+    Spark decides the join from their size: under
+    ``spark.sql.autoBroadcastJoinThreshold`` (and again at run time under
+    adaptive execution) they are broadcast and the fact is never shuffled
+    for these joins; a dimension over the threshold is joined by shuffle.
+    With ``broadcast_max_rows`` each dimension's row count is checked first
+    (one small job each) and the broadcast is forced only within that bound.
+    Each airport role gets its own renamed copy of the dimension, which
+    keeps the plan free of ambiguous self-join columns.
     """
     origin = airports.select(
         F.col("IATA_CODE_AIRPORTS").alias("_origin_code"), F.col("AIRPORT_NAME").alias("AIRPORT_NAME_ORIGIN")
@@ -44,9 +48,10 @@ def enrich_flights(
         F.col("AIRPORT_NAME").alias("AIRPORT_NAME_DESTINATION"),
     )
     carrier = airlines.select(F.col("IATA_CODE_AIRLINES").alias("_airline_code"), "AIRLINE_NAME")
-    origin = broadcast_if_small(origin, broadcast_max_rows)
-    destination = broadcast_if_small(destination, broadcast_max_rows)
-    carrier = broadcast_if_small(carrier, broadcast_max_rows)
+    if broadcast_max_rows is not None:
+        origin = broadcast_if_small(origin, broadcast_max_rows)
+        destination = broadcast_if_small(destination, broadcast_max_rows)
+        carrier = broadcast_if_small(carrier, broadcast_max_rows)
     joined = (
         flights.join(origin, F.col("ORIGIN_AIRPORT") == F.col("_origin_code"), "inner")
         .join(destination, F.col("DESTINATION_AIRPORT") == F.col("_destination_code"), "inner")
@@ -59,7 +64,7 @@ def prepare_flights(
     flights: DataFrame,
     airports: DataFrame,
     airlines: DataFrame,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Operated flights with airport and airline names and the flight ``DATE``.
 

@@ -7,7 +7,7 @@ until a job parses them on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 # The 31 flights columns in source order, with their declared types.
 FLIGHT_COLUMNS: list[tuple[str, str]] = [
@@ -59,6 +59,17 @@ AIRPORTS_SCHEMA = StructType(
     [StructField("IATA_CODE_AIRPORTS", StringType(), True), StructField("AIRPORT_NAME", StringType(), True)]
 )
 
+# The airports table as stored in Parquet: code and name, then location.
+AIRPORTS_TABLE_SCHEMA = StructType(
+    AIRPORTS_SCHEMA.fields
+    + [StructField(n, StringType(), True) for n in ("CITY", "STATE", "COUNTRY")]
+    + [StructField(n, DoubleType(), True) for n in ("LATITUDE", "LONGITUDE")]
+)
+
+# Known schemas of the stored input tables; reading with them skips schema
+# inference from file footers.
+TABLE_SCHEMAS = {"flights": FLIGHTS_SCHEMA, "airlines": AIRLINES_SCHEMA, "airports": AIRPORTS_TABLE_SCHEMA}
+
 # The five delay-cause columns, in source order.
 DELAY_CAUSES: list[str] = [
     "AIR_SYSTEM_DELAY",

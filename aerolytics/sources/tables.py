@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolytics.schemas import TABLE_SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -20,8 +22,11 @@ def table_glob(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes columns and pushes filters
-    into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    into the scan.  The flight inputs are read with their fixed schemas."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

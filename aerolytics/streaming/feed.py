@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -67,9 +67,15 @@ def _run(writer, state_dir: str, trigger: dict | None) -> None:
 
 
 def first_copies(batch: DataFrame) -> DataFrame:
-    """One row per event_id of a micro-batch: the copy received first."""
-    w = Window.partitionBy("event_id").orderBy(F.col("received_at").asc())
-    return batch.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    """One row per event_id: the copy received first.
+
+    An aggregate (``min_by`` on the arrival time), so copies of one event
+    are combined inside each map task before the shuffle, however many
+    copies a single event has.
+    """
+    columns = batch.columns
+    firsts = batch.groupBy("event_id").agg(F.min_by(F.struct(*columns), F.col("received_at")).alias("_first"))
+    return firsts.select(*[F.col("_first")[c].alias(c) for c in columns])
 
 
 def deduplicate_events(
@@ -353,8 +359,9 @@ def delay_notice_alerts(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_committed(spark, alerts_table, batch_id):
             return
-        w = Window.partitionBy(*FLIGHT_KEY).orderBy("received_at", "event_id")
-        first = batch.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*ALERT_COLUMNS)
+        first = batch.groupBy(*FLIGHT_KEY).agg(
+            F.min_by(F.struct(*ALERT_COLUMNS), F.struct("received_at", "event_id")).alias("_first")
+        ).select(*[F.col("_first")[c].alias(c) for c in ALERT_COLUMNS])
         raised = read_batches(spark, alerts_table, alert_schema).select(*FLIGHT_KEY)
         append_batch(first.join(raised, FLIGHT_KEY, "left_anti"), alerts_table, batch_id)
 
