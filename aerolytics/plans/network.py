@@ -30,53 +30,63 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def airport_pagerank(
-    flights: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500, check_every: int = 5
+    flights: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000, rounds_per_checkpoint: int = 10
 ) -> DataFrame:
     """PageRank of airports over operated flights, edges weighted by flight
     counts; airports without departures spread their rank evenly.
 
-    Power iteration until the L1 change of one round falls below ``tol``.
-    Every round is checkpointed (the rank table has one row per airport), so
-    each round's plan is one join and one aggregate deep; convergence is
-    measured every ``check_every`` rounds.
+    Power iteration in which the rank of airports without departures flows
+    through one extra sink node (NULL) that hands it on, one round later,
+    to every airport.  The fixed point is the PageRank vector, and each round
+    reads the previous ranks exactly once (one join, one aggregate), so
+    ``rounds_per_checkpoint`` rounds are chained into one job before the
+    ranks are checkpointed.  Iteration stops when the L1 change over a
+    chain falls below ``tol``.
     """
     rows = _route_rows(flights).where(F.col("src") != F.col("dst"))
     weights = rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = _checkpointed(
-        weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    )
     nodes = _checkpointed(
         rows.select(F.col("src").alias("node")).unionByName(rows.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("airport"), F.lit(0.0).alias("rank"))
-    dangling = _checkpointed(nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"))
+    null_node = F.lit(None).cast("string")
+    real = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    into_sink = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
+        F.col("node").alias("src"), null_node.alias("dst"), F.lit(1.0).alias("p")
+    )
+    from_sink = nodes.select(null_node.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"))
+    edges = _checkpointed(real.unionByName(into_sink).unionByName(from_sink))
     base = (1.0 - damping) / n
 
     def step(r: DataFrame) -> DataFrame:
-        flow = edges.join(r.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+        flow = edges.join(r, edges["src"].eqNullSafe(r["node"])).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
-        lost = dangling.join(r, "node").select(F.coalesce(F.sum("rank"), F.lit(0.0)))
-        spread = lost.scalar() / F.lit(float(n))
-        return nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + spread)).alias("rank")
-        )
+        rank = F.when(F.col("dst").isNull(), F.col("inflow")).otherwise(F.lit(base) + F.lit(damping) * F.col("inflow"))
+        return flow.select(F.col("dst").alias("node"), rank.alias("rank"))
 
-    ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for i in range(1, max_iter + 1):
-        current = _checkpointed(step(ranks))
-        if i % check_every == 0:
-            change = current.join(ranks.withColumnRenamed("rank", "before"), "node").select(
-                F.sum(F.abs(F.col("rank") - F.col("before")))
-            ).first()[0]
-            if change is not None and change < tol:
-                ranks = current
-                break
+    start = nodes.select("node", F.lit(1.0 / n).alias("rank")).unionByName(
+        nodes.limit(1).select(null_node.alias("node"), F.lit(0.0).alias("rank"))
+    )
+    ranks = _checkpointed(start)
+    done = 0
+    while done < max_iter:
+        current = ranks
+        for _ in range(rounds_per_checkpoint):
+            current = step(current)
+        current = _checkpointed(current)
+        done += rounds_per_checkpoint
+        before = ranks.select(F.col("node").alias("_node"), F.col("rank").alias("_before"))
+        change = current.join(before, current["node"].eqNullSafe(before["_node"])).select(
+            F.sum(F.abs(F.col("rank") - F.col("_before")))
+        ).first()[0]
         ranks = current
-    return ranks.select(F.col("node").alias("airport"), "rank")
+        if change is not None and change < tol:
+            break
+    return ranks.where(F.col("node").isNotNull()).select(F.col("node").alias("airport"), "rank")
 
 
 # --- connected components ---------------------------------------------------------------

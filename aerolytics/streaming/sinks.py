@@ -56,8 +56,9 @@ def upsert_partitions(
     """Replace the rows of ``table`` whose ``keys`` appear in ``updates``.
 
     Only partitions (by ``partition``) that the updates touch are read and
-    rewritten; the merged rows are checkpointed to the shared checkpoint
-    folder first, so the rewrite never reads the files it replaces.
+    rewritten, each by one task into one file; the merged rows are
+    checkpointed to the shared checkpoint folder first, so the rewrite never
+    reads the files it replaces.
     """
     spark = updates.sparkSession
     updates = updates.select(*schema.fieldNames())
@@ -69,7 +70,8 @@ def upsert_partitions(
     else:
         merged = updates
     (
-        merged.write.mode("overwrite")
+        merged.repartition(partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(table)
