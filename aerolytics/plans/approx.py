@@ -65,7 +65,7 @@ def stratified_flight_sample(flights: DataFrame, fraction: float = 0.01, seed: i
     return flights.select(*FLIGHT_COLUMN_NAMES).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# Reference SQL giving the exact values the sketches estimate.
+# Plain SQL giving the exact values the sketches estimate.
 APPROX_HEAVY_ROUTES_SQL = """
 SELECT ORIGIN_AIRPORT AS origin, DESTINATION_AIRPORT AS destination, count(*) AS flights FROM flights
 WHERE CANCELLED = 0 AND ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL

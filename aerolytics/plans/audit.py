@@ -58,7 +58,7 @@ def audit_log_append(spark: SparkSession, prepared: DataFrame, audit_dir: str, c
     return read_audit_log(spark, audit_dir)
 
 
-# Reference SQL for the covered period.
+# Plain SQL stating the covered period.
 FLIGHT_DATE_RANGE_SQL = f"""
 WITH prepared AS ({PREPARED_FLIGHTS_SQL})
 SELECT min("DATE") AS first_date, max("DATE") AS last_date FROM prepared

@@ -61,7 +61,7 @@ def _rows_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql.strip()})"
 
 
-# Reference SQL of the row counts the five report folders hold after a fresh export.
+# Plain SQL stating the row counts the five report folders hold after a fresh export.
 EXPORT_REPORTS_CSV_SQL = "\nUNION ALL\n".join(
     _rows_sql(n, s)
     for n, s in [

@@ -3,7 +3,7 @@
 Each function shows one operator doing a useful piece of flight work on the
 whole input: a late-arrival filter, a route projection, a cause unpivot, a
 carrier share, and so on.  They double as executable documentation of the
-operators and are checked against reference SQL.
+operators and are checked against equivalent plain SQL.
 """
 
 from __future__ import annotations
@@ -305,10 +305,10 @@ def flight_dates(flights: DataFrame) -> DataFrame:
 FLIGHT_DATES_SQL = f"SELECT YEAR, MONTH, DAY, {FLIGHT_DATE_SQL} AS DATE FROM flights"
 
 
-# Reference SQL of the CSV round trip of the airports (an empty name reads back as NULL).
+# Plain SQL stating the CSV round trip of the airports (an empty name reads back as NULL).
 AIRPORTS_CSV_ROUND_TRIP_SQL = "SELECT IATA_CODE_AIRPORTS, NULLIF(AIRPORT_NAME, '') AS AIRPORT_NAME FROM airports"
 
-# Reference SQL of the printed airline rows: cells cut to 20 characters, NULL shown as 'NULL'.
+# Plain SQL stating the printed airline rows: cells cut to 20 characters, NULL shown as 'NULL'.
 AIRLINES_CONSOLE_SQL = """
 SELECT 'airlines' AS report, CAST(row_number() OVER (ORDER BY AIRLINE_NAME ASC NULLS FIRST, IATA_CODE_AIRLINES ASC NULLS FIRST) AS INTEGER) AS row_no,
        concat_ws('|',
@@ -319,7 +319,7 @@ SELECT 'airlines' AS report, CAST(row_number() OVER (ORDER BY AIRLINE_NAME ASC N
 FROM airlines ORDER BY row_no LIMIT 20
 """
 
-# Reference SQL of the row counts that loading the three CSV inputs yields.
+# Plain SQL stating the row counts that loading the three CSV inputs yields.
 FLIGHT_TABLE_ROWS_SQL = """
 SELECT 'airlines' AS "table", count(*) AS rows FROM airlines
 UNION ALL SELECT 'airports', count(*) FROM airports

@@ -9,7 +9,7 @@ partial aggregate before its only shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.functions import lenient_int
@@ -146,7 +146,7 @@ def all_reports(prepared: DataFrame, direction: str = "desc") -> dict[str, DataF
     return {name: build(prepared, direction) for name, build in REPORTS.items()}
 
 
-# Reference SQL of the reports in the default direction.
+# Plain SQL stating the reports in the default direction.
 TOP_AIRPORTS_BY_FLIGHTS_SQL = f"""
 WITH prepared AS ({PREPARED_FLIGHTS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY count(FLIGHT_NUMBER) DESC, AIRPORT_NAME_ORIGIN ASC NULLS FIRST) AS BIGINT) AS TOP_N,

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries that document, in plain
-SQL over the same tables, what several jobs return.  Tests run those
-queries on DuckDB and compare them with the Spark jobs."""
+"""SQL fragments shared by the plain-SQL statements that document, over the
+same tables, what several jobs return.  Tests run those statements on DuckDB
+and compare them with the Spark jobs."""
 
 # Flight date from YEAR, MONTH, DAY: NULL when a part is NULL or no such day exists.
 FLIGHT_DATE_SQL = (

@@ -97,7 +97,7 @@ def append_flight_batch(spark: SparkSession, target: str, batch: DataFrame, init
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
 
 
-# Reference SQL of the stored tables' contents.
+# Plain SQL stating the stored tables' contents.
 DEDUPLICATE_FLIGHTS_SQL = "SELECT *, count(*) AS copies FROM flights GROUP BY ALL"
 
 WRITE_FLIGHTS_BY_MONTH_SQL = "SELECT YEAR, MONTH, count(*) AS rows FROM flights GROUP BY 1, 2"

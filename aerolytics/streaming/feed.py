@@ -439,7 +439,7 @@ __all__ = [
 ]
 
 
-# Reference SQL of the final tables the feed jobs keep, over the whole feed.
+# Plain SQL stating the final tables the feed jobs keep, over the whole feed.
 _EARLIEST_COPY_SQL = """
 SELECT * EXCLUDE (copy_no) FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS copy_no FROM flight_events)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what that SQL returns."""
+"""Every job that has an equivalent plain-SQL statement returns what that SQL returns."""
 
 import pytest
 
@@ -38,13 +38,13 @@ for _module, _names in [
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, small_dir, name):
+def test_job_matches_sql(spark, small_dir, name):
     job, sql, ordered = CASES[name]
     assert_same(job(spark, small_dir), small_dir, sql, ordered)
 
 
 @pytest.mark.parametrize("name", ["top_routes_by_origin", "delay_reason_breakdown", "hub_connection_windows",
                                   "worst_delays_per_airline", "late_aircraft_chains"])
-def test_job_matches_reference_sql_medium(spark, medium_dir, name):
+def test_job_matches_sql_medium(spark, medium_dir, name):
     job, sql, ordered = CASES[name]
     assert_same(job(spark, medium_dir), medium_dir, sql, ordered)
