@@ -2,8 +2,9 @@
 reports with one shared direction, show or write them, then append the audit
 row.
 
-Run it with ``spark-submit -m aerolytics.plans.runner AIRLINES AIRPORTS FLIGHTS``
-(CSV paths) or ``--parquet DATA_DIR``; see ``--help``.
+Run it with ``spark-submit --py-files aerolytics.zip aerolytics/plans/runner.py
+AIRLINES AIRPORTS FLIGHTS`` (CSV paths) or ``... --parquet DATA_DIR``, or locally
+with ``python -m aerolytics.plans.runner``; see ``--help``.
 """
 
 from __future__ import annotations
@@ -97,4 +98,8 @@ def main(argv: list[str] | None = None) -> None:
 
 
 if __name__ == "__main__":
+    import os
+    import sys
+
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
     main()
