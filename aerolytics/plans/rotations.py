@@ -15,14 +15,20 @@ from aerolytics.plans.common import dep_clock, dep_delay, distinct_flights, flig
 from aerolytics.plans.sql import DEP_CLOCK_SQL, DEP_DELAY_SQL, FLIGHT_DATE_SQL
 
 
-def hub_connection_windows(flights: DataFrame, min_minutes: int = 45, max_minutes: int = 180) -> DataFrame:
+def hub_connection_windows(
+    flights: DataFrame, min_minutes: int = 45, max_minutes: int = 180, bucket_minutes: int = 60
+) -> DataFrame:
     """Same-carrier connections per airport and day: pairs of an arrival and
     a later departure whose scheduled clocks are ``min_minutes`` to
     ``max_minutes`` apart (inclusive).
 
-    Pairs are counted, never listed: arrivals and departures of a station,
-    carrier and day are sorted by clock once, and for each arrival a range
-    window counts the departures in ``[t + min, t + max]``.  A flight that
+    Pairs are counted, never listed.  Arrivals are bucketed by
+    ``bucket_minutes`` of their clock, and each departure is copied into the
+    few buckets whose arrivals it can connect with (at most
+    ``(max - min) / bucket + 2``); per station, carrier, day and bucket a
+    range window then counts, for each arrival, the departures in
+    ``[t + min, t + max]``.  The buckets split even a very busy
+    station-carrier-day into small independent partitions.  A flight that
     departs from and arrives at the same airport is removed from its own
     count.
     """
@@ -35,36 +41,38 @@ def hub_connection_windows(flights: DataFrame, min_minutes: int = 45, max_minute
         clock_minutes("SCHEDULED_ARRIVAL", allow_24_with_minutes=True).alias("arr"),
         dep_clock(allow_24_with_minutes=True).alias("dep"),
     ).where(F.col("date").isNotNull())
-    events = rows.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("DESTINATION_AIRPORT").alias("airport"),
-                    F.col("arr").alias("t"),
-                    F.lit(1).alias("is_arrival"),
-                    F.when(
-                        (F.col("ORIGIN_AIRPORT") == F.col("DESTINATION_AIRPORT"))
-                        & (F.col("dep") - F.col("arr")).between(min_minutes, max_minutes),
-                        1,
-                    )
-                    .otherwise(0)
-                    .alias("self_pair"),
-                ),
-                F.struct(
-                    F.col("ORIGIN_AIRPORT").alias("airport"),
-                    F.col("dep").alias("t"),
-                    F.lit(0).alias("is_arrival"),
-                    F.lit(0).alias("self_pair"),
-                ),
-            )
-        ),
+    self_pair = (
+        F.when(
+            (F.col("ORIGIN_AIRPORT") == F.col("DESTINATION_AIRPORT"))
+            & (F.col("dep") - F.col("arr")).between(min_minutes, max_minutes),
+            1,
+        )
+        .otherwise(0)
+    )
+    arrivals = rows.select(
+        F.col("DESTINATION_AIRPORT").alias("airport"),
         F.col("AIRLINE").alias("airline"),
         "date",
+        F.col("arr").alias("t"),
+        F.floor(F.col("arr") / bucket_minutes).alias("bucket"),
+        F.lit(1).alias("is_arrival"),
+        self_pair.alias("self_pair"),
     ).where(F.col("airport").isNotNull() & F.col("t").isNotNull())
-    w = Window.partitionBy("airport", "airline", "date").orderBy("t").rangeBetween(min_minutes, max_minutes)
+    first = F.ceil((F.col("dep") - F.lit(max_minutes + bucket_minutes - 1)) / bucket_minutes)
+    last = F.floor((F.col("dep") - F.lit(min_minutes)) / bucket_minutes)
+    departures = rows.where(F.col("ORIGIN_AIRPORT").isNotNull() & F.col("dep").isNotNull()).select(
+        F.col("ORIGIN_AIRPORT").alias("airport"),
+        F.col("AIRLINE").alias("airline"),
+        "date",
+        F.col("dep").alias("t"),
+        F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("bucket"),
+        F.lit(0).alias("is_arrival"),
+        F.lit(0).alias("self_pair"),
+    )
+    events = arrivals.unionByName(departures)
+    w = Window.partitionBy("airport", "airline", "date", "bucket").orderBy("t").rangeBetween(min_minutes, max_minutes)
     counted = events.withColumn("later_departures", F.sum(1 - F.col("is_arrival")).over(w))
-    arrivals = counted.where(F.col("is_arrival") == 1)
-    out = arrivals.groupBy("airport", "airline", "date").agg(
+    out = counted.where(F.col("is_arrival") == 1).groupBy("airport", "airline", "date").agg(
         F.sum(F.col("later_departures") - F.col("self_pair")).cast("bigint").alias("connections")
     )
     return out.where(F.col("connections") > 0)
