@@ -27,6 +27,7 @@ from aerolytics.operators.basic import (
 )
 from aerolytics.operators.joins import broadcast_if_small, join_tables
 from aerolytics.operators.ranking import (
+    number_within_groups,
     order_key,
     share_of_total,
     sort_by_column,
@@ -47,6 +48,7 @@ __all__ = [
     "group_by_keys",
     "join_tables",
     "melt_column",
+    "number_within_groups",
     "order_key",
     "rename_column",
     "select_columns",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolytics.functions import clock_minutes
+from aerolytics.operators.ranking import HOT_GROUP_ROWS, number_within_groups
 from aerolytics.plans.common import dep_clock, dep_delay, distinct_flights, flight_date, operated
 from aerolytics.plans.sql import DEP_CLOCK_SQL, DEP_DELAY_SQL, FLIGHT_DATE_SQL
 
@@ -140,9 +141,14 @@ FROM k WHERE legs >= 2 GROUP BY 1, 2, 3
 """
 
 
-def rotation_legs(flights: DataFrame) -> DataFrame:
+def rotation_legs(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Each aircraft's legs per day, numbered by scheduled clock, then flight
-    number, airports, departure and arrival delay (ascending, NULL first)."""
+    number, airports, departure and arrival delay (ascending, NULL first).
+
+    Rows equal in all of these are interchangeable in the output, so the
+    numbering is deterministic.  An aircraft-day with more than ``hot_rows``
+    rows (such as a placeholder registration) is numbered across many tasks.
+    """
     rows = operated(distinct_flights(flights)).where(F.col("TAIL_NUMBER").isNotNull())
     rows = rows.select(
         F.col("TAIL_NUMBER").alias("tail_number"),
@@ -154,21 +160,19 @@ def rotation_legs(flights: DataFrame) -> DataFrame:
         dep_delay().alias("dep_delay"),
         "ARRIVAL_DELAY",
     ).where(F.col("date").isNotNull() & F.col("clock").isNotNull())
-    w = Window.partitionBy("tail_number", "date").orderBy(
-        *[
-            F.col(c).asc_nulls_first()
-            for c in ["clock", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "dep_delay", "ARRIVAL_DELAY"]
-        ]
-    )
-    return rows.withColumn("leg_no", F.row_number().over(w).cast("int")).withColumn(
-        "prev_arrival_delay", F.lag("ARRIVAL_DELAY").over(w)
+    order = [
+        F.col(c).asc_nulls_first()
+        for c in ["clock", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "dep_delay", "ARRIVAL_DELAY"]
+    ]
+    return number_within_groups(
+        rows, ["tail_number", "date"], order, "leg_no", "ARRIVAL_DELAY", "prev_arrival_delay", hot_rows=hot_rows
     )
 
 
-def aircraft_rotation_delays(flights: DataFrame) -> DataFrame:
+def aircraft_rotation_delays(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Every leg of every aircraft-day with the previous leg's arrival delay
     beside its own departure delay."""
-    return rotation_legs(flights).select(
+    return rotation_legs(flights, hot_rows).select(
         "tail_number",
         "date",
         "leg_no",
@@ -197,31 +201,33 @@ FROM k
 """
 
 
-def late_aircraft_chains(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+def late_aircraft_chains(flights: DataFrame, late_minutes: int = 15, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per aircraft-day, the longest run of consecutive late arrivals (2 or
-    more) and the leg where the first such run starts."""
-    legs = rotation_legs(flights)
-    late = F.coalesce(F.col("ARRIVAL_DELAY") >= late_minutes, F.lit(False))
-    legs = legs.withColumn("late", late).withColumn(
-        "legs", F.count(F.lit(1)).over(Window.partitionBy("tail_number", "date"))
+    more) and the leg where the first such run starts.
+
+    Runs are found without another ordered pass: for late legs, leg number
+    minus the rank among the day's late legs is constant along a run.
+    """
+    legs = rotation_legs(flights, hot_rows).select("tail_number", "date", "leg_no", "ARRIVAL_DELAY")
+    day_legs = legs.groupBy("tail_number", "date").agg(F.count(F.lit(1)).alias("legs"))
+    late = legs.where(F.col("ARRIVAL_DELAY") >= late_minutes)
+    ranked = number_within_groups(
+        late, ["tail_number", "date"], [F.col("leg_no").asc()], "late_no", hot_rows=hot_rows
     )
-    runs_w = Window.partitionBy("tail_number", "date", "late").orderBy("leg_no")
-    late_legs = legs.where(F.col("late")).withColumn("run_id", F.col("leg_no") - F.row_number().over(runs_w))
-    runs = late_legs.groupBy("tail_number", "date", "run_id").agg(
-        F.count(F.lit(1)).cast("int").alias("run_length"), F.min("leg_no").alias("start"), F.max("legs").alias("legs")
+    runs = ranked.groupBy("tail_number", "date", (F.col("leg_no") - F.col("late_no")).alias("run_id")).agg(
+        F.count(F.lit(1)).cast("int").alias("run_length"), F.min("leg_no").alias("start")
     )
     best = runs.groupBy("tail_number", "date").agg(
-        F.max("legs").cast("bigint").alias("legs"),
-        F.max(F.struct("run_length", (-F.col("start")).alias("neg_start"))).alias("best"),
+        F.max(F.struct("run_length", (-F.col("start")).alias("neg_start"))).alias("best")
     )
-    out = best.select(
+    longest = best.where(F.col("best.run_length") >= 2).join(day_legs, ["tail_number", "date"])
+    return longest.select(
         "tail_number",
         "date",
-        "legs",
+        F.col("legs").cast("bigint").alias("legs"),
         F.col("best.run_length").alias("longest_run"),
         (-F.col("best.neg_start")).cast("int").alias("run_start"),
     )
-    return out.where(F.col("longest_run") >= 2)
 
 
 LATE_AIRCRAFT_CHAINS_SQL = f"""

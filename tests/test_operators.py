@@ -82,3 +82,16 @@ def test_broadcast_if_small(spark, df):
     plan_small = df.join(small, "k")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan_small.lower()
     assert big is df
+
+
+def test_number_within_groups_hot_path_matches_window(spark):
+    from pyspark.sql import Window
+
+    # Made-up rows: group 'hot' dominates; a NULL group and ties in the order column included.
+    rows = [("hot", i // 3, i) for i in range(3000)] + [("cold", i, i) for i in range(5)] + [(None, 1, 7), (None, 0, 8)]
+    df = spark.createDataFrame(rows, "g string, k int, v int")
+    order = [F.col("k").asc(), F.col("v").asc()]
+    got = ops.number_within_groups(df, ["g"], order, "seq", "v", "prev_v", hot_rows=10)
+    w = Window.partitionBy("g").orderBy(*order)
+    expected = df.withColumn("seq", F.row_number().over(w)).withColumn("prev_v", F.lag("v").over(w))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

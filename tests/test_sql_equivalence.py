@@ -48,3 +48,11 @@ def test_job_matches_sql(spark, small_dir, name):
 def test_job_matches_sql_medium(spark, medium_dir, name):
     job, sql, ordered = CASES[name]
     assert_same(job(spark, medium_dir), medium_dir, sql, ordered)
+
+
+def test_rotation_jobs_with_forced_hot_groups(spark, small_dir):
+    from aerolytics.plans import rotations as rot
+
+    flights = spark.read.parquet(f"{small_dir}/flights.parquet")
+    assert_same(rot.aircraft_rotation_delays(flights, hot_rows=1), small_dir, rot.AIRCRAFT_ROTATION_DELAYS_SQL)
+    assert_same(rot.late_aircraft_chains(flights, hot_rows=1), small_dir, rot.LATE_AIRCRAFT_CHAINS_SQL)
