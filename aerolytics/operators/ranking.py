@@ -110,6 +110,18 @@ def _null_safe(left: DataFrame, right: DataFrame, columns: Sequence[str], prefix
     return cond
 
 
+def has_hot_groups(sizes_source: DataFrame, groups: Sequence[Column | str], hot_rows: int) -> bool:
+    """Whether any group of ``sizes_source`` has more than ``hot_rows`` rows.
+
+    One small job: a partial aggregate of the group columns that stops at
+    the first group over the bound.  Callers pass the cheapest table whose
+    group sizes bound the ones they will number (for example the rows
+    before deduplication).
+    """
+    sizes = sizes_source.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
+    return sizes.where(F.col("_group_rows") > hot_rows).limit(1).count() > 0
+
+
 def number_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -118,6 +130,7 @@ def number_within_groups(
     lag_of: str | None = None,
     lag_column: str | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
+    may_have_hot_groups: bool = True,
 ) -> DataFrame:
     """Number the rows of each group 1, 2, ... by ``order`` and, optionally,
     attach the previous row's ``lag_of`` value (NULL for the first row).
@@ -130,7 +143,8 @@ def number_within_groups(
     hot group spreads over many tasks, each task numbers its own chunk, and
     a small per-chunk count gives every chunk its starting number and the
     value that precedes it.  ``order`` must break ties for the numbering to
-    be deterministic.
+    be deterministic.  With ``may_have_hot_groups=False`` (the caller has
+    checked, e.g. with ``has_hot_groups``) only the window is used.
     """
     spark = df.sparkSession
     w = Window.partitionBy(*groups).orderBy(*order)
@@ -139,6 +153,9 @@ def number_within_groups(
         out = part.withColumn(seq_column, F.row_number().over(w))
         return out.withColumn(lag_column, F.lag(lag_of).over(w)) if lag_of else out
 
+    if not may_have_hot_groups:
+        return plain(df)
+
     sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
     hot = F.broadcast(sizes.where(F.col("_group_rows") > hot_rows).select(*[F.col(g).alias(f"_hot_{g}") for g in groups]))
     normal = df.join(hot, _null_safe(df, hot, groups, "_hot_"), "left_anti")

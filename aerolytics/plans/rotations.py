@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolytics.functions import clock_minutes
-from aerolytics.operators.ranking import HOT_GROUP_ROWS, number_within_groups
+from aerolytics.operators.ranking import HOT_GROUP_ROWS, has_hot_groups, number_within_groups
 from aerolytics.plans.common import dep_clock, dep_delay, distinct_flights, flight_date, operated
 from aerolytics.plans.sql import DEP_CLOCK_SQL, DEP_DELAY_SQL, FLIGHT_DATE_SQL
 
 
 def hub_connection_windows(
-    flights: DataFrame, min_minutes: int = 45, max_minutes: int = 180, bucket_minutes: int = 60
+    flights: DataFrame,
+    min_minutes: int = 45,
+    max_minutes: int = 180,
+    bucket_minutes: int = 60,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Same-carrier connections per airport and day: pairs of an arrival and
     a later departure whose scheduled clocks are ``min_minutes`` to
@@ -29,9 +33,11 @@ def hub_connection_windows(
     ``(max - min) / bucket + 2``); per station, carrier, day and bucket a
     range window then counts, for each arrival, the departures in
     ``[t + min, t + max]``.  The buckets split even a very busy
-    station-carrier-day into small independent partitions.  A flight that
-    departs from and arrives at the same airport is removed from its own
-    count.
+    station-carrier-day into small independent partitions; they are used
+    only when some station-carrier-day has more than ``hot_rows`` rows
+    (a quick size check), otherwise one window per station-carrier-day
+    does the count.  A flight that departs from and arrives at the same
+    airport is removed from its own count.
     """
     rows = operated(distinct_flights(flights)).where(F.col("AIRLINE").isNotNull())
     rows = rows.select(
@@ -42,6 +48,23 @@ def hub_connection_windows(
         clock_minutes("SCHEDULED_ARRIVAL", allow_24_with_minutes=True).alias("arr"),
         dep_clock(allow_24_with_minutes=True).alias("dep"),
     ).where(F.col("date").isNotNull())
+    raw = operated(flights).where(F.col("AIRLINE").isNotNull())
+    ends = raw.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("ORIGIN_AIRPORT").alias("a"), F.col("AIRLINE").alias("c"), "YEAR", "MONTH", "DAY"),
+                F.struct(F.col("DESTINATION_AIRPORT").alias("a"), F.col("AIRLINE").alias("c"), "YEAR", "MONTH", "DAY"),
+            )
+        )
+    )
+    if has_hot_groups(ends, ["a", "c", "YEAR", "MONTH", "DAY"], hot_rows):
+        arrival_bucket = F.floor(F.col("arr") / bucket_minutes)
+        first = F.ceil((F.col("dep") - F.lit(max_minutes + bucket_minutes - 1)) / bucket_minutes)
+        last = F.floor((F.col("dep") - F.lit(min_minutes)) / bucket_minutes)
+        departure_buckets = F.sequence(first.cast("long"), last.cast("long"))
+    else:
+        arrival_bucket = F.lit(0).cast("long")
+        departure_buckets = F.array(F.lit(0).cast("long"))
     self_pair = (
         F.when(
             (F.col("ORIGIN_AIRPORT") == F.col("DESTINATION_AIRPORT"))
@@ -55,18 +78,16 @@ def hub_connection_windows(
         F.col("AIRLINE").alias("airline"),
         "date",
         F.col("arr").alias("t"),
-        F.floor(F.col("arr") / bucket_minutes).alias("bucket"),
+        arrival_bucket.alias("bucket"),
         F.lit(1).alias("is_arrival"),
         self_pair.alias("self_pair"),
     ).where(F.col("airport").isNotNull() & F.col("t").isNotNull())
-    first = F.ceil((F.col("dep") - F.lit(max_minutes + bucket_minutes - 1)) / bucket_minutes)
-    last = F.floor((F.col("dep") - F.lit(min_minutes)) / bucket_minutes)
     departures = rows.where(F.col("ORIGIN_AIRPORT").isNotNull() & F.col("dep").isNotNull()).select(
         F.col("ORIGIN_AIRPORT").alias("airport"),
         F.col("AIRLINE").alias("airline"),
         "date",
         F.col("dep").alias("t"),
-        F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("bucket"),
+        F.explode(departure_buckets).alias("bucket"),
         F.lit(0).alias("is_arrival"),
         F.lit(0).alias("self_pair"),
     )
@@ -164,11 +185,26 @@ def rotation_legs(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFra
         F.col(c).asc_nulls_first()
         for c in ["clock", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "dep_delay", "ARRIVAL_DELAY"]
     ]
+    hot = _aircraft_days_hot(flights, hot_rows)
     return number_within_groups(
-        rows, ["tail_number", "date"], order, "leg_no", "ARRIVAL_DELAY", "prev_arrival_delay", hot_rows=hot_rows
+        rows,
+        ["tail_number", "date"],
+        order,
+        "leg_no",
+        "ARRIVAL_DELAY",
+        "prev_arrival_delay",
+        hot_rows=hot_rows,
+        may_have_hot_groups=hot,
     )
 
 
+def _aircraft_days_hot(flights: DataFrame, hot_rows: int) -> bool:
+    """Whether some aircraft-day has more than ``hot_rows`` operated rows
+    (counted before deduplication, an upper bound)."""
+    raw = operated(flights).where(F.col("TAIL_NUMBER").isNotNull())
+    return has_hot_groups(raw, ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"], hot_rows)
+
+
 def aircraft_rotation_delays(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Every leg of every aircraft-day with the previous leg's arrival delay
     beside its own departure delay."""
@@ -212,7 +248,12 @@ def late_aircraft_chains(flights: DataFrame, late_minutes: int = 15, hot_rows: i
     day_legs = legs.groupBy("tail_number", "date").agg(F.count(F.lit(1)).alias("legs"))
     late = legs.where(F.col("ARRIVAL_DELAY") >= late_minutes)
     ranked = number_within_groups(
-        late, ["tail_number", "date"], [F.col("leg_no").asc()], "late_no", hot_rows=hot_rows
+        late,
+        ["tail_number", "date"],
+        [F.col("leg_no").asc()],
+        "late_no",
+        hot_rows=hot_rows,
+        may_have_hot_groups=_aircraft_days_hot(flights, hot_rows),
     )
     runs = ranked.groupBy("tail_number", "date", (F.col("leg_no") - F.col("late_no")).alias("run_id")).agg(
         F.count(F.lit(1)).cast("int").alias("run_length"), F.min("leg_no").alias("start")
