@@ -94,14 +94,17 @@ def feed_updates(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_events_into_flights(spark: SparkSession, events: DataFrame, flights: DataFrame, path: str) -> DataFrame:
+def merge_events_into_flights(
+    spark: SparkSession, events: DataFrame, flights: DataFrame, path: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Upsert the feed into the flights table by flight (carrier, number,
     date, origin) and write the result to ``path``.
 
     Matching rows take the feed's departure delay, arrival delay and
     cancelled/diverted flags where the feed has them; flights the table lacks
     are inserted with what the feed knows.  One shuffle join on the flight
-    key; no table row is lost or duplicated.
+    key; no table row is lost or duplicated.  ``mode`` is the save mode for
+    ``path``.
     """
     updates = feed_updates(events)
     keyed = _flight_keys(flights)
@@ -150,5 +153,5 @@ def merge_events_into_flights(spark: SparkSession, events: DataFrame, flights: D
         if field.name not in inserted.columns:
             inserted = inserted.withColumn(field.name, F.lit(None).cast(field.dataType))
     result = merged_existing.unionByName(inserted.select(*FLIGHT_COLUMN_NAMES))
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode(mode).parquet(path)
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(path)

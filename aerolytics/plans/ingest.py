@@ -35,18 +35,20 @@ def classify_flight_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_flight_files(spark: SparkSession, lines: DataFrame, ok_table: str, quarantine: str) -> DataFrame:
+def validate_flight_files(
+    spark: SparkSession, lines: DataFrame, ok_table: str, quarantine: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Write good lines as typed flights rows to ``ok_table`` and rejected
     lines verbatim, with file name, line number and reason, to
-    ``quarantine`` (both Parquet, replaced on each run); return the status
-    of every line as the two outputs hold it."""
+    ``quarantine`` (both Parquet, save mode ``mode``); return the status of
+    every line as the two outputs hold it."""
     classified = classify_flight_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified.where(F.col("status") == "ok").select("file_name", "line_no", *FLIGHT_COLUMN_NAMES).write.mode(
-            "overwrite"
+            mode
         ).parquet(ok_table)
         classified.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason").write.mode(
-            "overwrite"
+            mode
         ).parquet(quarantine)
     finally:
         classified.unpersist()

@@ -20,16 +20,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def deduplicate_flights(spark: SparkSession, flights: DataFrame, path: str) -> DataFrame:
+def deduplicate_flights(spark: SparkSession, flights: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """One row per distinct flights row (NULL equal to NULL) with ``copies``,
     its number of occurrences, written to ``path`` and read back.
 
     A grouping on all 31 columns: map tasks collapse their local copies
     first, so even a row repeated a billion times costs one row per task in
-    the shuffle.
+    the shuffle.  ``mode`` is the save mode for ``path`` (by default an
+    existing table is left alone and the job fails).
     """
     dedup = flights.groupBy(*FLIGHT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies"))
-    dedup.write.mode("overwrite").parquet(path)
+    dedup.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -57,9 +58,10 @@ def conform_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def clean_flights_table(spark: SparkSession, flights: DataFrame, path: str) -> DataFrame:
-    """Write the conformed flights table to ``path`` and read it back."""
-    conform_flights(flights).write.mode("overwrite").parquet(path)
+def clean_flights_table(spark: SparkSession, flights: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the conformed flights table to ``path`` (save mode ``mode``)
+    and read it back."""
+    conform_flights(flights).write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -102,7 +104,7 @@ def append_flight_batch(
     """
     if not _exists(spark, target):
         start = initial if initial is not None else batch.limit(0)
-        start.select(*FLIGHT_COLUMN_NAMES).dropDuplicates().write.mode("overwrite").parquet(target)
+        start.select(*FLIGHT_COLUMN_NAMES).dropDuplicates().write.mode("errorifexists").parquet(target)
     stored = spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
     incoming = batch.select(*FLIGHT_COLUMN_NAMES).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     try:
