@@ -44,10 +44,17 @@ def schedule_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def main_year(flights: DataFrame) -> int:
-    """The year with the most flights rows (ties to the later year)."""
+def main_year(flights: DataFrame) -> int | None:
+    """The year with the most flights rows (ties to the later year); None
+    when no row has a year."""
     row = flights.where(F.col("YEAR").isNotNull()).groupBy("YEAR").count().orderBy(F.col("count").desc(), F.col("YEAR").desc()).first()
-    return int(row["YEAR"])
+    return None if row is None else int(row["YEAR"])
+
+
+def _empty_report(spark, columns: dict):
+    """One row with the given values, for inputs with nothing to learn from."""
+    schema = ", ".join(f"{name} {kind}" for name, (kind, _) in columns.items())
+    return spark.createDataFrame([tuple(v for _, v in columns.values())], schema)
 
 
 def target_encode(train: DataFrame, test: DataFrame, columns: list[str], prior_weight: float = 20.0):
@@ -132,6 +139,11 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     November and December.  The median minimises absolute error, so the
     test MAE is set beside a per-carrier mean baseline."""
     year = main_year(flights)
+    if year is None:
+        return _empty_report(
+            flights.sparkSession,
+            {"n_train": ("bigint", 0), "n_test": ("bigint", 0), "mae": ("double", None), "baseline_mae": ("double", None)},
+        )
     examples = schedule_features(operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull())).withColumn(
         "label", F.col("ARRIVAL_DELAY").cast("double")
     )
@@ -154,7 +166,13 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
 
 def _classifier_report(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit a regularised logistic regression on the training rows and report
-    test size, positive rate and exact ROC AUC (ties count half)."""
+    test size, positive rate and exact ROC AUC (ties count half).  The AUC is
+    NULL when training or test rows lack one of the two classes."""
+    stats = test.agg(F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("positive_rate"))
+    classes = train.agg(F.min("label"), F.max("label")).first()
+    test_classes = test.agg(F.min("label"), F.max("label")).first()
+    if classes[0] is None or classes[0] == classes[1] or test_classes[0] is None or test_classes[0] == test_classes[1]:
+        return stats.select("n_test", "positive_rate", F.lit(None).cast("double").alias("auc"))
     train_f, test_f = _fit_features(train, test)
     train_f = train_f.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -164,15 +182,22 @@ def _classifier_report(train: DataFrame, test: DataFrame) -> DataFrame:
     scored = model.transform(test_f).withColumn("score", vector_to_array("probability")[1])
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0)
     auc = evaluator.evaluate(scored)
-    stats = test.agg(F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("positive_rate"))
     return stats.select("n_test", "positive_rate", F.lit(float(auc)).alias("auc"))
 
 
+def _empty_classifier_report(flights: DataFrame) -> DataFrame:
+    return _empty_report(
+        flights.sparkSession, {"n_test": ("bigint", 0), "positive_rate": ("double", None), "auc": ("double", None)}
+    )
+
+
 def delay_risk_classifier(flights: DataFrame, threshold: int = 15) -> DataFrame:
     """Risk that an operated flight arrives ``threshold``+ minutes late;
     trained before November 1 of the main year, evaluated (AUC) on
     November and December."""
     year = main_year(flights)
+    if year is None:
+        return _empty_classifier_report(flights)
     examples = schedule_features(operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull())).withColumn(
         "label", (F.col("ARRIVAL_DELAY") >= threshold).cast("double")
     )
@@ -186,6 +211,8 @@ def cancellation_risk_classifier(flights: DataFrame) -> DataFrame:
     """Risk that a scheduled flight is cancelled; trained on January to
     September of the main year, evaluated on October to December."""
     year = main_year(flights)
+    if year is None:
+        return _empty_classifier_report(flights)
     examples = schedule_features(flights.where(F.col("CANCELLED").isin(0, 1))).where(F.year("date") == year)
     examples = examples.withColumn("label", F.col("CANCELLED").cast("double"))
     train = examples.where(F.month("date") <= 9).cache()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerolytics.operators import top_n
 from aerolytics.plans.flights import enrich_flights, operated_flights
 from aerolytics.schemas import FLIGHTS_SCHEMA
-from aerolytics.streaming.sinks import overwrite_table
+from aerolytics.streaming.sinks import overwrite_table, path_exists
 
 
 def read_flight_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +47,8 @@ def refresh_top_airports(
 
     Operated flights are joined to the (broadcast) dimensions as they
     stream in; a streaming aggregate keeps the count per origin name, and
-    after each micro-batch the top ``n`` are rewritten to ``report_table``.
+    after each micro-batch the top ``n`` are rewritten to ``report_table``
+    (an empty report until the first file arrives).
     """
     flights = read_flight_files_stream(spark, root, max_files_per_trigger)
     prepared = enrich_flights(operated_flights(flights), airports, airlines)
@@ -66,3 +67,6 @@ def refresh_top_airports(
     )
     if options.get("availableNow") or options.get("once"):
         query.awaitTermination()
+        if not path_exists(spark, report_table):
+            empty = spark.createDataFrame([], "TOP_N bigint, AIRPORT_NAME_ORIGIN string, COUNT bigint")
+            overwrite_table(empty, report_table)
