@@ -610,3 +610,13 @@ def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day mean arrival-delay forecast for the busiest airports."""
     return models.daily_delay_forecast(_flights(spark, data_dir))
+
+
+def aircraft_turnaround_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ground time between an aircraft's consecutive legs, per airport."""
+    return rotations.aircraft_turnaround_minutes(_flights(spark, data_dir))
+
+
+def carrier_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each carrier's on-time rate, with large drops flagged."""
+    return metrics.carrier_on_time_trend(_flights(spark, data_dir))

@@ -635,3 +635,43 @@ WITH r AS (SELECT *, CAST(rank() OVER (PARTITION BY AIRLINE ORDER BY ARRIVAL_DEL
 SELECT AIRLINE AS airline, rank, YEAR, MONTH, DAY, FLIGHT_NUMBER, ORIGIN_AIRPORT, DESTINATION_AIRPORT, ARRIVAL_DELAY
 FROM r WHERE rank <= 5
 """
+
+
+def carrier_on_time_trend(flights: DataFrame, drop_points: float = 5.0) -> DataFrame:
+    """Month-over-month change of each carrier's on-time arrival rate.
+
+    Per carrier code and month (operated flights with an arrival delay and a
+    valid date): arrivals, the on-time rate in percent, the rate of the
+    carrier's previous month with data, the change in points, and whether
+    the rate fell by ``drop_points`` or more.  The window runs over one
+    carrier's months only.
+    """
+    rows = operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull()).withColumn("month", flight_month())
+    agg = rows.where(F.col("month").isNotNull()).groupBy(F.col("AIRLINE").alias("airline"), "month").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if(F.col("ARRIVAL_DELAY") <= 0).alias("_on_time")
+    )
+    rate = F.col("_on_time").cast("double") / F.col("arrivals").cast("double") * F.lit(100.0)
+    w = Window.partitionBy("airline").orderBy("month")
+    rated = agg.withColumn("on_time_pct", rate).withColumn("previous_pct", F.lag("on_time_pct").over(w))
+    change = F.col("on_time_pct") - F.col("previous_pct")
+    return rated.select(
+        "airline",
+        "month",
+        "arrivals",
+        "on_time_pct",
+        "previous_pct",
+        change.alias("change"),
+        F.coalesce(change <= -F.lit(drop_points), F.lit(False)).alias("significant_drop"),
+    )
+
+
+CARRIER_ON_TIME_TREND_SQL = f"""
+WITH a AS (
+  SELECT AIRLINE AS al, {MONTH_SQL} AS ym, count(*) AS arrivals,
+         CAST(count(*) FILTER (WHERE ARRIVAL_DELAY <= 0) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0 AS on_time_pct
+  FROM flights WHERE CANCELLED = 0 AND ARRIVAL_DELAY IS NOT NULL AND {FLIGHT_DATE_SQL} IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, lag(on_time_pct) OVER (PARTITION BY al ORDER BY ym) AS previous_pct FROM a)
+SELECT al AS airline, ym AS month, arrivals, on_time_pct, previous_pct, on_time_pct - previous_pct AS change,
+       coalesce(on_time_pct - previous_pct <= -5.0, false) AS significant_drop
+FROM l
+"""

@@ -311,3 +311,70 @@ SELECT YEAR, MONTH, DAY, AIRLINE, FLIGHT_NUMBER, ORIGIN_AIRPORT, SCHEDULED_DEPAR
        CAST(fd AS TIMESTAMP) + to_minutes(clock) + to_minutes(d) AS departed_at
 FROM r
 """
+
+
+def aircraft_turnaround_minutes(flights: DataFrame, short_minutes: int = 30, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Ground time of aircraft between consecutive legs, per airport.
+
+    Legs of one aircraft and day are ordered by scheduled departure clock
+    (then scheduled arrival, flight number and airports); a turn is a leg
+    that departs from the airport where the aircraft's previous leg arrived,
+    and its ground time is the scheduled departure minus the previous leg's
+    scheduled arrival (turns across midnight, with a negative difference,
+    are left out).  Per airport: turns, mean, minimum and maximum minutes,
+    and turns shorter than ``short_minutes``.
+    """
+    rows = operated(distinct_flights(flights)).where(F.col("TAIL_NUMBER").isNotNull())
+    rows = rows.select(
+        F.col("TAIL_NUMBER").alias("tail_number"),
+        flight_date().alias("date"),
+        dep_clock().alias("dep"),
+        clock_minutes("SCHEDULED_ARRIVAL", allow_24_with_minutes=False).alias("arr"),
+        "FLIGHT_NUMBER",
+        "ORIGIN_AIRPORT",
+        "DESTINATION_AIRPORT",
+    ).where(F.col("date").isNotNull() & F.col("dep").isNotNull())
+    rows = rows.withColumn("_arrived", F.struct(F.col("DESTINATION_AIRPORT").alias("at"), F.col("arr").alias("arr")))
+    order = [F.col(c).asc_nulls_first() for c in ["dep", "arr", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT"]]
+    legs = number_within_groups(
+        rows,
+        ["tail_number", "date"],
+        order,
+        "leg_no",
+        "_arrived",
+        "_before",
+        hot_rows=hot_rows,
+        may_have_hot_groups=_aircraft_days_hot(flights, hot_rows),
+    )
+    turns = legs.where(
+        (F.col("_before.at") == F.col("ORIGIN_AIRPORT")) & F.col("_before.arr").isNotNull()
+    ).select(F.col("ORIGIN_AIRPORT").alias("airport"), (F.col("dep") - F.col("_before.arr")).alias("minutes"))
+    turns = turns.where(F.col("minutes") >= 0)
+    return turns.groupBy("airport").agg(
+        F.count(F.lit(1)).alias("turns"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.min("minutes").alias("min_minutes"),
+        F.max("minutes").alias("max_minutes"),
+        F.count_if(F.col("minutes") < short_minutes).alias("short_turns"),
+    )
+
+
+AIRCRAFT_TURNAROUND_MINUTES_SQL = f"""
+WITH r AS (
+  SELECT TAIL_NUMBER AS tail_number, {FLIGHT_DATE_SQL} AS date, {DEP_CLOCK_SQL} AS dep,
+         CASE WHEN SCHEDULED_ARRIVAL >= 0 AND SCHEDULED_ARRIVAL % 100 <= 59
+                   AND (SCHEDULED_ARRIVAL // 100 < 24 OR SCHEDULED_ARRIVAL = 2400)
+              THEN SCHEDULED_ARRIVAL // 100 * 60 + SCHEDULED_ARRIVAL % 100 END AS arr,
+         FLIGHT_NUMBER, ORIGIN_AIRPORT, DESTINATION_AIRPORT
+  FROM (SELECT DISTINCT * FROM flights) d WHERE CANCELLED = 0 AND TAIL_NUMBER IS NOT NULL),
+k AS (
+  SELECT *, lag(DESTINATION_AIRPORT) OVER w AS prev_at, lag(arr) OVER w AS prev_arr
+  FROM r WHERE date IS NOT NULL AND dep IS NOT NULL
+  WINDOW w AS (PARTITION BY tail_number, date ORDER BY dep NULLS FIRST, arr NULLS FIRST, FLIGHT_NUMBER NULLS FIRST,
+               ORIGIN_AIRPORT NULLS FIRST, DESTINATION_AIRPORT NULLS FIRST)),
+t AS (SELECT ORIGIN_AIRPORT AS airport, dep - prev_arr AS minutes FROM k
+      WHERE prev_at = ORIGIN_AIRPORT AND prev_arr IS NOT NULL AND dep - prev_arr >= 0)
+SELECT airport, count(*) AS turns, avg(minutes) AS mean_minutes, CAST(min(minutes) AS INTEGER) AS min_minutes,
+       CAST(max(minutes) AS INTEGER) AS max_minutes, count(*) FILTER (WHERE minutes < 30) AS short_turns
+FROM t GROUP BY 1
+"""

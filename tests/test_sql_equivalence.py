@@ -22,7 +22,7 @@ for _module, _names in [
         "delay_bucket_histogram", "airline_cumulative_delay", "route_on_time_ranking",
         "airport_daily_departures_filled", "airline_month_pivot", "arrival_delay_rollup",
         "delay_cause_by_airline_month", "delay_cause_minutes_by_airport", "cancellation_reasons_by_airline",
-        "diverted_flight_summary", "worst_delays_per_airline",
+        "diverted_flight_summary", "worst_delays_per_airline", "carrier_on_time_trend",
     ]),
     (quality, [
         "unmatched_flight_codes", "dimension_key_check", "airline_flight_coverage", "invalid_flight_dates",
@@ -30,7 +30,7 @@ for _module, _names in [
     ]),
     (rotations, [
         "hub_connection_windows", "multi_leg_flight_numbers", "aircraft_rotation_delays", "late_aircraft_chains",
-        "departure_timestamps",
+        "departure_timestamps", "aircraft_turnaround_minutes",
     ]),
 ]:
     for _n in _names:
@@ -56,6 +56,7 @@ def test_rotation_jobs_with_forced_hot_groups(spark, small_dir):
     flights = spark.read.parquet(f"{small_dir}/flights.parquet")
     assert_same(rot.aircraft_rotation_delays(flights, hot_rows=1), small_dir, rot.AIRCRAFT_ROTATION_DELAYS_SQL)
     assert_same(rot.late_aircraft_chains(flights, hot_rows=1), small_dir, rot.LATE_AIRCRAFT_CHAINS_SQL)
+    assert_same(rot.aircraft_turnaround_minutes(flights, hot_rows=1), small_dir, rot.AIRCRAFT_TURNAROUND_MINUTES_SQL)
 
 
 def test_connection_windows_with_forced_time_buckets(spark, small_dir):
