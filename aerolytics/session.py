@@ -13,13 +13,20 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "aerolytics", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on, for ``spark-submit`` or local runs.
 
-    On a cluster ``master`` stays unset so the submitter's choice holds.
+    Streaming state lives in RocksDB, which keeps large per-key state (the
+    feed jobs hold one entry per flight or event) on local disk instead of
+    the JVM heap.  On a cluster ``master`` stays unset so the submitter's
+    choice holds.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
     if master:

@@ -58,8 +58,11 @@ def read_feed(spark: SparkSession, source: str, schema: StructType, max_files_pe
 
 
 def _run(writer, state_dir: str, trigger: dict | None) -> None:
-    query = writer.option("checkpointLocation", state_dir).trigger(**(trigger or {"availableNow": True})).start()
-    if (trigger or {"availableNow": True}).get("availableNow") or (trigger or {}).get("once"):
+    """Start a query; with a one-off trigger (the default) wait until it has
+    processed everything that has arrived."""
+    options = trigger or {"availableNow": True}
+    query = writer.option("checkpointLocation", state_dir).trigger(**options).start()
+    if options.get("availableNow") or options.get("once"):
         query.awaitTermination()
 
 
@@ -517,3 +520,62 @@ x AS (SELECT event_id, lower(regexp_replace(r, '^\\s+|\\s+$', '', 'g')) AS remar
       FROM e, unnest(remarks) AS u(r) WHERE r IS NOT NULL)
 SELECT remark, count(*) AS mentions, count(DISTINCT event_id) AS events FROM x WHERE remark <> '' GROUP BY 1
 """
+
+
+FEED_JOBS = ("status", "hourly", "board", "quarantine", "alerts", "causes", "remarks")
+
+
+def run_feed(
+    spark: SparkSession,
+    source: str,
+    base: str,
+    jobs: tuple[str, ...] = FEED_JOBS,
+    trigger: dict | None = None,
+) -> None:
+    """Run the clean-events job and the chosen downstream jobs over the feed
+    at ``source``, keeping every output and checkpoint under ``base``.
+
+    With the default ``availableNow`` trigger each job processes what has
+    arrived and stops (run it on a schedule); with, say,
+    ``{"processingTime": "1 minute"}`` the queries keep running.
+    """
+    schema = feed_schema(spark, source)
+    clean = f"{base}/clean_events"
+    deduplicate_events(spark, source, clean, f"{base}/state/clean_events", trigger=trigger)
+    runners = {
+        "status": lambda: flight_status_latest(spark, clean, schema, f"{base}/status", f"{base}/state/status", trigger),
+        "hourly": lambda: hourly_departure_delays(
+            spark, clean, schema, f"{base}/hourly", f"{base}/state/hourly", trigger=trigger
+        ),
+        "board": lambda: airport_daily_board(spark, clean, schema, f"{base}/board", f"{base}/state/board", trigger),
+        "quarantine": lambda: quarantine_late_events(
+            spark, clean, schema, f"{base}/quarantine", f"{base}/live", f"{base}/state/quarantine", trigger=trigger
+        ),
+        "alerts": lambda: delay_notice_alerts(spark, clean, schema, f"{base}/alerts", f"{base}/state/alerts", trigger=trigger),
+        "causes": lambda: arrival_cause_totals(spark, clean, schema, f"{base}/cause_totals", f"{base}/state/cause_totals", trigger),
+        "remarks": lambda: remarks_term_counts(spark, clean, schema, f"{base}/remarks", f"{base}/state/remarks", trigger),
+    }
+    for name in jobs:
+        runners[name]()
+
+
+def main(argv: list[str] | None = None) -> None:
+    import argparse
+
+    from aerolytics.session import build_session
+
+    parser = argparse.ArgumentParser(description="Streaming jobs over the flight status feed")
+    parser.add_argument("source", help="folder (or glob) where feed Parquet files arrive")
+    parser.add_argument("base", help="folder for the outputs and checkpoints")
+    parser.add_argument("--jobs", default=",".join(FEED_JOBS), help="comma-separated: " + ",".join(FEED_JOBS))
+    parser.add_argument("--every", help="keep running with this trigger interval, e.g. '1 minute'")
+    args = parser.parse_args(argv)
+    spark = build_session("aerolytics-feed")
+    trigger = {"processingTime": args.every} if args.every else None
+    run_feed(spark, args.source, args.base, tuple(j for j in args.jobs.split(",") if j), trigger)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()
