@@ -95,9 +95,12 @@ def deduplicate_events(
     Per micro-batch: keep the earliest copy of each event, drop events
     already stored by earlier batches (a left anti join on ``event_id``),
     and write the rest to the batch's own folder unless that folder is
-    already committed.  With ``redelivery_horizon`` the stored events are
-    only checked back that far before the batch's first message; the table
-    is appended in arrival order, so Parquet statistics skip older files.
+    already committed.  Only stored ids inside the batch's own id range can
+    match, and that range filter reaches the Parquet scan: event ids grow
+    with time, so the statistics of older files exclude them and the check
+    reads little beyond recent files.  With ``redelivery_horizon`` the stored
+    events are also checked back only that far before the batch's first
+    message.
     """
     schema = feed_schema(spark, source)
     columns = schema.fieldNames()
@@ -105,14 +108,18 @@ def deduplicate_events(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_committed(spark, clean_table, batch_id):
             return
-        first = first_copies(batch)
-        stored = read_batches(spark, clean_table, schema)
-        if redelivery_horizon is not None:
-            start = batch.agg(F.min("received_at")).first()[0]
-            if start is not None:
-                stored = stored.where(F.col("received_at") >= F.lit(start - redelivery_horizon))
-        fresh = first.join(stored.select("event_id"), "event_id", "left_anti").select(*columns)
-        append_batch(fresh, clean_table, batch_id)
+        first = first_copies(batch).persist()
+        try:
+            bounds = first.agg(F.min("event_id"), F.max("event_id"), F.min("received_at")).first()
+            stored = read_batches(spark, clean_table, schema)
+            if bounds[0] is not None:
+                stored = stored.where(F.col("event_id").between(bounds[0], bounds[1]))
+            if redelivery_horizon is not None and bounds[2] is not None:
+                stored = stored.where(F.col("received_at") >= F.lit(bounds[2] - redelivery_horizon))
+            fresh = first.join(stored.select("event_id"), "event_id", "left_anti").select(*columns)
+            append_batch(fresh, clean_table, batch_id)
+        finally:
+            first.unpersist()
 
     stream = read_feed(spark, source, schema, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(process), state_dir, trigger)
