@@ -161,7 +161,18 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("baseline") - F.col("label"))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("n_test"),
     )
-    return result.select(F.lit(train.count()).cast("bigint").alias("n_train"), "n_test", "mae", "baseline_mae")
+    return _release(
+        result.select(F.lit(train.count()).cast("bigint").alias("n_train"), "n_test", "mae", "baseline_mae"), train, test
+    )
+
+
+def _release(report: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Compute a one-row report, drop the cached training and test rows, and
+    return the report as a small table."""
+    row = report.first()
+    for df in cached:
+        df.unpersist()
+    return report.sparkSession.createDataFrame([tuple(row)], report.schema)
 
 
 def _classifier_report(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -204,7 +215,7 @@ def delay_risk_classifier(flights: DataFrame, threshold: int = 15) -> DataFrame:
     cut = F.make_date(F.lit(year), F.lit(11), F.lit(1))
     train = examples.where(F.col("date") < cut).cache()
     test = examples.where((F.col("date") >= cut) & (F.year("date") == year)).cache()
-    return _classifier_report(train, test)
+    return _release(_classifier_report(train, test), train, test)
 
 
 def cancellation_risk_classifier(flights: DataFrame) -> DataFrame:
@@ -217,7 +228,7 @@ def cancellation_risk_classifier(flights: DataFrame) -> DataFrame:
     examples = examples.withColumn("label", F.col("CANCELLED").cast("double"))
     train = examples.where(F.month("date") <= 9).cache()
     test = examples.where(F.month("date") >= 10).cache()
-    return _classifier_report(train, test)
+    return _release(_classifier_report(train, test), train, test)
 
 
 def airport_delay_profiles(flights: DataFrame, min_rows: int = 500) -> DataFrame:
