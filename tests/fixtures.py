@@ -10,7 +10,7 @@ USED = [
     "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY",
 ]
 
-# (values of USED columns, what the row exercises)
+# Flights made up for the tests: (values of USED columns, what the row exercises).
 HANDWORKED = [
     ((2015, 1, 5, 1, "AA", 1, "NOR", "SOU", "-3", -5, 0, None, None, None, None, None), "early"),
     ((2015, 1, 5, 1, "AA", 1, "NOR", "SOU", "0", 0, 0, None, None, None, None, None), "zero is on time; repeat counts"),
@@ -34,6 +34,7 @@ def full_row(values):
 
 
 def handworked_tables(spark):
+    """The made-up flights with three made-up airlines and airports."""
     flights = spark.createDataFrame([full_row(v) for v, _ in HANDWORKED], FLIGHTS_SCHEMA)
     airlines = spark.createDataFrame([("AA", "Alpha"), ("BB", "Beta"), ("CC", "Gamma")], AIRLINES_SCHEMA)
     airports = spark.createDataFrame([("NOR", "North"), ("SOU", "South"), ("EAS", "East")], AIRPORTS_SCHEMA)

@@ -6,6 +6,7 @@ from aerolytics import operators as ops
 
 @pytest.fixture(scope="module")
 def df(spark):
+    # Made-up rows: a repeated key, a tie, a NULL value and non-positive values.
     return spark.createDataFrame(
         [("a", 3, 1), ("b", 5, -2), ("c", 5, 0), ("d", None, 4), ("a", 1, 2)], "k string, v int, w int"
     )

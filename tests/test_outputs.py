@@ -65,6 +65,7 @@ def test_console_preview(spark, prepared, capsys):
 
 def test_headerless_semicolon_csv(spark, scratch):
     path = os.path.join(scratch, "air.csv")
+    # Two made-up airline rows, the first with an extra field that the schema drops.
     with open(path, "w") as fh:
         fh.write("AA;Alpha;ignored\nBB;Beta\n")
     rows = [tuple(r) for r in csv_scan(spark, path, AIRLINES_SCHEMA, sep=";", header=False).collect()]
