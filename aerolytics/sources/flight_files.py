@@ -94,11 +94,21 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_id"),
     )
     numbered = number_lines(lines, "_path", "_block", "_id")
-    base = re.escape(os.path.abspath(root).rstrip("/").split(":", 1)[-1]) + "/"
-    file_name = F.regexp_replace(F.col("_path"), "^.*?" + base, "")
+    file_name = F.regexp_replace(F.col("_path"), "^.*?" + re.escape(_root_tail(root)) + "/", "")
     return numbered.select(file_name.alias("file_name"), "line_no", "line")
 
 
+def _root_tail(root: str) -> str:
+    """The part of ``root`` that the full file URIs under it contain:
+    ``bucket/dir`` for ``s3a://bucket/dir``, the absolute path for local
+    folders (with or without ``file:``)."""
+    if "://" in root:
+        return root.split("://", 1)[1].rstrip("/")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    return os.path.abspath(root).rstrip("/")
+
+
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed flights rows from (file_name, line_no, line) rows: the first
     line of each file (its header) and blank lines give no row."""
