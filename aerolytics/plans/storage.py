@@ -11,13 +11,7 @@ from aerolytics.functions import lenient_int
 from aerolytics.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
 from aerolytics.plans.common import flight_date
 from aerolytics.schemas import FLIGHT_COLUMN_NAMES, FLIGHTS_SCHEMA
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from aerolytics.sources.tables import path_exists
 
 
 def deduplicate_flights(spark: SparkSession, flights: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -102,7 +96,7 @@ def append_flight_batch(
     row), and the batch is then anti-joined with those few matches.  A larger
     batch falls back to a shuffle join.
     """
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         start = initial if initial is not None else batch.limit(0)
         start.select(*FLIGHT_COLUMN_NAMES).dropDuplicates().write.mode("errorifexists").parquet(target)
     stored = spark.read.schema(FLIGHTS_SCHEMA).parquet(target)

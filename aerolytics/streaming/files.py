@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from aerolytics.operators import top_n
 from aerolytics.plans.flights import enrich_flights, operated_flights
 from aerolytics.schemas import FLIGHTS_SCHEMA
-from aerolytics.streaming.sinks import overwrite_table, path_exists
+from aerolytics.sources.tables import path_exists
+from aerolytics.streaming.sinks import overwrite_table
 
 
 def read_flight_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
