@@ -30,7 +30,11 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def airport_pagerank(
-    flights: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000, rounds_per_checkpoint: int = 10
+    flights: DataFrame,
+    damping: float = 0.85,
+    rel_tol: float = 1e-7,
+    max_iter: int = 1000,
+    rounds_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank of airports over operated flights, edges weighted by flight
     counts; airports without departures spread their rank evenly.
@@ -40,8 +44,11 @@ def airport_pagerank(
     to every airport.  The fixed point is the PageRank vector, and each round
     reads the previous ranks exactly once (one join, one aggregate), so
     ``rounds_per_checkpoint`` rounds are chained into one job before the
-    ranks are checkpointed.  Iteration stops when the L1 change over a
-    chain falls below ``tol``.
+    ranks are checkpointed.  Every rank is at least the teleport share
+    (1 - damping) / N, and the remaining error is below the change over the
+    last chain, so iteration stops once that L1 change is below ``rel_tol``
+    times the teleport share: every rank is then within ``rel_tol`` of the
+    fixed point, relatively.
     """
     rows = _route_rows(flights).where(F.col("src") != F.col("dst"))
     weights = rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
@@ -60,6 +67,7 @@ def airport_pagerank(
     from_sink = nodes.select(null_node.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"))
     edges = _checkpointed(real.unionByName(into_sink).unionByName(from_sink))
     base = (1.0 - damping) / n
+    tol = rel_tol * base
 
     def step(r: DataFrame) -> DataFrame:
         flow = edges.join(r, edges["src"].eqNullSafe(r["node"])).groupBy("dst").agg(
