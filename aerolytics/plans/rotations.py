@@ -61,7 +61,9 @@ def hub_connection_windows(
         arrival_bucket = F.floor(F.col("arr") / bucket_minutes)
         first = F.ceil((F.col("dep") - F.lit(max_minutes + bucket_minutes - 1)) / bucket_minutes)
         last = F.floor((F.col("dep") - F.lit(min_minutes)) / bucket_minutes)
-        departure_buckets = F.sequence(first.cast("long"), last.cast("long"))
+        departure_buckets = F.when(first <= last, F.sequence(first.cast("long"), last.cast("long"))).otherwise(
+            F.array().cast("array<bigint>")
+        )
     else:
         arrival_bucket = F.lit(0).cast("long")
         departure_buckets = F.array(F.lit(0).cast("long"))
