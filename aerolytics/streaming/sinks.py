@@ -81,7 +81,3 @@ def overwrite_table(df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").parquet(table)
     finally:
         df.unpersist()
-
-
-def now_column():
-    return F.current_timestamp()
