@@ -164,3 +164,26 @@ def test_deduplicate_counts_copies(spark, scratch):
     out = storage.deduplicate_flights(spark, doubled, os.path.join(scratch, "dedup"))
     assert out.agg(F.sum("copies")).first()[0] == doubled.count()
     assert out.count() == flights.count()
+
+
+def test_validation_of_table_lines_matches_python(spark, medium_dir, scratch):
+    lines = spark.read.parquet(os.path.join(medium_dir, "flight_files.parquet")).select("file_name", "line_no", "line")
+    out = ingest.validate_flight_files(spark, lines, os.path.join(scratch, "ok"), os.path.join(scratch, "bad"))
+    got = {(r.file_name, r.line_no): (r.status, r.reason) for r in out.collect()}
+    firsts = {}
+    rows = lines.collect()
+    for r in rows:
+        firsts[r.file_name] = min(firsts.get(r.file_name, r.line_no), r.line_no)
+    expected = {}
+    for r in rows:
+        line = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == firsts[r.file_name] or line == "":
+            continue
+        fields = _python_fields(line)
+        if len(fields) != 31:
+            expected[(r.file_name, r.line_no)] = ("rejected", "field_count")
+        elif any(k == "int" and f != "" and _python_int(f) is None for (_, k), f in zip(FLIGHT_COLUMNS, fields)):
+            expected[(r.file_name, r.line_no)] = ("rejected", "bad_integer")
+        else:
+            expected[(r.file_name, r.line_no)] = ("ok", None)
+    assert got == expected
