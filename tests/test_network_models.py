@@ -134,3 +134,29 @@ def test_forecast_beats_naive(flights_medium):
     mae = np.mean([abs(r.forecast - r.actual) for r in both])
     naive = np.mean([abs(r.naive - r.actual) for r in both])
     assert mae <= naive
+
+
+def test_daily_aircraft_sketch_within_bounds(flights_medium):
+    from aerolytics.plans.common import flight_date
+
+    est = {r.date: r.aircraft for r in approx.approx_daily_active_aircraft(flights_medium).collect()}
+    rows = flights_medium.where("CANCELLED = 0 AND TAIL_NUMBER IS NOT NULL").withColumn("d", flight_date())
+    exact = {r.d: r.n for r in rows.where("d IS NOT NULL").groupBy("d").agg(F.count_distinct("TAIL_NUMBER").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_models_beat_their_baselines_on_held_out_months(flights_medium):
+    reg = models.arrival_delay_regression(flights_medium).first()
+    assert reg.n_train > 0 and reg.n_test > 0 and reg.mae < reg.baseline_mae
+    risk = models.delay_risk_classifier(flights_medium).first()
+    assert risk.auc >= 0.6
+    cancel = models.cancellation_risk_classifier(flights_medium).first()
+    from aerolytics.plans.common import flight_date
+
+    year = models.main_year(flights_medium)
+    test_rows = flights_medium.where((F.col("YEAR") == year) & (F.col("MONTH") >= 10) & F.col("CANCELLED").isin(0, 1))
+    test_rows = test_rows.where(flight_date().isNotNull())
+    assert cancel.n_test == test_rows.count()
+    assert cancel.positive_rate == pytest.approx(test_rows.agg(F.avg("CANCELLED")).first()[0], abs=1e-12)
+    assert cancel.auc > 0.5
