@@ -324,7 +324,7 @@ def stream_hourly_departure_delays(spark: SparkSession, data_dir: str, base: str
     """Departures and mean departure delay per origin in hourly event-time windows."""
     base, schema = _clean_feed(spark, data_dir, base)
     feed.hourly_departure_delays(spark, f"{base}/clean_events", schema, f"{base}/hourly", f"{base}/state/hourly")
-    return feed.read_hourly(spark, f"{base}/hourly")
+    return feed.read_hourly(spark, f"{base}/hourly", f"{base}/clean_events", schema)
 
 
 def stream_airport_daily_board(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -205,11 +205,20 @@ HOURLY_SCHEMA = StructType(
         StructField("window_start", TimestampNTZType()),
         StructField("departures", LongType()),
         StructField("mean_delay", DoubleType()),
-        StructField("window_date", DateType()),
     ]
 )
 
 
+def _accepted_departures(events: DataFrame, allowed_lateness_hours: int) -> DataFrame:
+    """DEPARTED messages with an event time, received at most the allowed
+    lateness after it."""
+    return events.where(
+        (F.col("event_type") == "DEPARTED")
+        & F.col("event_time").isNotNull()
+        & (F.col("received_at") <= F.col("event_time") + F.make_interval(hours=F.lit(allowed_lateness_hours)))
+    )
+
+
 def hourly_departure_delays(
     spark: SparkSession,
     clean_table: str,
@@ -225,14 +234,11 @@ def hourly_departure_delays(
     A DEPARTED message counts only if it was received at most
     ``allowed_lateness_hours`` after its event time.  The watermark trails
     the latest event time by that lateness plus ``watermark_slack_hours``
-    (room for clocks that report events early), so state is bounded and a
-    window's row stops changing once the watermark passes it.
+    (room for clocks that report events early), so state is bounded.  The
+    query runs in append mode: each window is written exactly once, when the
+    watermark has passed it and it can no longer change.
     """
-    events = _clean_stream(spark, clean_table, schema).where(
-        (F.col("event_type") == "DEPARTED")
-        & F.col("event_time").isNotNull()
-        & (F.col("received_at") <= F.col("event_time") + F.make_interval(hours=F.lit(allowed_lateness_hours)))
-    )
+    events = _accepted_departures(_clean_stream(spark, clean_table, schema), allowed_lateness_hours)
     watermark = f"{allowed_lateness_hours + watermark_slack_hours} hours"
     windows = (
         events.withColumn("event_instant", wall_clock_as_utc("event_time"))
@@ -240,22 +246,34 @@ def hourly_departure_delays(
         .groupBy("origin", F.window("event_instant", "1 hour"), F.date_trunc("hour", "event_time").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("departures"), F.avg("delay_minutes").alias("mean_delay"))
     )
-    rows = windows.select(
-        "origin",
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        "departures",
-        "mean_delay",
-        F.to_date("window_start").alias("window_date"),
-    )
+    rows = windows.select("origin", F.col("window_start").cast("timestamp_ntz").alias("window_start"), "departures", "mean_delay")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, out_table, ["origin", "window_start"], "window_date", HOURLY_SCHEMA)
+        append_batch(batch, out_table, batch_id)
+
+    _run(rows.writeStream.outputMode("append").foreachBatch(process), state_dir, trigger)
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(process), state_dir, trigger)
 
+def read_hourly(
+    spark: SparkSession, out_table: str, clean_table: str, schema: StructType, allowed_lateness_hours: int = 2
+) -> DataFrame:
+    """Every window so far: the closed windows the stream has written, plus
+    the still-open ones computed from the clean events.
 
-def read_hourly(spark: SparkSession, out_table: str) -> DataFrame:
-    return spark.read.schema(HOURLY_SCHEMA).parquet(out_table).drop("window_date")
+    Windows close in event-time order, so every open window starts after the
+    last closed one; only clean events from that hour on are read (the
+    filter reaches the Parquet scan), and the result is what the stream will
+    write once those windows close.
+    """
+    closed = read_batches(spark, out_table, HOURLY_SCHEMA)
+    last_closed = closed.agg(F.max("window_start")).first()[0]
+    recent = _accepted_departures(read_clean_events(spark, clean_table, schema), allowed_lateness_hours)
+    if last_closed is not None:
+        recent = recent.where(F.col("event_time") >= F.lit(last_closed) + F.expr("INTERVAL 1 HOUR"))
+    open_windows = recent.groupBy("origin", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("departures"), F.avg("delay_minutes").alias("mean_delay")
+    )
+    return closed.unionByName(open_windows)
 
 
 # --- live departure board --------------------------------------------------------------

@@ -63,6 +63,7 @@ def _run_all(spark, source, base):
     feed.quarantine_late_events(spark, clean, schema, f"{base}/quar", f"{base}/live", f"{base}/state/quar")
     feed.remarks_term_counts(spark, clean, schema, f"{base}/remarks", f"{base}/state/remarks")
     feed.arrival_cause_totals(spark, clean, schema, f"{base}/causes", f"{base}/state/causes")
+    feed.hourly_departure_delays(spark, clean, schema, f"{base}/hourly", f"{base}/state/hourly")
     return schema
 
 
@@ -94,6 +95,11 @@ def test_feed_jobs_resume_after_restart(feed_dirs):
     causes = [tuple(r) for r in spark.read.parquet(f"{base}/causes").collect()]
     assert causes == [("AA", 1, 10, 0, 20, 40, 0)]
 
+    hourly = {(r.origin, r.window_start): (r.departures, r.mean_delay) for r in feed.read_hourly(spark, f"{base}/hourly", f"{base}/clean", schema).collect()}
+    assert hourly == {("NOR", T(2018, 5, 1, 6)): (1, -2.0), ("NOR", T(2018, 5, 1, 9)): (1, 80.0)}
+    closed = feed.read_batches(spark, f"{base}/hourly", feed.HOURLY_SCHEMA).collect()
+    assert len(closed) == len({(r.origin, r.window_start) for r in closed})
+
 
 def test_rerun_without_new_files_changes_nothing(feed_dirs):
     spark, source, base = feed_dirs
