@@ -11,7 +11,9 @@ Subpackages:
 * ``functions`` column expressions (lenient number parsing, dates, clocks)
 * ``operators`` schema-agnostic table operators (filters, joins, top-N ...)
 * ``plans``     the flight jobs and reports built from those operators
-* ``streaming`` Structured Streaming jobs over the flight status feed
+* ``streaming`` Structured Streaming jobs over the flight status feed and
+  arriving flight files
+* ``jobs``      every job as ``f(spark, data_dir)`` over a folder of Parquet tables
 """
 
 __version__ = "0.1.0"
