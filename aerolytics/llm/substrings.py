@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolytics.llm.neighbours import compare_neighbours
 from aerolytics.llm.words import BLANK_SEPARATED, SECOND_BASE, WINDOW_BASE, Words, signed, slices, span_hashes
 from aerolytics.session import scratch_path
 
@@ -64,37 +65,6 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(found, f"anchor long, around int, id {docs.schema['id'].dataType.simpleString()}, at int")
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted anchors, those that are ``repeated`` with all their reach, and
-    those ``open`` ones that have an equal neighbour with another reach.
-
-    A neighbour beyond the partition can't be seen, so rows at its ends are open.
-    """
-    held, before = None, (True, False)
-
-    def judged(rows: pa.RecordBatch, same: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
-        """same, whole: whether each row equals the one before it, then whether the last equals the next."""
-        repeated = whole[:-1] | whole[1:]
-        is_open = (same & ~whole)[:-1] | (same & ~whole)[1:]
-        out = pa.record_batch([rows.column("id"), rows.column("at"), pa.array(repeated), pa.array(is_open)], ["id", "at", "repeated", "open"])
-        return out.filter(pa.array(repeated | is_open))
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if held is not None:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        anchor, around = batch.column("anchor").to_numpy(), batch.column("around").to_numpy()
-        equal = anchor[1:] == anchor[:-1]
-        same = np.concatenate([[before[0]], equal])
-        whole = np.concatenate([[before[1]], equal & (around[1:] == around[:-1])])
-        held, before = batch.slice(batch.num_rows - 1), (same[-1], whole[-1])
-        if batch.num_rows > 1:
-            yield judged(batch.slice(0, batch.num_rows - 1), same, whole)
-    if held is not None:
-        yield judged(held, np.array([before[0], True]), np.array([before[1], False]))
-
-
 def _passages(docs: DataFrame, width: int) -> DataFrame:
     """Two hashes, ``id`` and ``start`` of each passage around the anchors ``places``."""
     period = _period(width)
@@ -128,7 +98,7 @@ def repeated_ranges(docs: DataFrame, width: int = WIDTH, key: str = "doc_id", te
         _anchors(docs, width)
         .repartitionByRange("anchor", "around", "id", "at")
         .sortWithinPartitions("anchor", "around")
-        .mapInArrow(_compare_neighbours, f"id {docs.schema['id'].dataType.simpleString()}, at int, repeated boolean, open boolean")
+        .mapInArrow(compare_neighbours("anchor", "around"), f"id {docs.schema['id'].dataType.simpleString()}, at int, repeated boolean, open boolean")
         .write.parquet(anchors)
     )
     found = spark.read.parquet(anchors)
