@@ -20,7 +20,6 @@ def components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     largest, smallest = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     links = links.filter("a != b").select(largest, smallest).distinct()
-    before = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -30,9 +29,10 @@ def components(links: DataFrame) -> DataFrame:
         path = scratch_path(spark, "links")
         links.select("link.*").filter("a != b").distinct().write.parquet(path)
         links = spark.read.parquet(path)
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
-        if now == before:
+        ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up"))))
+        ends = links.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("up"), F.min("end.up").alias("least"))
+        # only stars are left once each node has either one link up or none
+        if ends.filter("up > 1 OR up = 1 AND least = 0").isEmpty():
             break
-        before = now
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

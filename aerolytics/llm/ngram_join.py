@@ -226,16 +226,17 @@ def similar_groups(
         chosen = stored(chosen.select("gram", *(F.col(c).alias(f"a_{c}") for c in ("node", "n", "at", "component", "place"))), "probes")
         pairs = members.join(chosen, "gram").filter("component != a_component").filter(possible("a_n", "a_at"))
         pairs = stored(pairs.select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-        new = _linked(pairs, sets, percent)
-        links = stored(links.union(new), "links")
-        groups_of = components(links)
+        new = stored(_linked(pairs, sets, percent), "links")
+        if not new.isEmpty():
+            links = links.union(new)
+            groups_of = components(links)
         members = members.join(chosen.select("gram", F.col("a_node").alias("node")), ["gram", "node"], "left_anti")
         probes *= _GROWTH
 
     named = prefixes.filter("n > 0").groupBy("node").agg(F.min("id").alias("least")).join(groups_of, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = stored(named.join(names, "component").select("node", "component_id"), "names")
+    named = named.join(names, "component").select("node", "component_id")
     out = prefixes.select("id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(named, "node", "left")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
