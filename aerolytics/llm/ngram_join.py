@@ -10,7 +10,8 @@ first:
    position of the n-gram rule a link out.
 3. Candidates of one set are sorted, so that they form a trie: sets that start
    alike stand together, and the overlap of their common start is counted once.
-   A subtree whose remaining n-grams can't reach the limit is skipped.
+   A subtree whose remaining n-grams can't reach the limit is skipped.  Prefixes
+   are walked first; whole sets are built only for the pairs that this leaves.
 
 A group of very many near copies would have a square of pairs.  But only its
 connected component is asked for.  So each set is first linked to one likely
@@ -37,6 +38,7 @@ _LEVEL_BITS = 5
 #: How many sets of a group are compared with all its others in one round; grows by this factor.
 _PROBES, _GROWTH = 4, 8
 _CHUNK = 1000
+_LAST = np.iinfo(np.int64).max
 
 
 def _ngram_levels(docs: DataFrame, width: int) -> np.ndarray:
@@ -113,8 +115,9 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil((n + m) * percent / (100.0 + percent) - 1e-9)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) that are similar enough.
+def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) that can be similar enough by what is
+    known of their sets (``node``, ``n``, ``grams``); with whole sets, that are.
 
     The sets b of one a are walked as a trie.  An a with very many b is split:
     each part gets a copy of a's set.
@@ -122,36 +125,41 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(_CHUNK)).cast("int").alias("parts"))
     probes = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b"), F.lit(0).alias("order"))
     walked = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), "parts").alias("part"), "b", F.lit(1).alias("order"))
-    rows = probes.union(walked).join(sets.select(F.col("node").alias("b"), "grams"), "b")
+    rows = probes.union(walked).join(sets.select(F.col("node").alias("b"), "n", "grams"), "b")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probe = path = np.zeros(0, np.int64)
+        probe_n = 0
         overlap = np.zeros(1, np.int64)  # of the path's first n-grams with the probe, as far as counted
         for batch in batches:
             grams, offsets = batch.column("grams").values.to_numpy(), batch.column("grams").offsets.to_numpy()
-            order = batch.column("order").to_numpy()
-            links = np.zeros(batch.num_rows, bool)
+            order, sizes = batch.column("order").to_numpy(), batch.column("n").to_numpy()
+            close = np.zeros(batch.num_rows, bool)
             for row in range(batch.num_rows):
-                own = grams[offsets[row] : offsets[row + 1]]
+                own, n = grams[offsets[row] : offsets[row + 1]], int(sizes[row])
                 if not order[row]:
-                    probe, path, overlap = own.copy(), own[:0], overlap[:1]
+                    probe, probe_n, path, overlap = own.copy(), n, own[:0], overlap[:1]
                     continue
-                known = min(len(own), len(path), len(overlap) - 1)
-                differs = np.flatnonzero(own[:known] != path[:known])
-                depth = int(differs[0]) if len(differs) else known
-                needed = -(-percent * (len(own) + len(probe)) // (100 + percent))
+                shared = min(len(own), len(overlap) - 1)
+                differs = np.flatnonzero(own[:shared] != path[:shared])
+                depth = int(differs[0]) if len(differs) else shared
+                needed = -(-percent * (n + probe_n) // (100 + percent))
                 path, overlap = own, overlap[: depth + 1]
-                left = len(probe) - (np.searchsorted(probe, own[depth - 1], "right") if depth else 0)
-                if overlap[-1] + min(len(own) - depth, left) < needed:
+                passed = np.searchsorted(probe, own[depth - 1], "right") if depth else 0
+                if overlap[-1] + min(n - depth, probe_n - passed) < needed:
                     continue
                 at = np.searchsorted(probe, own[depth:])
                 found = probe[np.minimum(at, len(probe) - 1)] == own[depth:]
                 overlap = np.concatenate([overlap, overlap[-1] + np.cumsum(found)])
-                links[row] = overlap[-1] >= needed
+                # beyond the end of a prefix, all that is left may overlap
+                end = min(s[-1] if len(s) < size else _LAST for s, size in ((own, n), (probe, probe_n)))
+                seen, passed = np.searchsorted(own, end, "right"), np.searchsorted(probe, end, "right")
+                close[row] = overlap[seen] + min(n - seen, probe_n - passed) >= needed
             path = path.copy()
-            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(links))
+            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(close))
 
-    return rows.repartition("a", "part").sortWithinPartitions("a", "part", "order", "grams").select("a", "b", "order", "grams").mapInArrow(walk, "a long, b long")
+    rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", "order", "grams")
+    return rows.select("a", "b", "order", "n", "grams").mapInArrow(walk, "a long, b long")
 
 
 def similar_groups(
@@ -162,8 +170,8 @@ def similar_groups(
     Words are lower-cased (A-Z) and end at blanks.  n_shingles counts the distinct
     runs of ``width`` words; a shorter text is one run.  component_id is the
     smallest key that is reached over links.  A text without words has no links
-    and its own key; a null key never names a group.  Rows with equal keys are
-    compared one by one.
+    and its own key.  A document without a key joins the group of an equal text,
+    if there is one.  Rows with equal keys are compared one by one.
     """
     spark = docs.sparkSession
 
@@ -192,11 +200,17 @@ def similar_groups(
     groups = groups.filter("size > 1").groupBy("size", "x", "y").agg(F.min("gram").alias("gram"))
     members = stored(members.join(groups.select("gram"), "gram"), "groups")
 
-    nodes = members.select("node").distinct()
-    leaders = prefixes.select("id", "node").join(nodes, "node").groupBy("node").agg(F.min("id").alias("id"))
-    texts = docs.join(leaders.select("id").distinct(), "id", "left_semi")
-    sets = _sets(texts, width, percent, levels, whole=True).join(nodes, "node", "left_semi").dropDuplicates(["node"])
-    sets = stored(sets.select("node", "grams"), "sets")
+    # of equal sets, the document with the smallest key stands for all
+    leaders = members.select("node").distinct().join(prefixes.groupBy("node").agg(F.min("id").alias("id")), "node")
+    leaders = stored(prefixes.join(leaders, ["node", "id"]), "leaders")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Most pairs are ruled out by their prefixes; only the rest needs whole sets."""
+        close = stored(_close_pairs(pairs, leaders, percent), "close-pairs")
+        nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        chosen = stored(leaders.join(nodes, "node", "left_semi").select("id").distinct(), "close-texts")
+        sets = _sets(docs.join(chosen, "id", "left_semi"), width, percent, levels, whole=True)
+        return stored(_close_pairs(close, sets, percent), "links")
 
     def possible(other_n: str, other_at: str) -> Column:
         """Whether lengths and positions allow a link, if this is the first n-gram that both have."""
@@ -208,7 +222,7 @@ def similar_groups(
     centres = members.groupBy("gram").agg(foremost.alias("c")).select("gram", F.col("c.node").alias("a"), F.col("c.at").alias("a_at"), F.col("c.n").alias("a_n"))
     likely = members.join(centres, "gram").filter(F.col("node") != F.col("a")).filter(possible("a_n", "a_at"))
     likely = likely.groupBy("node", "a").count().groupBy("node").agg(F.max(F.struct("count", "a")).alias("best"))
-    links = stored(_linked(likely.select("best.a", F.col("node").alias("b")), sets, percent), "links")
+    links = linked(likely.select("best.a", F.col("node").alias("b")))
     groups_of = components(links)
 
     probes = _PROBES
@@ -226,7 +240,7 @@ def similar_groups(
         chosen = stored(chosen.select("gram", *(F.col(c).alias(f"a_{c}") for c in ("node", "n", "at", "component", "place"))), "probes")
         pairs = members.join(chosen, "gram").filter("component != a_component").filter(possible("a_n", "a_at"))
         pairs = stored(pairs.select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-        new = stored(_linked(pairs, sets, percent), "links")
+        new = linked(pairs)
         if not new.isEmpty():
             links = links.union(new)
             groups_of = components(links)
