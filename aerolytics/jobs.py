@@ -523,7 +523,7 @@ def airports_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None
     csv_sink(_airports(spark, data_dir).select("IATA_CODE_AIRPORTS", "AIRPORT_NAME"), target)
     from aerolytics.schemas import AIRPORTS_SCHEMA
 
-    return csv_scan(spark, target, AIRPORTS_SCHEMA)
+    return csv_scan(spark, target, AIRPORTS_SCHEMA, multi_line=True)
 
 
 def airlines_console(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -27,7 +27,6 @@ from aerolytics.operators.basic import (
 )
 from aerolytics.operators.joins import broadcast_if_small, join_tables
 from aerolytics.operators.ranking import (
-    has_hot_groups,
     number_within_groups,
     order_key,
     share_of_total,
@@ -47,7 +46,6 @@ __all__ = [
     "global_aggregate",
     "group_by_key",
     "group_by_keys",
-    "has_hot_groups",
     "join_tables",
     "melt_column",
     "number_within_groups",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,98 +100,42 @@ def share_of_total(
     return df.withColumn(share_column, share)
 
 
-# Groups with more rows than this are numbered by the range-partitioned path.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def _null_safe(left: DataFrame, right: DataFrame, columns: Sequence[str], prefix: str):
-    cond = None
-    for c in columns:
-        part = left[c].eqNullSafe(right[f"{prefix}{c}"])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def has_hot_groups(sizes_source: DataFrame, groups: Sequence[Column | str], hot_rows: int) -> bool:
-    """Whether any group of ``sizes_source`` has more than ``hot_rows`` rows.
-
-    One small job: a partial aggregate of the group columns that stops at
-    the first group over the bound.  Callers pass the cheapest table whose
-    group sizes bound the ones they will number (for example the rows
-    before deduplication).
-    """
-    sizes = sizes_source.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
-    return sizes.where(F.col("_group_rows") > hot_rows).limit(1).count() > 0
-
-
 def number_within_groups(
     df: DataFrame,
     groups: Sequence[str],
+    piece: Column,
     order: Sequence[Column],
     seq_column: str = "seq",
     lag_of: str | None = None,
     lag_column: str | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-    may_have_hot_groups: bool = True,
 ) -> DataFrame:
     """Number the rows of each group 1, 2, ... by ``order`` and, optionally,
     attach the previous row's ``lag_of`` value (NULL for the first row).
 
-    Ordinary groups use one window partitioned by the group.  A group with
-    more than ``hot_rows`` rows would put all of them in one task, so such
-    groups (found by a partial aggregate; there are at most
-    total / ``hot_rows`` of them, which bounds the broadcast key list) take
-    another path: their rows are range-partitioned on (group, order) so a
-    hot group spreads over many tasks, each task numbers its own chunk, and
-    a small per-chunk count gives every chunk its starting number and the
-    value that precedes it.  ``order`` must break ties for the numbering to
-    be deterministic.  With ``may_have_hot_groups=False`` (the caller has
-    checked, e.g. with ``has_hot_groups``) only the window is used.
+    ``piece`` cuts a group into pieces that follow each other in ``order``,
+    such as the hours of a day.  Rows are numbered within their piece, and the
+    counts of the earlier pieces are added, so a busy group is the work of as
+    many tasks as it has pieces.  Rows that are equal in ``order`` are numbered
+    by ``lag_of``, then in any order.
     """
-    spark = df.sparkSession
-    w = Window.partitionBy(*groups).orderBy(*order)
-
-    def plain(part: DataFrame) -> DataFrame:
-        out = part.withColumn(seq_column, F.row_number().over(w))
-        return out.withColumn(lag_column, F.lag(lag_of).over(w)) if lag_of else out
-
-    if not may_have_hot_groups:
-        return plain(df)
-
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
-    hot = F.broadcast(sizes.where(F.col("_group_rows") > hot_rows).select(*[F.col(g).alias(f"_hot_{g}") for g in groups]))
-    normal = df.join(hot, _null_safe(df, hot, groups, "_hot_"), "left_anti")
-    heavy = df.join(hot, _null_safe(df, hot, groups, "_hot_"), "left_semi")
-
-    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = heavy.repartitionByRange(parts, *keys).withColumn("_chunk", F.spark_partition_id())
-    cw = Window.partitionBy("_chunk", *groups).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(cw))
-    if lag_of:
-        local = local.withColumn("_local_lag", F.lag(lag_of).over(cw))
-    chunk_aggs = [F.count(F.lit(1)).alias("_n")]
+    keys = [*groups, "_piece"]
+    ranked = [*order, *([F.col(lag_of)] if lag_of else [])]
+    within = Window.partitionBy(*keys).orderBy(*ranked)
+    local = df.withColumn("_piece", piece).withColumn("_at", F.row_number().over(within))
+    sizes = [F.count(F.lit(1)).alias("_rows")]
     if lag_of:
-        chunk_aggs.append(F.max_by(lag_of, "_local").alias("_last"))
-    chunks = local.groupBy("_chunk", *groups).agg(*chunk_aggs)
-    before = Window.partitionBy(*groups).orderBy("_chunk")
-    chunks = chunks.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
+        local = local.withColumn("_before", F.lag(lag_of).over(within))
+        sizes.append(F.max_by(lag_of, "_at").alias("_last"))
+    across = Window.partitionBy(*groups).orderBy("_piece")
+    pieces = local.groupBy(*keys).agg(*sizes)
+    earlier = F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("_offset", F.coalesce(earlier, F.lit(0)))
     if lag_of:
-        chunks = chunks.withColumn("_carry", F.lag("_last").over(before))
-    chunks = chunks.select(
-        F.col("_chunk").alias("_c_chunk"),
-        *[F.col(g).alias(f"_c_{g}") for g in groups],
-        "_offset",
-        *(["_carry"] if lag_of else []),
-    )
-    cond = (local["_chunk"] == chunks["_c_chunk"]) & _null_safe(local, chunks, groups, "_c_")
-    joined = local.join(chunks, cond)
-    numbered = joined.withColumn(seq_column, (F.col("_offset") + F.col("_local")).cast("int"))
+        pieces = pieces.withColumn("_carried", F.lag("_last").over(across))
+    pieces = pieces.drop("_rows", "_last").withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    numbered = local.join(pieces, same).withColumn(seq_column, (F.col("_offset") + F.col("_at")).cast("int"))
     if lag_of:
-        numbered = numbered.withColumn(
-            lag_column, F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.col("_local_lag"))
-        )
-    result_cols = df.columns + [seq_column] + ([lag_column] if lag_of else [])
-    return plain(normal).select(*result_cols).unionByName(numbered.select(*result_cols))
+        before = F.when(F.col("_at") == 1, F.col("_carried")).otherwise(F.col("_before"))
+        numbered = numbered.withColumn(lag_column, before)
+    return numbered.select(*df.columns, seq_column, *([lag_column] if lag_of else []))

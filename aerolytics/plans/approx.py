@@ -57,12 +57,24 @@ def approx_daily_active_aircraft(flights: DataFrame, rsd: float = DISTINCT_RSD)
     )
 
 
-def stratified_flight_sample(flights: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """About ``fraction`` of each carrier's flights, every row kept
-    independently (a Bernoulli sample is stratified by construction: each
-    stratum keeps the same expected share).  Same seed and input, same
-    sample."""
-    return flights.select(*FLIGHT_COLUMN_NAMES).sample(withReplacement=False, fraction=fraction, seed=seed)
+def stratified_flight_sample(
+    flights: DataFrame, fraction: float = 0.01, seed: int = 42, min_rows: int = 1000
+) -> DataFrame:
+    """About ``fraction`` of each carrier's flights.
+
+    A row is kept by a hash of the seed and its content, so the sample doesn't
+    depend on how the files are split.  Each carrier with ``min_rows`` rows or
+    more keeps at least the row with its smallest hash.
+    """
+    flights = flights.select(*FLIGHT_COLUMN_NAMES)
+    columns = [x for c in FLIGHT_COLUMN_NAMES for x in (F.col(c).isNull(), F.col(c))]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11)
+    limit = int(fraction * (1 << 53))
+    least = flights.groupBy("AIRLINE").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(draw.alias("draw"), F.struct(*FLIGHT_COLUMN_NAMES).alias("row"))).alias("_least")
+    )
+    missed = least.where((F.col("_rows") >= min_rows) & (F.col("_least.draw") >= limit)).select("_least.row.*")
+    return flights.where(draw < limit).unionByName(missed)
 
 
 # Plain SQL giving the exact values the sketches estimate.

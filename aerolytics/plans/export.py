@@ -35,7 +35,7 @@ def export_reports_csv(
     for name, report in reports.items():
         path = f"{root}/{name}"
         csv_sink(report, path, mode=mode, header=header)
-        held = spark.read.option("header", header).csv(path)
+        held = spark.read.option("header", header).option("multiLine", True).csv(path)
         counts.append(held.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     if not counts:
         return spark.createDataFrame([], EXPORT_SCHEMA)

@@ -45,7 +45,7 @@ def route_schedule_view(flights: DataFrame) -> DataFrame:
             F.col("AIRLINE"),
             F.col("FLIGHT_NUMBER"),
             F.concat_ws("-", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT").alias("ROUTE"),
-            (F.col("SCHEDULED_TIME") - F.col("ELAPSED_TIME")).alias("PADDING"),
+            F.try_subtract("SCHEDULED_TIME", "ELAPSED_TIME").alias("PADDING"),
             lenient_int("DEPARTURE_DELAY").alias("DEP_DELAY"),
         ],
     )
@@ -155,7 +155,7 @@ FLIGHTS_PER_AIRLINE_SQL = "SELECT AIRLINE, count(*) AS FLIGHTS FROM flights GROU
 def on_time_percent_by_airline_month(flights: DataFrame) -> DataFrame:
     """On-time arrival percentage per carrier and month, one expression over
     two aggregates (group_by_keys)."""
-    pct = F.count_if(F.col("ARRIVAL_DELAY") <= 0) / F.count("ARRIVAL_DELAY") * 100
+    pct = F.try_divide(F.count_if(F.col("ARRIVAL_DELAY") <= 0), F.count("ARRIVAL_DELAY")) * 100
     return ops.group_by_keys(operated_flights(flights), ["AIRLINE", "MONTH"], pct.alias("ON_TIME_PERCENT"))
 
 

@@ -182,7 +182,7 @@ def schedule_padding_by_route(flights: DataFrame) -> DataFrame:
         F.col("AIRLINE").alias("airline"),
     ).agg(
         F.count(F.lit(1)).alias("flights"),
-        F.avg(F.col("SCHEDULED_TIME") - F.col("ELAPSED_TIME")).alias("mean_padding"),
+        F.avg(F.col("SCHEDULED_TIME").cast("bigint") - F.col("ELAPSED_TIME")).alias("mean_padding"),
         (F.count_if(F.col("ELAPSED_TIME") > F.col("SCHEDULED_TIME")) / F.count(F.lit(1))).alias("late_share"),
     )
 
@@ -605,27 +605,13 @@ def worst_delays_per_airline(flights: DataFrame, n: int = 5) -> DataFrame:
     """Per carrier, the operated flights with the ``n`` largest arrival
     delays, ties kept (rank = 1 + flights with a strictly larger delay).
 
-    Skew-safe: the rank is computed over distinct (carrier, delay) counts,
-    never over one carrier's raw rows, and only the qualifying delay values
-    (at most ``n`` per carrier) are joined back to the flights.  That side is
-    tiny, and adaptive execution sees its real size before choosing the join.
+    Spark drops the rows beyond rank ``n`` in each task before the shuffle, so
+    a busy carrier sends no more than its ties.
     """
-    rows = operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull())
-    values = rows.groupBy(F.col("AIRLINE").alias("airline"), F.col("ARRIVAL_DELAY").alias("delay")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    w = Window.partitionBy("airline").orderBy(F.col("delay").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = values.withColumn("rank", (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int")).where(
-        F.col("rank") <= n
-    )
-    kept = ranked.select(F.col("airline").alias("_kept_airline"), F.col("delay").alias("_kept_delay"), "rank")
-    joined = rows.join(
-        kept,
-        F.col("AIRLINE").eqNullSafe(F.col("_kept_airline")) & (F.col("ARRIVAL_DELAY") == F.col("_kept_delay")),
-        "inner",
-    )
-    return joined.select(
-        F.col("_kept_airline").alias("airline"), "rank", "YEAR", "MONTH", "DAY", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "ARRIVAL_DELAY"
+    rank = F.rank().over(Window.partitionBy("AIRLINE").orderBy(F.col("ARRIVAL_DELAY").desc()))
+    rows = operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= n)
+    return rows.select(
+        F.col("AIRLINE").alias("airline"), "rank", "YEAR", "MONTH", "DAY", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "ARRIVAL_DELAY"
     )
 
 

@@ -8,6 +8,8 @@ a lost executor recompute from the last checkpoint, not from the start.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,6 @@ def airport_pagerank(
     flights: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-7,
-    max_iter: int = 1000,
     rounds_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank of airports over operated flights, edges weighted by flight
@@ -89,13 +90,11 @@ def airport_pagerank(
         nodes.limit(1).select(null_node.alias("node"), F.lit(0.0).alias("rank"))
     )
     ranks = _checkpointed(start)
-    done = 0
-    while done < max_iter:
+    while True:
         current = ranks
         for _ in range(rounds_per_checkpoint):
             current = step(current)
         current = _checkpointed(current)
-        done += rounds_per_checkpoint
         before = ranks.select(F.col("node").alias("_node"), F.col("rank").alias("_before"))
         change = current.join(before, current["node"].eqNullSafe(before["_node"])).select(
             F.sum(F.abs(F.col("rank") - F.col("_before")))
@@ -109,7 +108,7 @@ def airport_pagerank(
 # --- connected components ---------------------------------------------------------------
 
 
-def airport_connected_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
+def airport_connected_components(flights: DataFrame) -> DataFrame:
     """Groups of airports linked by operated flights, direction ignored.
 
     Label propagation: every airport takes the smallest code among itself
@@ -123,7 +122,7 @@ def airport_connected_components(flights: DataFrame, max_iter: int = 1000) -> Da
     edges = _checkpointed(und.distinct())
     nodes = rows.select(F.col("src").alias("node")).unionByName(rows.select(F.col("dst").alias("node"))).distinct()
     labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
+    while True:
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("offer")
         )
@@ -156,7 +155,7 @@ SELECT airport, component, count(*) OVER (PARTITION BY component) AS size FROM c
 # --- shortest hop counts ---------------------------------------------------------------------
 
 
-def hub_min_hops(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
+def hub_min_hops(flights: DataFrame) -> DataFrame:
     """Fewest legs from the busiest departure airport to every airport it
     reaches (directed breadth-first search, one join per hop)."""
     rows = _route_rows(flights)
@@ -164,7 +163,7 @@ def hub_min_hops(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
     edges = _checkpointed(rows.distinct())
     visited = _checkpointed(hub.select(F.col("src").alias("airport"), F.lit(0).alias("hops")))
     frontier = visited
-    for hop in range(1, max_iter + 1):
+    for hop in count(1):
         reached = edges.join(frontier.select(F.col("airport").alias("src")), "src").select(F.col("dst").alias("airport")).distinct()
         new = _checkpointed(reached.join(visited, "airport", "left_anti").select("airport", F.lit(hop).alias("hops")))
         if new.limit(1).count() == 0:

@@ -7,11 +7,11 @@ a day, however large the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolytics.functions import clock_minutes
-from aerolytics.operators.ranking import HOT_GROUP_ROWS, has_hot_groups, number_within_groups
+from aerolytics.operators.ranking import number_within_groups
 from aerolytics.plans.common import dep_clock, dep_delay, distinct_flights, flight_date, operated
 from aerolytics.plans.sql import DEP_CLOCK_SQL, DEP_DELAY_SQL, FLIGHT_DATE_SQL
 
@@ -21,7 +21,6 @@ def hub_connection_windows(
     min_minutes: int = 45,
     max_minutes: int = 180,
     bucket_minutes: int = 60,
-    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Same-carrier connections per airport and day: pairs of an arrival and
     a later departure whose scheduled clocks are ``min_minutes`` to
@@ -33,10 +32,7 @@ def hub_connection_windows(
     ``(max - min) / bucket + 2``); per station, carrier, day and bucket a
     range window then counts, for each arrival, the departures in
     ``[t + min, t + max]``.  The buckets split even a very busy
-    station-carrier-day into small independent partitions; they are used
-    only when some station-carrier-day has more than ``hot_rows`` rows
-    (a quick size check), otherwise one window per station-carrier-day
-    does the count.  A flight that departs from and arrives at the same
+    station-carrier-day into small independent partitions.  A flight that departs from and arrives at the same
     airport is removed from its own count.
     """
     rows = operated(distinct_flights(flights)).where(F.col("AIRLINE").isNotNull())
@@ -48,52 +44,25 @@ def hub_connection_windows(
         clock_minutes("SCHEDULED_ARRIVAL", allow_24_with_minutes=True).alias("arr"),
         dep_clock(allow_24_with_minutes=True).alias("dep"),
     ).where(F.col("date").isNotNull())
-    raw = operated(flights).where(F.col("AIRLINE").isNotNull())
-    ends = raw.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("ORIGIN_AIRPORT").alias("a"), F.col("AIRLINE").alias("c"), "YEAR", "MONTH", "DAY"),
-                F.struct(F.col("DESTINATION_AIRPORT").alias("a"), F.col("AIRLINE").alias("c"), "YEAR", "MONTH", "DAY"),
-            )
+    first = F.ceil((F.col("dep") - F.lit(max_minutes + bucket_minutes - 1)) / bucket_minutes).cast("long")
+    last = F.floor((F.col("dep") - F.lit(min_minutes)) / bucket_minutes).cast("long")
+    own = (F.col("ORIGIN_AIRPORT") == F.col("DESTINATION_AIRPORT")) & (F.col("dep") - F.col("arr")).between(min_minutes, max_minutes)
+
+    def event(airport: str, t: str, bucket: Column, is_arrival: int, self_pair: Column) -> Column:
+        return F.struct(
+            F.col(airport).alias("airport"),
+            F.col(t).alias("t"),
+            bucket.alias("bucket"),
+            F.lit(is_arrival).alias("is_arrival"),
+            self_pair.alias("self_pair"),
         )
-    )
-    if has_hot_groups(ends, ["a", "c", "YEAR", "MONTH", "DAY"], hot_rows):
-        arrival_bucket = F.floor(F.col("arr") / bucket_minutes)
-        first = F.ceil((F.col("dep") - F.lit(max_minutes + bucket_minutes - 1)) / bucket_minutes)
-        last = F.floor((F.col("dep") - F.lit(min_minutes)) / bucket_minutes)
-        departure_buckets = F.when(first <= last, F.sequence(first.cast("long"), last.cast("long"))).otherwise(
-            F.array().cast("array<bigint>")
-        )
-    else:
-        arrival_bucket = F.lit(0).cast("long")
-        departure_buckets = F.array(F.lit(0).cast("long"))
-    self_pair = (
-        F.when(
-            (F.col("ORIGIN_AIRPORT") == F.col("DESTINATION_AIRPORT"))
-            & (F.col("dep") - F.col("arr")).between(min_minutes, max_minutes),
-            1,
-        )
-        .otherwise(0)
-    )
-    arrivals = rows.select(
-        F.col("DESTINATION_AIRPORT").alias("airport"),
-        F.col("AIRLINE").alias("airline"),
-        "date",
-        F.col("arr").alias("t"),
-        arrival_bucket.alias("bucket"),
-        F.lit(1).alias("is_arrival"),
-        self_pair.alias("self_pair"),
-    ).where(F.col("airport").isNotNull() & F.col("t").isNotNull())
-    departures = rows.where(F.col("ORIGIN_AIRPORT").isNotNull() & F.col("dep").isNotNull()).select(
-        F.col("ORIGIN_AIRPORT").alias("airport"),
-        F.col("AIRLINE").alias("airline"),
-        "date",
-        F.col("dep").alias("t"),
-        F.explode(departure_buckets).alias("bucket"),
-        F.lit(0).alias("is_arrival"),
-        F.lit(0).alias("self_pair"),
-    )
-    events = arrivals.unionByName(departures)
+
+    # one row gives its arrival and the copies of its departure, so flights are read once
+    arrival = F.array(event("DESTINATION_AIRPORT", "arr", F.floor(F.col("arr") / bucket_minutes).cast("long"), 1, F.when(own, 1).otherwise(0)))
+    buckets = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    departures = F.transform(buckets, lambda bucket: event("ORIGIN_AIRPORT", "dep", bucket, 0, F.lit(0)))
+    events = rows.select(F.col("AIRLINE").alias("airline"), "date", F.inline(F.concat(arrival, departures)))
+    events = events.where(F.col("airport").isNotNull() & F.col("t").isNotNull())
     w = Window.partitionBy("airport", "airline", "date", "bucket").orderBy("t").rangeBetween(min_minutes, max_minutes)
     counted = events.withColumn("later_departures", F.sum(1 - F.col("is_arrival")).over(w))
     out = counted.where(F.col("is_arrival") == 1).groupBy("airport", "airline", "date").agg(
@@ -164,13 +133,13 @@ FROM k WHERE legs >= 2 GROUP BY 1, 2, 3
 """
 
 
-def rotation_legs(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def rotation_legs(flights: DataFrame) -> DataFrame:
     """Each aircraft's legs per day, numbered by scheduled clock, then flight
     number, airports, departure and arrival delay (ascending, NULL first).
 
     Rows equal in all of these are interchangeable in the output, so the
-    numbering is deterministic.  An aircraft-day with more than ``hot_rows``
-    rows (such as a placeholder registration) is numbered across many tasks.
+    numbering is deterministic.  The hours of an aircraft-day are numbered
+    apart, so a placeholder registration isn't the work of one task.
     """
     rows = operated(distinct_flights(flights)).where(F.col("TAIL_NUMBER").isNotNull())
     rows = rows.select(
@@ -187,30 +156,21 @@ def rotation_legs(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFra
         F.col(c).asc_nulls_first()
         for c in ["clock", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "dep_delay", "ARRIVAL_DELAY"]
     ]
-    hot = _aircraft_days_hot(flights, hot_rows)
     return number_within_groups(
         rows,
         ["tail_number", "date"],
+        F.floor(F.col("clock") / 60),
         order,
         "leg_no",
         "ARRIVAL_DELAY",
         "prev_arrival_delay",
-        hot_rows=hot_rows,
-        may_have_hot_groups=hot,
     )
 
 
-def _aircraft_days_hot(flights: DataFrame, hot_rows: int) -> bool:
-    """Whether some aircraft-day has more than ``hot_rows`` operated rows
-    (counted before deduplication, an upper bound)."""
-    raw = operated(flights).where(F.col("TAIL_NUMBER").isNotNull())
-    return has_hot_groups(raw, ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"], hot_rows)
-
-
-def aircraft_rotation_delays(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def aircraft_rotation_delays(flights: DataFrame) -> DataFrame:
     """Every leg of every aircraft-day with the previous leg's arrival delay
     beside its own departure delay."""
-    return rotation_legs(flights, hot_rows).select(
+    return rotation_legs(flights).select(
         "tail_number",
         "date",
         "leg_no",
@@ -239,23 +199,22 @@ FROM k
 """
 
 
-def late_aircraft_chains(flights: DataFrame, late_minutes: int = 15, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def late_aircraft_chains(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
     """Per aircraft-day, the longest run of consecutive late arrivals (2 or
     more) and the leg where the first such run starts.
 
     Runs are found without another ordered pass: for late legs, leg number
     minus the rank among the day's late legs is constant along a run.
     """
-    legs = rotation_legs(flights, hot_rows).select("tail_number", "date", "leg_no", "ARRIVAL_DELAY")
+    legs = rotation_legs(flights).select("tail_number", "date", "leg_no", "ARRIVAL_DELAY")
     day_legs = legs.groupBy("tail_number", "date").agg(F.count(F.lit(1)).alias("legs"))
     late = legs.where(F.col("ARRIVAL_DELAY") >= late_minutes)
     ranked = number_within_groups(
         late,
         ["tail_number", "date"],
+        F.floor(F.col("leg_no") / 1000),
         [F.col("leg_no").asc()],
         "late_no",
-        hot_rows=hot_rows,
-        may_have_hot_groups=_aircraft_days_hot(flights, hot_rows),
     )
     runs = ranked.groupBy("tail_number", "date", (F.col("leg_no") - F.col("late_no")).alias("run_id")).agg(
         F.count(F.lit(1)).cast("int").alias("run_length"), F.min("leg_no").alias("start")
@@ -315,7 +274,7 @@ FROM r
 """
 
 
-def aircraft_turnaround_minutes(flights: DataFrame, short_minutes: int = 30, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def aircraft_turnaround_minutes(flights: DataFrame, short_minutes: int = 30) -> DataFrame:
     """Ground time of aircraft between consecutive legs, per airport.
 
     Legs of one aircraft and day are ordered by scheduled departure clock
@@ -341,16 +300,15 @@ def aircraft_turnaround_minutes(flights: DataFrame, short_minutes: int = 30, hot
     legs = number_within_groups(
         rows,
         ["tail_number", "date"],
+        F.floor(F.col("dep") / 60),
         order,
         "leg_no",
         "_arrived",
-        "_before",
-        hot_rows=hot_rows,
-        may_have_hot_groups=_aircraft_days_hot(flights, hot_rows),
+        "_previous",
     )
     turns = legs.where(
-        (F.col("_before.at") == F.col("ORIGIN_AIRPORT")) & F.col("_before.arr").isNotNull()
-    ).select(F.col("ORIGIN_AIRPORT").alias("airport"), (F.col("dep") - F.col("_before.arr")).alias("minutes"))
+        (F.col("_previous.at") == F.col("ORIGIN_AIRPORT")) & F.col("_previous.arr").isNotNull()
+    ).select(F.col("ORIGIN_AIRPORT").alias("airport"), (F.col("dep") - F.col("_previous.arr")).alias("minutes"))
     turns = turns.where(F.col("minutes") >= 0)
     return turns.groupBy("airport").agg(
         F.count(F.lit(1)).alias("turns"),

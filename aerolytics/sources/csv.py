@@ -25,14 +25,20 @@ def csv_scan(
     schema: StructType,
     sep: str = ",",
     header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read delimited text with a fixed schema, bound by position."""
+    """Read delimited text with a fixed schema, bound by position.
+
+    With ``multi_line`` quoted text may hold line breaks; a file is then read by
+    one task, so this is for tables of moderate size.
+    """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
@@ -52,8 +58,8 @@ def load_flight_tables(
     """
     return FlightTables(
         flights=csv_scan(spark, flights_path, FLIGHTS_SCHEMA, sep, header),
-        airports=csv_scan(spark, airports_path, AIRPORTS_SCHEMA, sep, header),
-        airlines=csv_scan(spark, airlines_path, AIRLINES_SCHEMA, sep, header),
+        airports=csv_scan(spark, airports_path, AIRPORTS_SCHEMA, sep, header, multi_line=True),
+        airlines=csv_scan(spark, airlines_path, AIRLINES_SCHEMA, sep, header, multi_line=True),
     )
 
 

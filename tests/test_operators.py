@@ -85,14 +85,55 @@ def test_broadcast_if_small(spark, df):
     assert big is df
 
 
-def test_number_within_groups_hot_path_matches_window(spark):
+def test_number_within_groups_matches_window(spark):
     from pyspark.sql import Window
 
     # Made-up rows: group 'hot' dominates; a NULL group and ties in the order column included.
     rows = [("hot", i // 3, i) for i in range(3000)] + [("cold", i, i) for i in range(5)] + [(None, 1, 7), (None, 0, 8)]
     df = spark.createDataFrame(rows, "g string, k int, v int")
     order = [F.col("k").asc(), F.col("v").asc()]
-    got = ops.number_within_groups(df, ["g"], order, "seq", "v", "prev_v", hot_rows=10)
+    got = ops.number_within_groups(df, ["g"], F.floor(F.col("k") / 100), order, "seq", "v", "prev_v")
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.withColumn("seq", F.row_number().over(w)).withColumn("prev_v", F.lag("v").over(w))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_number_within_groups_numbers_each_row_once(spark):
+    # 400,000 made-up rows of one group, with ties and a column outside the order
+    df = spark.range(400_000).selectExpr("'hot' AS g", "id % 5000 AS k", "uuid() AS other")
+    got = ops.number_within_groups(df, ["g"], F.floor(F.col("k") / 60), [F.col("k")], "seq")
+    ends = got.agg(F.count_distinct("seq"), F.min("seq"), F.max("seq")).first()
+    assert tuple(ends) == (400_000, 1, 400_000)
+    assert got.where(F.floor((F.col("seq") - 1) / 80) != F.col("k")).isEmpty()
+
+
+def test_single_extreme_rows_do_not_fail_a_job(spark):
+    from aerolytics.plans import general, metrics
+    from aerolytics.schemas import FLIGHTS_SCHEMA
+
+    # made-up flights: one without an arrival delay in its month, one with an impossible schedule
+    base = dict.fromkeys(FLIGHTS_SCHEMA.names) | {"AIRLINE": "AA", "MONTH": 1, "CANCELLED": 0, "DIVERTED": 0}
+    rows = [base, base | {"SCHEDULED_TIME": 2**31 - 1, "ELAPSED_TIME": -5}]
+    flights = spark.createDataFrame([tuple(r[c] for c in FLIGHTS_SCHEMA.names) for r in rows], FLIGHTS_SCHEMA)
+    assert [r.ON_TIME_PERCENT for r in general.on_time_percent_by_airline_month(flights).collect()] == [None]
+    assert {r.PADDING for r in general.route_schedule_view(flights).collect()} == {None}
+    assert metrics.schedule_padding_by_route(flights).first().mean_padding == 2**31 + 4
+
+
+def test_sample_does_not_depend_on_splits_and_keeps_large_carriers(spark, small_dir):
+    from aerolytics.plans.approx import stratified_flight_sample
+
+    flights = spark.read.parquet(f"{small_dir}/flights.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(stratified_flight_sample(flights)) == rows(stratified_flight_sample(flights.repartition(7)))
+    rare = stratified_flight_sample(flights, fraction=1e-9, min_rows=100)
+    large = flights.groupBy("AIRLINE").count().where("count >= 100")
+    assert rare.count() == large.count()
+
+
+def test_csv_keeps_line_breaks(spark, scratch):
+    from aerolytics.sources.csv import csv_scan, csv_sink
+
+    df = spark.createDataFrame([("a", "two\nlines"), ("b", "one, \"quoted\"")], "k string, v string")
+    csv_sink(df, f"{scratch}/t")
+    assert sorted(map(tuple, csv_scan(spark, f"{scratch}/t", df.schema, multi_line=True).collect())) == sorted(map(tuple, df.collect()))

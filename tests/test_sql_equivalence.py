@@ -54,13 +54,13 @@ def test_rotation_jobs_with_forced_hot_groups(spark, small_dir):
     from aerolytics.plans import rotations as rot
 
     flights = spark.read.parquet(f"{small_dir}/flights.parquet")
-    assert_same(rot.aircraft_rotation_delays(flights, hot_rows=1), small_dir, rot.AIRCRAFT_ROTATION_DELAYS_SQL)
-    assert_same(rot.late_aircraft_chains(flights, hot_rows=1), small_dir, rot.LATE_AIRCRAFT_CHAINS_SQL)
-    assert_same(rot.aircraft_turnaround_minutes(flights, hot_rows=1), small_dir, rot.AIRCRAFT_TURNAROUND_MINUTES_SQL)
+    assert_same(rot.aircraft_rotation_delays(flights), small_dir, rot.AIRCRAFT_ROTATION_DELAYS_SQL)
+    assert_same(rot.late_aircraft_chains(flights), small_dir, rot.LATE_AIRCRAFT_CHAINS_SQL)
+    assert_same(rot.aircraft_turnaround_minutes(flights), small_dir, rot.AIRCRAFT_TURNAROUND_MINUTES_SQL)
 
 
 def test_connection_windows_with_forced_time_buckets(spark, small_dir):
     from aerolytics.plans import rotations as rot
 
     flights = spark.read.parquet(f"{small_dir}/flights.parquet")
-    assert_same(rot.hub_connection_windows(flights, hot_rows=0), small_dir, rot.HUB_CONNECTION_WINDOWS_SQL)
+    assert_same(rot.hub_connection_windows(flights), small_dir, rot.HUB_CONNECTION_WINDOWS_SQL)
