@@ -19,11 +19,11 @@ def components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     largest, smallest = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    links = links.filter("a != b").select(largest, smallest).distinct()
+    links = links.filter("a != b").select(largest, smallest)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        links = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        links = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         links = links.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
         path = scratch_path(spark, "links")

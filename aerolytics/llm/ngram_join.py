@@ -7,7 +7,8 @@ first:
 1. Two similar sets share an n-gram among the first few of each.  Only these
    prefixes are compared, and equal sets count as one.
 2. Sets that share a prefix n-gram are candidates, unless their lengths or the
-   position of the n-gram rule a link out.
+   position of the n-gram rule a link out.  They are paired at the first n-gram
+   they share, not at each.
 3. Candidates of one set are sorted, so that they form a trie: sets that start
    alike stand together, and the overlap of their common start is counted once.
    A subtree whose remaining n-grams can't reach the limit is skipped.  Prefixes
@@ -36,7 +37,7 @@ WIDTH, PERCENT = 5, 80
 _SLOTS = 1 << 18
 _LEVEL_BITS = 5
 #: How many sets of a group are compared with all its others in one round; grows by this factor.
-_PROBES, _GROWTH = 4, 8
+_PROBES, _GROWTH = 1024, 32
 _CHUNK = 1000
 _LAST = np.iinfo(np.int64).max
 
@@ -198,7 +199,9 @@ def similar_groups(
     members = stored(members, "members")
     groups = members.groupBy("gram").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
     groups = groups.filter("size > 1").groupBy("size", "x", "y").agg(F.min("gram").alias("gram"))
-    members = stored(members.join(groups.select("gram"), "gram"), "groups")
+    # "before" is the n-gram of the same set that comes before in this table
+    before = F.lag("gram").over(Window.partitionBy("node").orderBy("gram"))
+    members = stored(members.join(groups.select("gram"), "gram").withColumn("before", before), "groups")
 
     # of equal sets, the document with the smallest key stands for all
     leaders = members.select("node").distinct().join(prefixes.groupBy("node").agg(F.min("id").alias("id")), "node")
@@ -237,8 +240,10 @@ def similar_groups(
         sizes = members.groupBy("gram", "component").agg(F.count("*").alias("size"))
         order = Window.partitionBy("gram").orderBy("size", "component", "at", "node")
         chosen = members.join(sizes, ["gram", "component"]).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= probes)
-        chosen = stored(chosen.select("gram", *(F.col(c).alias(f"a_{c}") for c in ("node", "n", "at", "component", "place"))), "probes")
-        pairs = members.join(chosen, "gram").filter("component != a_component").filter(possible("a_n", "a_at"))
+        chosen = stored(chosen.select("gram", *(F.col(c).alias(f"a_{c}") for c in ("node", "n", "at", "component", "before"))), "probes")
+        # two sets with the same n-gram before this one meet there already
+        first = F.coalesce(F.col("before") != F.col("a_before"), F.lit(True))
+        pairs = members.join(chosen, "gram").filter("component != a_component").filter(first & possible("a_n", "a_at"))
         pairs = stored(pairs.select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
         new = linked(pairs)
         if not new.isEmpty():
