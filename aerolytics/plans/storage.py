@@ -11,7 +11,7 @@ from aerolytics.functions import lenient_int
 from aerolytics.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
 from aerolytics.plans.common import flight_date
 from aerolytics.schemas import FLIGHT_COLUMN_NAMES, FLIGHTS_SCHEMA
-from aerolytics.sources.tables import path_exists
+from aerolytics.sources.tables import path_exists, publish_table
 
 
 def deduplicate_flights(spark: SparkSession, flights: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -98,7 +98,8 @@ def append_flight_batch(
     """
     if not path_exists(spark, target):
         start = initial if initial is not None else batch.limit(0)
-        start.select(*FLIGHT_COLUMN_NAMES).dropDuplicates().write.mode("errorifexists").parquet(target)
+        start = start.select(*FLIGHT_COLUMN_NAMES).dropDuplicates()
+        publish_table(start, target)
     stored = spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
     incoming = batch.select(*FLIGHT_COLUMN_NAMES).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     try:

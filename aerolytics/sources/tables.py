@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def publish_table(df: DataFrame, path: str) -> None:
+    """Write a table under a hidden name beside ``path``, then rename it.
+
+    Readers of ``path`` see the whole table or none, and a stop in between
+    leaves nothing that a rerun could mistake for a finished table.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    hidden = f"{parent}/_unfinished-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(hidden)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (hidden, path.rstrip("/")))
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"{path} can't be published: it exists or can't be renamed to")
+
+
 def table_glob(data_dir: str, name: str) -> str:
     """A glob matching exactly the one ``<name>.parquet`` file, for stream
     sources, which take a folder or a glob rather than a single file."""

@@ -29,14 +29,14 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from aerolytics.functions.dates import wall_clock_as_utc
 from aerolytics.streaming.sinks import (
     append_batch,
+    append_changes,
     batch_committed,
     batch_glob,
     overwrite_table,
     read_batches,
-    upsert_partitions,
+    read_latest,
 )
 
 FLIGHT_KEY = ["airline", "flight_number", "flight_date", "origin"]
@@ -158,8 +158,7 @@ def flight_status_latest(
     A streaming aggregate per flight keeps the latest event by
     (event_time, received_at, event_id) and the latest DEPARTED and ARRIVED
     events, so a late message still wins if it is later by event time.
-    Each micro-batch's changed flights replace their rows in the status
-    table, rewriting only the flight dates they touch.
+    Each micro-batch adds the new rows of the flights it changed.
     """
     timed = F.col("event_time").isNotNull()
 
@@ -187,13 +186,13 @@ def flight_status_latest(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, status_table, FLIGHT_KEY, "flight_date", STATUS_SCHEMA)
+        append_changes(batch, status_table, batch_id)
 
     _run(rows.writeStream.outputMode("update").foreachBatch(process), state_dir, trigger)
 
 
 def read_status(spark: SparkSession, status_table: str) -> DataFrame:
-    t = spark.read.schema(STATUS_SCHEMA).parquet(status_table)
+    t = read_latest(spark, status_table, STATUS_SCHEMA, FLIGHT_KEY)
     return t.select("airline", "flight_number", "flight_date", "origin", "status", "status_time", "dep_delay", "arr_delay", "events")
 
 
@@ -226,54 +225,31 @@ def hourly_departure_delays(
     out_table: str,
     state_dir: str,
     allowed_lateness_hours: int = 2,
-    watermark_slack_hours: int = 1,
     trigger: dict | None = None,
 ) -> None:
     """Departures and mean departure delay per origin and event-time hour.
 
     A DEPARTED message counts only if it was received at most
-    ``allowed_lateness_hours`` after its event time.  The watermark trails
-    the latest event time by that lateness plus ``watermark_slack_hours``
-    (room for clocks that report events early), so state is bounded.  The
-    query runs in append mode: each window is written exactly once, when the
-    watermark has passed it and it can no longer change.
+    ``allowed_lateness_hours`` after its event time, so a window is final that
+    long after its end by the receiver's clock.  No event-time watermark closes
+    windows: a single clock that runs ahead would close those of all other
+    airports.  State is one small row per origin and hour.
     """
     events = _accepted_departures(_clean_stream(spark, clean_table, schema), allowed_lateness_hours)
-    watermark = f"{allowed_lateness_hours + watermark_slack_hours} hours"
-    windows = (
-        events.withColumn("event_instant", wall_clock_as_utc("event_time"))
-        .withWatermark("event_instant", watermark)
-        .groupBy("origin", F.window("event_instant", "1 hour"), F.date_trunc("hour", "event_time").alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("departures"), F.avg("delay_minutes").alias("mean_delay"))
+    window_start = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")
+    windows = events.groupBy("origin", window_start).agg(
+        F.count(F.lit(1)).alias("departures"), F.avg("delay_minutes").alias("mean_delay")
     )
-    rows = windows.select("origin", F.col("window_start").cast("timestamp_ntz").alias("window_start"), "departures", "mean_delay")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, out_table, batch_id)
-
-    _run(rows.writeStream.outputMode("append").foreachBatch(process), state_dir, trigger)
+        append_changes(batch, out_table, batch_id)
 
+    _run(windows.writeStream.outputMode("update").foreachBatch(process), state_dir, trigger)
 
-def read_hourly(
-    spark: SparkSession, out_table: str, clean_table: str, schema: StructType, allowed_lateness_hours: int = 2
-) -> DataFrame:
-    """Every window so far: the closed windows the stream has written, plus
-    the still-open ones computed from the clean events.
 
-    Windows close in event-time order, so every open window starts after the
-    last closed one; only clean events from that hour on are read (the
-    filter reaches the Parquet scan), and the result is what the stream will
-    write once those windows close.
-    """
-    closed = read_batches(spark, out_table, HOURLY_SCHEMA)
-    last_closed = closed.agg(F.max("window_start")).first()[0]
-    recent = _accepted_departures(read_clean_events(spark, clean_table, schema), allowed_lateness_hours)
-    if last_closed is not None:
-        recent = recent.where(F.col("event_time") >= F.lit(last_closed) + F.expr("INTERVAL 1 HOUR"))
-    open_windows = recent.groupBy("origin", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("departures"), F.avg("delay_minutes").alias("mean_delay")
-    )
-    return closed.unionByName(open_windows)
+def read_hourly(spark: SparkSession, out_table: str) -> DataFrame:
+    """Every window so far."""
+    return read_latest(spark, out_table, HOURLY_SCHEMA, ["origin", "window_start"])
 
 
 # --- live departure board --------------------------------------------------------------
@@ -302,13 +278,13 @@ def airport_daily_board(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, board_table, ["origin", "flight_date"], "flight_date", BOARD_SCHEMA)
+        append_changes(batch, board_table, batch_id)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(process), state_dir, trigger)
 
 
 def read_board(spark: SparkSession, board_table: str) -> DataFrame:
-    t = spark.read.schema(BOARD_SCHEMA).parquet(board_table)
+    t = read_latest(spark, board_table, BOARD_SCHEMA, ["origin", "flight_date"])
     return t.select("origin", "flight_date", "departed", "arrived", "cancelled", "diverted")
 
 

@@ -1,10 +1,9 @@
 """Idempotent micro-batch writers for ``foreachBatch``.
 
 A micro-batch can be replayed after a failure.  These writers make a replay
-harmless: append-style outputs write one folder per batch and skip a batch
-whose folder is already committed; keyed tables are upserted by rewriting
-only the partitions a batch touches, which gives the same table however
-often a batch is applied.
+harmless: each batch is written to a hidden folder and published by one rename,
+and a published batch is skipped.  Readers see published batches only.  Tables
+with one current row per key are kept as the changes of each batch.
 """
 
 from __future__ import annotations
@@ -13,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from aerolytics.sources.tables import path_exists
+from aerolytics.sources.tables import path_exists, publish_table
 
 
 def batch_folder(table: str, batch_id: int) -> str:
@@ -28,49 +28,34 @@ def batch_glob(table: str) -> str:
 
 
 def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return path_exists(spark, batch_folder(table, batch_id) + "/_SUCCESS")
+    return path_exists(spark, batch_folder(table, batch_id))
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All committed rows of a batch-foldered table (empty if none yet)."""
-    if not path_exists(spark, table):
+    """All rows of the published batches (empty if there are none yet)."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch-*")
+    if not folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(batch_glob(table))
 
 
 def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, once."""
-    if batch_committed(df.sparkSession, table, batch_id):
-        return
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
-
-
-def upsert_partitions(
-    updates: DataFrame, table: str, keys: Sequence[str], partition: str, schema: StructType
-) -> None:
-    """Replace the rows of ``table`` whose ``keys`` appear in ``updates``.
-
-    Only partitions (by ``partition``) that the updates touch are read and
-    rewritten, each by one task into one file; the merged rows are
-    checkpointed to the shared checkpoint folder first, so the rewrite never
-    reads the files it replaces.
-    """
-    spark = updates.sparkSession
-    updates = updates.select(*schema.fieldNames())
-    if path_exists(spark, table):
-        stored = spark.read.schema(schema).parquet(table)
-        touched = updates.select(partition).distinct()
-        kept = stored.join(touched, partition, "left_semi").join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.select(*schema.fieldNames()).unionByName(updates).checkpoint(eager=True)
-    else:
-        merged = updates
-    (
-        merged.repartition(partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(table)
-    )
+    """Publish one micro-batch's rows as a folder of their own, once."""
+    if not batch_committed(df.sparkSession, table, batch_id):
+        publish_table(df, batch_folder(table, batch_id))
+
+
+def append_changes(df: DataFrame, table: str, batch_id: int) -> None:
+    """Publish the rows that a micro-batch has changed; ``read_latest`` finds
+    the current row of each key."""
+    append_batch(df.withColumn("batch", F.lit(batch_id).cast("bigint")), table, batch_id)
+
+
+def read_latest(spark: SparkSession, table: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """For each key the row of the latest batch that changed it."""
+    changes = read_batches(spark, table, StructType([*schema.fields, StructField("batch", LongType())]))
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), "batch").alias("row"))
+    return latest.select("row.*")
 
 
 def overwrite_table(df: DataFrame, table: str) -> None:

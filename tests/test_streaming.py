@@ -95,10 +95,10 @@ def test_feed_jobs_resume_after_restart(feed_dirs):
     causes = [tuple(r) for r in spark.read.parquet(f"{base}/causes").collect()]
     assert causes == [("AA", 1, 10, 0, 20, 40, 0)]
 
-    hourly = {(r.origin, r.window_start): (r.departures, r.mean_delay) for r in feed.read_hourly(spark, f"{base}/hourly", f"{base}/clean", schema).collect()}
+    windows = feed.read_hourly(spark, f"{base}/hourly").collect()
+    hourly = {(r.origin, r.window_start): (r.departures, r.mean_delay) for r in windows}
     assert hourly == {("NOR", T(2018, 5, 1, 6)): (1, -2.0), ("NOR", T(2018, 5, 1, 9)): (1, 80.0)}
-    closed = feed.read_batches(spark, f"{base}/hourly", feed.HOURLY_SCHEMA).collect()
-    assert len(closed) == len({(r.origin, r.window_start) for r in closed})
+    assert len(windows) == len(hourly)
 
 
 def test_rerun_without_new_files_changes_nothing(feed_dirs):
@@ -110,3 +110,35 @@ def test_rerun_without_new_files_changes_nothing(feed_dirs):
     after = sorted(map(tuple, feed.read_status(spark, f"{base}/status").collect()), key=repr)
     assert before == after
     assert feed.read_clean_events(spark, f"{base}/clean", schema).count() == 10
+
+
+def test_clock_that_runs_ahead_closes_no_window(spark, scratch):
+    # made-up departures in three deliveries; the first one's clock is 12 hours ahead
+    source, base = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    for i, (event, received) in enumerate([(21, 9), (10, 10), (11, 11)]):
+        row = ev(i, "DEPARTED", i, T(2018, 5, 1, event), T(2018, 5, 1, received, 1), 5)
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+        feed.run_feed(spark, os.path.join(source, "*", "*.parquet"), base, jobs=("hourly",))
+    assert {r.window_start.hour for r in feed.read_hourly(spark, f"{base}/hourly").collect()} == {10, 11, 21}
+
+
+@pytest.mark.parametrize("stopped_before", ["write", "rename", "checkpoint"])
+def test_stop_at_any_point_of_a_batch_loses_nothing(feed_dirs, monkeypatch, stopped_before):
+    spark, source, base = feed_dirs
+    glob = os.path.join(source, "*", "*.parquet")
+    publish = feed.append_batch
+
+    def stopped(df, table, batch_id):
+        if stopped_before == "rename":  # the files are there, but under their hidden name
+            df.write.parquet(f"{table}/_unfinished-batch-{batch_id:012d}-stopped")
+        elif stopped_before == "checkpoint":
+            publish(df, table, batch_id)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(feed, "append_batch", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        feed.deduplicate_events(spark, glob, f"{base}/clean", f"{base}/state/clean")
+    monkeypatch.undo()
+    schema = _run_all(spark, source, base)
+    clean = feed.read_clean_events(spark, f"{base}/clean", schema).collect()
+    assert sorted(r.event_id for r in clean) == list(range(1, 7))
