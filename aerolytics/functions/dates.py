@@ -37,16 +37,3 @@ def month_start(date: Column | str) -> Column:
 def iso_weekday(date: Column | str) -> Column:
     """ISO weekday of a date: Monday 1 to Sunday 7."""
     return F.weekday(_col(date)) + F.lit(1)
-
-
-def wall_clock_as_utc(ts_ntz: Column | str) -> Column:
-    """The instant whose UTC wall clock equals a zone-less timestamp.
-
-    Event-time operators (watermarks, time windows) need an instant; this
-    mapping is pure arithmetic, so it does not depend on the session time
-    zone and hour windows stay aligned with the wall-clock hours.
-    """
-    t = _col(ts_ntz)
-    seconds = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-    micros = seconds * 1_000_000 + F.date_format(t, "SSSSSS").cast("long")
-    return F.timestamp_micros(micros)

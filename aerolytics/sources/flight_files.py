@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from aerolytics.functions import strict_int
 from aerolytics.schemas import FLIGHT_COLUMNS, FLIGHT_COLUMN_NAMES, INT_FLIGHT_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the line.
-QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left; an open quote reaches to the end of the line.
+FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+"?+)*+)'
 
 
 def strip_line_end(line: Column) -> Column:
@@ -33,7 +33,7 @@ def strip_line_end(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Fields of a line split on commas outside double quotes, with the
     enclosing quotes of a quoted field removed ('""' inside becomes '"')."""
-    raw = F.split(line, QUOTE_AWARE_COMMA, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -86,7 +86,7 @@ def number_lines(lines: DataFrame, path_col: str, block_col: str, order_col: str
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root`` as (file_name, line_no, line);
     ``file_name`` is the path relative to ``root``."""
-    text = spark.read.option("recursiveFileLookup", True).text(root)
+    text = spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n")
     lines = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),

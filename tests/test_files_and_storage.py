@@ -187,3 +187,22 @@ def test_validation_of_table_lines_matches_python(spark, medium_dir, scratch):
         else:
             expected[(r.file_name, r.line_no)] = ("ok", None)
     assert got == expected
+
+
+def test_fields_are_split_from_the_left(spark):
+    from pyspark.sql import functions as F
+
+    from aerolytics.sources.flight_files import split_fields
+
+    # made-up lines; the last ones have a quote that never ends
+    lines = {'a,"b,c",d': ["a", "b,c", "d"], ",x,": ["", "x", ""], "": [""], 'a,"b,c': ["a", '"b,c'], '"a""b",c"d,e': ['a"b', 'c"d,e']}
+    got = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_fields(F.col("line")).alias("f"))
+    assert {r.line: r.f for r in got.collect()} == lines
+
+
+def test_lone_carriage_return_stays_in_its_line(spark, tmp_path):
+    from aerolytics.sources.flight_files import read_text_lines
+
+    (tmp_path / "a.csv").write_bytes(b"head\none\rstill one\ntwo\r\n")
+    rows = {r.line_no: r.line.rstrip("\r") for r in read_text_lines(spark, str(tmp_path)).collect()}
+    assert rows == {1: "head", 2: "one\rstill one", 3: "two"}
