@@ -13,24 +13,25 @@ from pyspark.sql import functions as F
 
 from aerolytics.operators import top_n
 from aerolytics.plans.flights import enrich_flights, operated_flights
-from aerolytics.schemas import FLIGHTS_SCHEMA
+from aerolytics.schemas import FLIGHT_COLUMN_NAMES
+from aerolytics.sources.flight_files import split_fields, strip_line_end, typed_fields
 from aerolytics.sources.tables import path_exists
 from aerolytics.streaming.sinks import overwrite_table
 
 
 def read_flight_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered flight files under ``root`` (any depth) as a stream of typed
-    rows: header line skipped, fields bound by position, bad values NULL."""
-    reader = (
-        spark.readStream.schema(FLIGHTS_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-    )
+    rows, parsed like ``read_flight_files``.
+
+    A stream has no line numbers, so the header is known by its first field,
+    the name of the first column (with or without a byte order mark)."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(root)
+    text = strip_line_end(F.col("value"))
+    lines = reader.text(root, lineSep="\n").where(text != "").select(split_fields(text).alias("fields"))
+    first = FLIGHT_COLUMN_NAMES[0]
+    return lines.where(~F.get("fields", F.lit(0)).isin(first, f"\ufeff{first}")).select(*typed_fields(F.col("fields")))
 
 
 def refresh_top_airports(

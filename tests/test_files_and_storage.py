@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolytics.plans import ingest, storage
 from aerolytics.schemas import FLIGHT_COLUMNS, FLIGHT_COLUMN_NAMES
 from aerolytics.sources.flight_files import read_flight_files
+from aerolytics.streaming.files import read_flight_files_stream
 
 HEADER = ",".join(FLIGHT_COLUMN_NAMES)
 GOOD = "2018,1,2,2,AA,12,N1,NOR,SOU,0635,0640,5,12,0652,100,95,80,500,812,4,820,816,-4,0,0,,,,,,"
@@ -96,6 +97,14 @@ def test_reader_matches_line_by_line_parse(spark, delivery):
     assert got == expected
 
 
+def test_stream_parses_files_like_the_reader(spark, delivery, scratch):
+    rows = read_flight_files_stream(spark, delivery)
+    target = os.path.join(scratch, "streamed")
+    rows.writeStream.option("checkpointLocation", target + "-state").trigger(availableNow=True).start(target).awaitTermination()
+    expected = read_flight_files(spark, delivery).select(*FLIGHT_COLUMN_NAMES)
+    assert sorted(map(repr, spark.read.parquet(target).collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_line_numbers_survive_many_splits(spark, scratch):
     root = os.path.join(scratch, "big")
     lines = [HEADER] + [_line(FLIGHT_NUMBER=str(i)) for i in range(1, 3001)]
