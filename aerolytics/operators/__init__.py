@@ -25,7 +25,7 @@ from aerolytics.operators.basic import (
     with_constant,
     with_expression,
 )
-from aerolytics.operators.joins import broadcast_if_small, join_tables
+from aerolytics.operators.joins import join_tables
 from aerolytics.operators.ranking import (
     number_within_groups,
     order_key,
@@ -38,7 +38,6 @@ from aerolytics.operators.ranking import (
 )
 
 __all__ = [
-    "broadcast_if_small",
     "count_positive",
     "date_range",
     "drop_column",

@@ -3,24 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Row bound under which a join side is shipped whole to every task.
-DEFAULT_BROADCAST_MAX_ROWS = 100_000
 
 
 def join_tables(left: DataFrame, right: DataFrame, condition: Column | str | list, how: str = "inner") -> DataFrame:
     """Join on any condition; the join type goes straight to Spark."""
     return left.join(right, condition, how)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table is.  A table over the bound is returned unmarked and
-    Spark picks a shuffle join (AQE may still broadcast it once its real
-    size is known).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.functions import date_from_parts
-from aerolytics.operators import broadcast_if_small
 from aerolytics.schemas import PREPARED_COLUMNS
 
 
@@ -22,21 +21,13 @@ def operated_flights(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("CANCELLED") == 0)
 
 
-def enrich_flights(
-    flights: DataFrame,
-    airports: DataFrame,
-    airlines: DataFrame,
-    broadcast_max_rows: int | None = None,
-) -> DataFrame:
+def enrich_flights(flights: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Attach origin, destination and airline names by exact code.
 
-    The dimensions are small and do not grow with the fact.  By default
-    Spark decides the join from their size: under
+    The dimensions are small and do not grow with the fact.  Spark decides the join from their size: under
     ``spark.sql.autoBroadcastJoinThreshold`` (and again at run time under
     adaptive execution) they are broadcast and the fact is never shuffled
     for these joins; a dimension over the threshold is joined by shuffle.
-    With ``broadcast_max_rows`` each dimension's row count is checked first
-    (one small job each) and the broadcast is forced only within that bound.
     Each airport role gets its own renamed copy of the dimension, which
     keeps the plan free of ambiguous self-join columns.
     """
@@ -48,10 +39,6 @@ def enrich_flights(
         F.col("AIRPORT_NAME").alias("AIRPORT_NAME_DESTINATION"),
     )
     carrier = airlines.select(F.col("IATA_CODE_AIRLINES").alias("_airline_code"), "AIRLINE_NAME")
-    if broadcast_max_rows is not None:
-        origin = broadcast_if_small(origin, broadcast_max_rows)
-        destination = broadcast_if_small(destination, broadcast_max_rows)
-        carrier = broadcast_if_small(carrier, broadcast_max_rows)
     joined = (
         flights.join(origin, F.col("ORIGIN_AIRPORT") == F.col("_origin_code"), "inner")
         .join(destination, F.col("DESTINATION_AIRPORT") == F.col("_destination_code"), "inner")
@@ -60,16 +47,11 @@ def enrich_flights(
     return joined.drop("_origin_code", "_destination_code", "_airline_code", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
 
 
-def prepare_flights(
-    flights: DataFrame,
-    airports: DataFrame,
-    airlines: DataFrame,
-    broadcast_max_rows: int | None = None,
-) -> DataFrame:
+def prepare_flights(flights: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Operated flights with airport and airline names and the flight ``DATE``.
 
     ``DEPARTURE_DELAY`` stays text; reports parse it where they need it.
     """
-    enriched = enrich_flights(operated_flights(flights), airports, airlines, broadcast_max_rows)
+    enriched = enrich_flights(operated_flights(flights), airports, airlines)
     dated = enriched.withColumn("DATE", date_from_parts("YEAR", "MONTH", "DAY"))
     return dated.select(*PREPARED_COLUMNS)

@@ -16,11 +16,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.functions import iso_weekday
 from aerolytics.plans.common import dep_clock, dep_delay, flight_date, operated
+from aerolytics.session import stored
 
 CATEGORICAL = ["AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT"]
 # Numeric features.  Month and day of year are left out on purpose: the
@@ -29,18 +30,19 @@ CATEGORICAL = ["AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT"]
 NUMERIC = ["f_weekday", "f_dep_hour", "f_scheduled_time", "f_distance"]
 
 
-def schedule_features(flights: DataFrame) -> DataFrame:
-    """Flights with a valid date and the numeric schedule features."""
+def schedule_features(flights: DataFrame, label: Column) -> DataFrame:
+    """The categories, numeric schedule features and ``label`` of flights with a
+    valid date; no other column, so that stored examples stay small."""
     dated = flights.withColumn("date", flight_date()).where(F.col("date").isNotNull())
     clock = dep_clock()
     return dated.select(
-        "*",
-        F.month("date").cast("double").alias("f_month"),
+        "date",
+        *CATEGORICAL,
+        label.cast("double").alias("label"),
         iso_weekday("date").cast("double").alias("f_weekday"),
         F.floor(clock / 60).cast("double").alias("f_dep_hour"),
         F.col("SCHEDULED_TIME").cast("double").alias("f_scheduled_time"),
         F.col("DISTANCE").cast("double").alias("f_distance"),
-        F.dayofyear("date").cast("double").alias("f_day_of_year"),
     )
 
 
@@ -60,15 +62,16 @@ def _empty_report(spark, columns: dict):
 def target_encode(train: DataFrame, test: DataFrame, columns: list[str], prior_weight: float = 20.0):
     """Replace each categorical column by the smoothed mean label of its
     value in the training rows, (sum + w * mean) / (n + w); unseen values get
-    the training mean.  One grouped aggregate per column, joined back on the
-    value, so no category list ever reaches the driver."""
-    mean = train.agg(F.avg("label")).scalar()
+    the training mean.  One grouped aggregate per column is stored and joined
+    back on the value, so no category list ever reaches the driver."""
+    examples, mean = train, train.agg(F.avg("label")).scalar()
     for c in columns:
-        stats = train.groupBy(c).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        stats = examples.groupBy(c).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
         enc = stats.select(
             F.col(c).alias(f"_{c}_value"),
             ((F.col("_s") + F.lit(prior_weight) * mean) / (F.col("_n") + F.lit(prior_weight))).alias(f"te_{c}"),
         )
+        enc = stored(enc, "encoding")
 
         def attach(df: DataFrame) -> DataFrame:
             joined = df.join(enc, df[c].eqNullSafe(enc[f"_{c}_value"]), "left").drop(f"_{c}_value")
@@ -93,49 +96,46 @@ def _fit_features(train: DataFrame, test: DataFrame):
     return assembler.transform(imputer.transform(train)), assembler.transform(imputer.transform(test))
 
 
-# Segments of the delay model, finest first; a segment needs MIN_SEGMENT_ROWS
-# training rows to be used, else the next coarser one answers.
+# Segments of the delay model, coarsest first.
 DELAY_SEGMENTS = [
-    ["AIRLINE", "ORIGIN_AIRPORT", "f_dep_hour"],
-    ["ORIGIN_AIRPORT", "f_dep_hour"],
-    ["AIRLINE", "f_dep_hour"],
     ["f_dep_hour"],
+    ["AIRLINE", "f_dep_hour"],
+    ["ORIGIN_AIRPORT", "f_dep_hour"],
+    ["AIRLINE", "ORIGIN_AIRPORT", "f_dep_hour"],
 ]
-MIN_SEGMENT_ROWS = 50
+# How many training rows the coarser prediction counts for in a segment.
+SEGMENT_PRIOR_ROWS = 50.0
 
 
-def fit_segment_medians(train: DataFrame, segments=DELAY_SEGMENTS, min_rows: int = MIN_SEGMENT_ROWS):
-    """A piecewise-constant median model: the median label of each schedule
-    segment with enough training rows (quantile sketches, one grouped
-    aggregate per level)."""
+def fit_segment_medians(train: DataFrame, segments=DELAY_SEGMENTS):
+    """The median label and row count of each schedule segment (quantile
+    sketches, one stored grouped aggregate per level), and the overall median."""
+    median = F.percentile_approx("label", 0.5, 10_000).cast("double")
     levels = []
-    for i, keys in enumerate(segments):
-        stats = train.groupBy(*keys).agg(
-            F.percentile_approx("label", 0.5, 10_000).cast("double").alias(f"_m{i}"), F.count(F.lit(1)).alias("_n")
-        )
-        levels.append((keys, stats.where(F.col("_n") >= min_rows).drop("_n")))
-    overall = train.agg(F.percentile_approx("label", 0.5, 10_000).cast("double")).scalar()
-    return levels, overall
+    for keys in segments:
+        stats = train.groupBy(*keys).agg(median.alias("_median"), F.count(F.lit(1)).alias("_rows"))
+        levels.append((keys, stored(stats, "segment-medians")))
+    return levels, train.agg(median).scalar()
 
 
-def predict_segment_medians(df: DataFrame, model) -> DataFrame:
+def predict_segment_medians(df: DataFrame, model, prior_rows: float = SEGMENT_PRIOR_ROWS) -> DataFrame:
+    """Add ``prediction``: from the overall median on, each finer segment draws
+    it towards its own median, the more the more training rows it has."""
     levels, overall = model
-    out = df
-    for i, (keys, table) in enumerate(levels):
-        renamed = table.select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys], f"_m{i}")
-        cond = None
-        for k in keys:
-            c = out[k].eqNullSafe(renamed[f"_k{i}_{k}"])
-            cond = c if cond is None else cond & c
-        out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-    prediction = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], overall)
-    return out.withColumn("prediction", prediction).drop(*[f"_m{i}" for i in range(len(levels))])
+    out = df.withColumn("prediction", overall)
+    for keys, table in levels:
+        table = table.withColumnsRenamed({k: f"_{k}" for k in keys})
+        same = [out[k].eqNullSafe(table[f"_{k}"]) for k in keys]
+        drawn = (F.col("_rows") * F.col("_median") + prior_rows * F.col("prediction")) / (F.col("_rows") + prior_rows)
+        out = out.join(table, same, "left").withColumn("prediction", F.coalesce(drawn, "prediction"))
+        out = out.drop("_median", "_rows", *(f"_{k}" for k in keys))
+    return out
 
 
 def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     """Predict the arrival delay by the median delay of the flight's
-    schedule segment (carrier, origin, scheduled hour, falling back to
-    coarser segments); train before November 1 of the main year, test on
+    schedule segment (carrier, origin, scheduled hour, drawn towards coarser
+    segments); train before November 1 of the main year, test on
     November and December.  The median minimises absolute error, so the
     test MAE is set beside a per-carrier mean baseline."""
     year = main_year(flights)
@@ -144,15 +144,13 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
             flights.sparkSession,
             {"n_train": ("bigint", 0), "n_test": ("bigint", 0), "mae": ("double", None), "baseline_mae": ("double", None)},
         )
-    examples = schedule_features(operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull())).withColumn(
-        "label", F.col("ARRIVAL_DELAY").cast("double")
-    )
+    examples = schedule_features(operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull()), F.col("ARRIVAL_DELAY"))
     cut = F.make_date(F.lit(year), F.lit(11), F.lit(1))
     train = examples.where(F.col("date") < cut).cache()
     test = examples.where((F.col("date") >= cut) & (F.year("date") == year)).cache()
     scored = predict_segment_medians(test, fit_segment_medians(train))
     overall = train.agg(F.avg("label")).scalar()
-    per_airline = train.groupBy(F.col("AIRLINE").alias("_baseline_airline")).agg(F.avg("label").alias("baseline"))
+    per_airline = stored(train.groupBy(F.col("AIRLINE").alias("_baseline_airline")).agg(F.avg("label").alias("baseline")), "baseline")
     with_base = scored.join(per_airline, scored["AIRLINE"].eqNullSafe(per_airline["_baseline_airline"]), "left").select(
         "label", "prediction", F.coalesce("baseline", F.lit(overall)).alias("baseline")
     )
@@ -209,9 +207,8 @@ def delay_risk_classifier(flights: DataFrame, threshold: int = 15) -> DataFrame:
     year = main_year(flights)
     if year is None:
         return _empty_classifier_report(flights)
-    examples = schedule_features(operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull())).withColumn(
-        "label", (F.col("ARRIVAL_DELAY") >= threshold).cast("double")
-    )
+    late = F.col("ARRIVAL_DELAY") >= threshold
+    examples = schedule_features(operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull()), late)
     cut = F.make_date(F.lit(year), F.lit(11), F.lit(1))
     train = examples.where(F.col("date") < cut).cache()
     test = examples.where((F.col("date") >= cut) & (F.year("date") == year)).cache()
@@ -224,8 +221,7 @@ def cancellation_risk_classifier(flights: DataFrame) -> DataFrame:
     year = main_year(flights)
     if year is None:
         return _empty_classifier_report(flights)
-    examples = schedule_features(flights.where(F.col("CANCELLED").isin(0, 1))).where(F.year("date") == year)
-    examples = examples.withColumn("label", F.col("CANCELLED").cast("double"))
+    examples = schedule_features(flights.where(F.col("CANCELLED").isin(0, 1)), F.col("CANCELLED")).where(F.year("date") == year)
     train = examples.where(F.month("date") <= 9).cache()
     test = examples.where(F.month("date") >= 10).cache()
     return _release(_classifier_report(train, test), train, test)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.plans.common import operated
-from aerolytics.session import checkpoint_dir
+from aerolytics.session import checkpoint_dir, stored
 
 
 def _route_rows(flights: DataFrame) -> DataFrame:
@@ -31,11 +31,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 # --- PageRank --------------------------------------------------------------------------
 
 
-# Edge count up to which the weighted edge list is shipped to every task, so a
-# round shuffles only the per-destination partial sums.
-EDGE_BROADCAST_MAX_ROWS = 2_000_000
-
-
 def airport_pagerank(
     flights: DataFrame,
     damping: float = 0.85,
@@ -50,9 +45,8 @@ def airport_pagerank(
     to every airport.  The fixed point is the PageRank vector, and each round
     reads the previous ranks exactly once (one join, one aggregate), so
     ``rounds_per_checkpoint`` rounds are chained into one job before the
-    ranks are checkpointed.  Within ``EDGE_BROADCAST_MAX_ROWS`` edges (counted)
-    the edge list is broadcast, so a round shuffles only per-destination
-    partial sums.  Every rank is at least the teleport share
+    ranks are checkpointed.  The edge list is stored once, so Spark knows its
+    size when it plans the joins.  Every rank is at least the teleport share
     (1 - damping) / N, and the remaining error is below the change over the
     last chain, so iteration stops once that L1 change is below ``rel_tol``
     times the teleport share: every rank is then within ``rel_tol`` of the
@@ -73,9 +67,7 @@ def airport_pagerank(
         F.col("node").alias("src"), null_node.alias("dst"), F.lit(1.0).alias("p")
     )
     from_sink = nodes.select(null_node.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"))
-    edges = _checkpointed(real.unionByName(into_sink).unionByName(from_sink))
-    if edges.count() <= EDGE_BROADCAST_MAX_ROWS:
-        edges = F.broadcast(edges)
+    edges = stored(real.unionByName(into_sink).unionByName(from_sink), "edges")
     base = (1.0 - damping) / n
     tol = rel_tol * base
 

@@ -3,14 +3,13 @@ appended to by insert-only merges.  Every writer is safe to rerun."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolytics.functions import lenient_int
-from aerolytics.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
 from aerolytics.plans.common import flight_date
 from aerolytics.schemas import FLIGHT_COLUMN_NAMES, FLIGHTS_SCHEMA
+from aerolytics.session import stored
 from aerolytics.sources.tables import path_exists, publish_table
 
 
@@ -71,17 +70,11 @@ def write_flights_by_month(spark: SparkSession, flights: DataFrame, path: str) -
         .partitionBy("YEAR", "MONTH")
         .parquet(path)
     )
-    stored = spark.read.schema(FLIGHTS_SCHEMA).parquet(path)
-    return stored.groupBy("YEAR", "MONTH").agg(F.count(F.lit(1)).alias("rows"))
+    table = spark.read.schema(FLIGHTS_SCHEMA).parquet(path)
+    return table.groupBy("YEAR", "MONTH").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def append_flight_batch(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    initial: DataFrame | None = None,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def append_flight_batch(spark: SparkSession, target: str, batch: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Insert-only merge of ``batch`` into the flights table at ``target``.
 
     A batch row is inserted unless an equal row (all 31 columns, NULL equal
@@ -90,27 +83,21 @@ def append_flight_batch(
     commits atomically, so rerunning after a stop, or applying the same batch
     again, inserts nothing twice.
 
-    A delivered batch is small next to the stored table: when its distinct
-    rows number at most ``broadcast_max_rows`` they are broadcast, the store
-    is only scanned (a semi join finds the stored rows equal to some batch
-    row), and the batch is then anti-joined with those few matches.  A larger
-    batch falls back to a shuffle join.
+    A delivered batch is small next to the stored table.  Its distinct rows
+    are stored first, so Spark knows their size: a small batch is broadcast and
+    the store is only scanned (a semi join finds the stored rows equal to some
+    batch row).  The batch is then anti-joined with those few matches.
     """
     if not path_exists(spark, target):
         start = initial if initial is not None else batch.limit(0)
         start = start.select(*FLIGHT_COLUMN_NAMES).dropDuplicates()
         publish_table(start, target)
-    stored = spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
-    incoming = batch.select(*FLIGHT_COLUMN_NAMES).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        shipped = broadcast_if_small(incoming, broadcast_max_rows)
-        on_store = [stored[c].eqNullSafe(shipped[c]) for c in FLIGHT_COLUMN_NAMES]
-        already = stored.join(shipped, on_store, "left_semi")
-        cond = [incoming[c].eqNullSafe(already[c]) for c in FLIGHT_COLUMN_NAMES]
-        new_rows = incoming.join(already, cond, "left_anti")
-        new_rows.write.mode("append").parquet(target)
-    finally:
-        incoming.unpersist()
+    table = spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
+    incoming = stored(batch.select(*FLIGHT_COLUMN_NAMES).dropDuplicates(), "flight-batch")
+    on_store = [table[c].eqNullSafe(incoming[c]) for c in FLIGHT_COLUMN_NAMES]
+    already = table.join(incoming, on_store, "left_semi")
+    cond = [incoming[c].eqNullSafe(already[c]) for c in FLIGHT_COLUMN_NAMES]
+    incoming.join(already, cond, "left_anti").write.mode("append").parquet(target)
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
 
 

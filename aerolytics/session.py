@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "aerolytics", master: str | None = None) -> SparkSession:
@@ -62,6 +62,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/aerolytics-scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a scratch folder and read again.
+
+    It is computed once, outlives lost executors, and its size is known when a
+    later join is planned: Spark then broadcasts it if it is small, without
+    shuffling the other side first.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """The local file-system path of a ``file:`` URI (other paths unchanged)."""
     if path.startswith("file:"):

@@ -75,16 +75,6 @@ def test_date_range(spark):
     assert (r.first_date, r.last_date) == (dt.date(2019, 5, 1), dt.date(2020, 1, 2))
 
 
-def test_broadcast_if_small(spark, df):
-    from pyspark.sql import functions as F
-
-    small = ops.broadcast_if_small(df, 10)
-    big = ops.broadcast_if_small(df, 2)
-    plan_small = df.join(small, "k")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower()
-    assert big is df
-
-
 def test_number_within_groups_matches_window(spark):
     from pyspark.sql import Window
 
