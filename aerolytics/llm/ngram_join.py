@@ -119,6 +119,8 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
 def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) that can be similar enough by what is
     known of their sets (``node``, ``n``, ``grams``); with whole sets, that are.
+    Prefixes may hold shortened n-grams: two that become equal only add to what
+    may overlap, so no link is lost.
 
     The sets b of one a are walked as a trie.  An a with very many b is split:
     each part gets a copy of a's set.
@@ -146,15 +148,15 @@ def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 depth = int(differs[0]) if len(differs) else shared
                 needed = -(-percent * (n + probe_n) // (100 + percent))
                 path, overlap = own, overlap[: depth + 1]
-                passed = np.searchsorted(probe, own[depth - 1], "right") if depth else 0
+                passed = np.searchsorted(probe, own[depth - 1]) if depth else 0
                 if overlap[-1] + min(n - depth, probe_n - passed) < needed:
                     continue
                 at = np.searchsorted(probe, own[depth:])
                 found = probe[np.minimum(at, len(probe) - 1)] == own[depth:]
                 overlap = np.concatenate([overlap, overlap[-1] + np.cumsum(found)])
-                # beyond the end of a prefix, all that is left may overlap
+                # from the end of a prefix on, all that is left may overlap
                 end = min(s[-1] if len(s) < size else _LAST for s, size in ((own, n), (probe, probe_n)))
-                seen, passed = np.searchsorted(own, end, "right"), np.searchsorted(probe, end, "right")
+                seen, passed = np.searchsorted(own, end), np.searchsorted(probe, end)
                 close[row] = overlap[seen] + min(n - seen, probe_n - passed) >= needed
             path = path.copy()
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(close))
@@ -205,7 +207,8 @@ def similar_groups(
 
     # of equal sets, the document with the smallest key stands for all
     leaders = members.select("node").distinct().join(prefixes.groupBy("node").agg(F.min("id").alias("id")), "node")
-    leaders = stored(prefixes.join(leaders, ["node", "id"]), "leaders")
+    short = F.transform("grams", lambda gram: F.shiftright(gram, 32).cast("int"))  # keeps the order
+    leaders = stored(prefixes.select("node", "id", "n", short.alias("grams")).join(leaders, ["node", "id"]), "leaders")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Most pairs are ruled out by their prefixes; only the rest needs whole sets."""
