@@ -15,14 +15,42 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_CARD = "(?<![0-9A-Za-z])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4})(?![0-9A-Za-z])"
-_PHONE = "\\+[0-9]{1,3}[ -]\\(?[0-9]{2,4}\\)?[ -][0-9]{3,4}[ -][0-9]{3,4}(?![0-9])"
+_START, _END = "(?<![0-9A-Za-z]|[0-9][/.-])", "(?![0-9A-Za-z]|[/.-][0-9])"
+_CARD = (
+    "(?<![0-9A-Za-z])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}(?:[ -][0-9]{3}(?![ -]?[0-9A-Za-z]))?"
+    "|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])"
+)
+#: With a country code.  The usual groupings come first: a number that follows is not part of them.
+_WORLD_PHONE = (
+    "\\+(?:[1-9][0-9]{7,14}"
+    "|[0-9]{1,3}(?:[ .-]?\\([0-9]{2,4}\\)[ .-]?|[ .-][0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
+    "|[1-9][0-9]{0,2}(?:[.][0-9]{1,4}){3,5}"
+    "|[1-9](?:[ ()/-]{0,3}[0-9]){7,14})(?![0-9])"
+)
+#: Without one: three, three and four digits, or a leading zero.  Digits in one piece could be any number.
+_LOCAL_PHONE = (
+    f"(?:(?:\\([0-9]{{3}}\\)[ .-]?|{_START}(?:1[ .-])?[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}"
+    f"|{_START}0[1-9](?:[ .-][0-9]{{2}}){{4}}"
+    f"|(?:\\(0[0-9]{{1,4}}\\) ?|{_START}0[0-9]{{1,4}}[ /-])"
+    f"(?:[0-9]{{3,4}}[ -][0-9]{{3,4}}|[0-9]{{3}}[ -][0-9]{{2}}[ -][0-9]{{2}}|[0-9]{{5,8}})){_END}"
+)
+_PHONE = f"(?:{_WORLD_PHONE}|{_LOCAL_PHONE})"
+#: What stays of a telephone number: its country code, and a zero that is dialled only without it.
+_COUNTRY = "^(?:\\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?: ?\\(0\\))?|1(?=[ .-]))"
 _ADDRESS = f"(?<![0-9.])(?:{_OCTET}[.]){{3}}{_OCTET}(?![0-9]|[.][0-9])"
-_ISO_DATE = "(?<![0-9A-Za-z-])(?:18|19|20|21)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9A-Za-z-])"
-_DOT_DATE = "(?<![0-9A-Za-z.])[0-9]{2}[.][0-9]{2}[.](?:18|19|20|21)[0-9]{2}(?![0-9A-Za-z])"
+_YEAR, _PART = "(?:18|19|20|21)[0-9]{2}", "[0-9]{1,2}"
+_MONTH = (
+    "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?"
+    "|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+)
+_DATE = (
+    f"(?:(?<![0-9A-Za-z-]){_YEAR}(?:-[0-9]{{2}}-[0-9]{{2}}(?=T[0-9]|(?![0-9A-Za-z-]))|(?:/{_PART}/{_PART}|[.][0-9]{{2}}[.][0-9]{{2}}){_END})"
+    f"|{_START}{_PART}(?:/{_PART}/|-{_PART}-|[.]{_PART}[.]| {_MONTH} ){_YEAR}{_END}"
+    f"|(?<![0-9A-Za-z]){_MONTH} {_PART}, {_YEAR}{_END})"
+)
 _MAIL = "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++[.])+[A-Za-z]{2,}"
 _KEY = "(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
-_VALUE = "|".join((_MAIL, _PHONE, _ADDRESS, _ISO_DATE, _DOT_DATE, _CARD, _KEY))
+_VALUE = f"{_MAIL}|(?=[0-9+(ADFJMNOS])(?:{_ADDRESS}|{_DATE}|{_CARD}|{_PHONE})|{_KEY}"
 
 DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 
@@ -73,15 +101,37 @@ def permuted_text(value: Column, key: str, alphabets: tuple[str, ...] = (DIGITS,
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda h: F.concat(h["left"], h["right"]))
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _grouped(digits: Column, form: Column) -> Column:
+    """The digits in the places of another text's digits."""
+
+    def one(char: Column, at: Column) -> Column:
+        place = F.length(_digits(F.substr(form, F.lit(1), at + 1)))
+        return F.when(char.between("0", "9"), F.substr(digits, place, F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.split(form, ""), one), "")
+
+
 def _card(value: Column, key: str) -> Column:
-    """A number with a right check digit as another one, in the same grouping."""
-    digits = F.translate(value, " -", "")
+    """A number with a right check digit as another one, in the same grouping.
+    Three digits after four groups of four belong to it only if the check digit says so."""
+    valid = F.call_function("luhn_check", _digits(value))
+    number = F.when(valid | ~value.rlike("[ -]"), value).otherwise(F.substr(value, F.lit(1), F.lit(19)))
+    digits = _digits(number)
     body = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
     check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))
-    new = F.concat(body, F.get(check, 0).cast("string"))
-    gap = F.when(F.contains(value, F.lit(" ")), " ").when(F.contains(value, F.lit("-")), "-")
-    grouped = F.regexp_replace(new, F.lit("(....)(?=.)"), F.concat(F.lit("$1"), gap))
-    return F.when(~F.call_function("luhn_check", digits), value).when(gap.isNull(), new).otherwise(grouped)
+    new = _grouped(F.concat(body, F.get(check, 0).cast("string")), number)
+    return F.when(F.call_function("luhn_check", digits), F.concat(new, F.substr(value, F.length(number) + 1))).otherwise(value)
+
+
+def _phone(value: Column, key: str) -> Column:
+    """All digits after the country code change; the grouping doesn't count."""
+    country = F.regexp_extract(value, _COUNTRY, 0)
+    number = F.substr(value, F.length(country) + 1)
+    return F.concat(country, _grouped(permuted_text(_digits(number), key, (DIGITS,)), number))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -91,12 +141,34 @@ def _address(value: Column, key: str) -> Column:
     return F.array_join(pairs.cast("array<string>"), ".")
 
 
-def _date(value: Column, key: str, form: str) -> Column:
-    """A day of 1800 to 2199 as another: these are 189 * 773 days."""
-    day = F.datediff(F.try_to_date(value, form), F.lit("1800-01-01").cast("date"))
-    new = permuted_number(F.floor(day / 773), day % 773, 189, 773, key)
-    moved = F.date_add(F.lit("1800-01-01").cast("date"), (new["high"] * 773 + new["low"]).cast("int"))
-    return F.coalesce(F.date_format(moved, form), value)
+def _date(value: Column, key: str) -> Column:
+    """A day of 1800 to 2199 as another, written alike: these are 189 * 773 days.
+
+    With slashes or hyphens the month comes first, unless that number is above
+    12.  Such a date becomes one whose day is above 12 too, so that no other
+    date is written like it.
+    """
+    first = F.lit("1800-01-01").cast("date")
+    day_first = ~F.contains(value, F.lit(".")) & value.rlike("^(?:1[3-9]|[23][0-9])[/-]")
+    numbers = F.when(value.rlike(f"^{_YEAR}"), "yyyy-MM-dd").when(day_first | F.contains(value, F.lit(".")), "dd-MM-yyyy").otherwise("MM-dd-yyyy")
+    short = value.rlike("(?<![0-9])[0-9](?![0-9])")
+    numbers = F.when(short, F.replace(F.replace(numbers, F.lit("MM"), F.lit("M")), F.lit("dd"), F.lit("d"))).otherwise(numbers)
+    month = F.when(value.rlike("[A-Z][a-z]{3}"), "MMMM").otherwise("MMM")
+    named = F.when(value.rlike("^[A-Z]"), F.concat(month, F.lit(" d, yyyy"))).otherwise(F.concat(F.lit("d "), month, F.lit(" yyyy")))
+    form = F.when(value.rlike("[A-Z]"), named).otherwise(numbers)
+
+    def moved(day: Column) -> Column:
+        new = permuted_number(F.floor(day / 773), day % 773, 189, 773, key)
+        return F.get(F.transform(F.array(new), lambda n: (n["high"] * 773 + n["low"]).cast("int")), 0)
+
+    def step(day: Column, turn: Column) -> Column:
+        again = (turn == 1) | (day_first & (F.dayofmonth(F.date_add(first, day)) <= 12))
+        return F.when(again, moved(day)).otherwise(day)
+
+    day = F.datediff(F.call_function("try_to_date", F.translate(value, "/.", "--"), form), first)
+    new = F.call_function("date_format", F.date_add(first, F.aggregate(F.sequence(F.lit(1), F.lit(64)), day, step)), form)
+    mark = F.when(F.contains(value, F.lit("/")), "/").when(F.contains(value, F.lit(".")), ".").otherwise("-")
+    return F.coalesce(F.replace(new, F.lit("-"), mark), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -105,11 +177,10 @@ def pseudonym(value: Column, key: str) -> Column:
     hexadecimal = permuted_text(F.lower(value), key, (HEX,))
     return (
         F.when(F.contains(value, F.lit("@")), F.concat(permuted_text(name, key), F.lit("@"), F.substring_index(value, "@", -1)))
-        .when(F.startswith(value, F.lit("+")), F.concat(F.substring_index(value, "(", 1), permuted_text(F.substr(value, F.length(F.substring_index(value, "(", 1)) + 1), key)))
         .when(value.rlike(f"^{_ADDRESS}$"), _address(value, key))
-        .when(value.rlike(f"^{_ISO_DATE}$"), _date(value, key, "yyyy-MM-dd"))
-        .when(value.rlike(f"^{_DOT_DATE}$"), _date(value, key, "dd.MM.yyyy"))
-        .when(value.rlike("^[0-9 -]+$"), _card(value, key))
+        .when(value.rlike(f"^{_DATE}$"), _date(value, key))
+        .when(value.rlike(f"^{_CARD}$"), _card(value, key))
+        .when(value.rlike(f"^{_PHONE}$"), _phone(value, key))
         .when(value == F.upper(value), F.upper(hexadecimal))
         .otherwise(hexadecimal)
     )
