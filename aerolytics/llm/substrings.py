@@ -55,14 +55,14 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(
                 [
                     signed(span_hashes(words.hash, start, start + width - period + 1, WINDOW_BASE)),
-                    pa.array((around >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    signed(around),
                     batch.column("id").take(pa.array(text)),
                     pa.array((start - first).astype(np.int32)),
                 ],
                 ["anchor", "around", "id", "at"],
             )
 
-    return docs.mapInArrow(found, f"anchor long, around int, id {docs.schema['id'].dataType.simpleString()}, at int")
+    return docs.mapInArrow(found, f"anchor long, around long, id {docs.schema['id'].dataType.simpleString()}, at int")
 
 
 def _passages(docs: DataFrame, width: int) -> DataFrame:
