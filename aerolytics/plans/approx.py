@@ -14,6 +14,8 @@ from aerolytics.schemas import FLIGHT_COLUMN_NAMES
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
+# Copies of one row that are numbered at a time.
+COPY_BLOCK = 10_000
 
 
 def approx_distinct_tails_by_airline(flights: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -62,19 +64,25 @@ def stratified_flight_sample(
 ) -> DataFrame:
     """About ``fraction`` of each carrier's flights.
 
-    A row is kept by a hash of the seed and its content, so the sample doesn't
+    Equal rows are numbered, and each is kept by a hash of the seed, its content
+    and its number.  So copies are drawn independently, and the sample doesn't
     depend on how the files are split.  Each carrier with ``min_rows`` rows or
     more keeps at least the row with its smallest hash.
     """
-    flights = flights.select(*FLIGHT_COLUMN_NAMES)
+    rows = flights.groupBy(*FLIGHT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("_copies"))
     columns = [x for c in FLIGHT_COLUMN_NAMES for x in (F.col(c).isNull(), F.col(c))]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11)
+    # numbers come in blocks, so that no array grows with the number of copies
+    last_block = F.floor((F.col("_copies") - 1) / COPY_BLOCK)
+    rows = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *columns)).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
+    start = F.col("_block") * COPY_BLOCK
+    rows = rows.withColumn("_copy", F.explode(F.sequence(start + 1, F.least(start + COPY_BLOCK, "_copies"))))
+    rows = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64("_hash", "_copy"), 11))
     limit = int(fraction * (1 << 53))
-    least = flights.groupBy("AIRLINE").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(draw.alias("draw"), F.struct(*FLIGHT_COLUMN_NAMES).alias("row"))).alias("_least")
+    least = rows.groupBy("AIRLINE").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(F.col("_draw").alias("draw"), F.struct(*FLIGHT_COLUMN_NAMES).alias("row"))).alias("_least")
     )
     missed = least.where((F.col("_rows") >= min_rows) & (F.col("_least.draw") >= limit)).select("_least.row.*")
-    return flights.where(draw < limit).unionByName(missed)
+    return rows.where(F.col("_draw") < limit).select(*FLIGHT_COLUMN_NAMES).unionByName(missed)
 
 
 # Plain SQL giving the exact values the sketches estimate.

@@ -121,6 +121,16 @@ def test_sample_does_not_depend_on_splits_and_keeps_large_carriers(spark, small_
     assert rare.count() == large.count()
 
 
+def test_sample_draws_each_copy_of_a_row(spark):
+    from aerolytics.plans.approx import stratified_flight_sample
+    from aerolytics.schemas import FLIGHTS_SCHEMA
+
+    # a made-up flight, 50,000 times
+    row = [F.lit("AA" if f.name == "AIRLINE" else None).cast(f.dataType).alias(f.name) for f in FLIGHTS_SCHEMA]
+    kept = stratified_flight_sample(spark.range(50_000).select(*row)).count()
+    assert abs(kept - 500) <= 4 * 500**0.5
+
+
 def test_csv_keeps_line_breaks(spark, scratch):
     from aerolytics.sources.csv import csv_scan, csv_sink
 
