@@ -78,6 +78,9 @@ def _pairs(vocabulary: DataFrame) -> DataFrame:
 
 def _near(pairs: DataFrame) -> DataFrame:
     """For each word with near ones: how many, and the smallest id among them."""
+    pairs = pairs.repartition("prefix", "suffix")
+    shared = pairs.groupBy("prefix", "suffix").agg(F.count("*").alias("words")).filter("words > 1")  # few are
+    pairs = pairs.join(shared, ["prefix", "suffix"], "left_semi")
     skipped = F.sort_array(F.collect_list(F.when(F.col("kind") != _WHOLE, F.struct("id", "kind"))))
     groups = pairs.groupBy("prefix", "suffix").agg(skipped.alias("skipped"), F.min(F.when(F.col("kind") == _WHOLE, F.col("id"))).alias("whole"))
     deleted = F.filter("skipped", lambda word: word["kind"] == _SKIPPED)
