@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import approx, audit, export, feedcheck, general, ingest, metrics, models, network, quality, reports, rotations, storage
+from aerolytics.plans import approx, audit, export, feedcheck, general, ingest, metrics, models, network, profile, quality, repair, reports, rotations, storage, travel
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
 from aerolytics.sources.tables import read_table, read_tables, table_glob
@@ -351,6 +351,13 @@ def stream_delay_notice_alerts(spark: SparkSession, data_dir: str, base: str | N
     return feed.read_clean_events(spark, f"{base}/alerts", alert_schema)
 
 
+def stream_notice_to_departure(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Each flight's first delay notice in the feed beside its departure."""
+    base, schema = _clean_feed(spark, data_dir, base)
+    feed.notice_to_departure(spark, f"{base}/clean_events", schema, f"{base}/notices", f"{base}/state/notices")
+    return feed.read_notices(spark, f"{base}/notices")
+
+
 def stream_arrival_cause_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Running delay-cause minute totals per carrier from arrival messages."""
     base, schema = _clean_feed(spark, data_dir, base)
@@ -620,3 +627,47 @@ def aircraft_turnaround_minutes(spark: SparkSession, data_dir: str) -> DataFrame
 def carrier_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of each carrier's on-time rate, with large drops flagged."""
     return metrics.carrier_on_time_trend(_flights(spark, data_dir))
+
+
+def airline_delay_vs_route_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's mean arrival delay beside that of others on its routes."""
+    return metrics.airline_delay_vs_route_peers(_flights(spark, data_dir))
+
+
+def origin_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and day, the share of departure delay that late aircraft brought in."""
+    return rotations.origin_delay_propagation(read_table(spark, data_dir, "rotation_flights"))
+
+
+# --- repairs, profiles and travel --------------------------------------------------------
+
+def restore_airport_codes(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """All flights, with numeric airport ids replaced by the airports they stand for."""
+    base = base or scratch_path(spark, "restored")
+    events = read_table(spark, data_dir, "flight_events")
+    return repair.restore_airport_codes(spark, _flights(spark, data_dir), events, f"{base}/flights", f"{base}/airport_ids")
+
+
+def flights_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct, extreme and most frequent values of every flights column."""
+    return profile.flights_column_profile(_flights(spark, data_dir))
+
+
+def conflicting_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights recorded more than once with different content."""
+    return profile.conflicting_flight_records(_flights(spark, data_dir))
+
+
+def monthly_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the codes in flights from month to month."""
+    return profile.monthly_code_drift(_flights(spark, data_dir))
+
+
+def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the earliest arrival everywhere for travellers from the busiest airport."""
+    return travel.earliest_arrivals_from_hub(_flights(spark, data_dir))
+
+
+def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled flight's next operated one on the route, and the wait for it."""
+    return travel.rebooking_after_cancellation(_flights(spark, data_dir))

@@ -661,3 +661,39 @@ SELECT al AS airline, ym AS month, arrivals, on_time_pct, previous_pct, on_time_
        coalesce(on_time_pct - previous_pct <= -5.0, false) AS significant_drop
 FROM l
 """
+
+
+def airline_delay_vs_route_peers(flights: DataFrame) -> DataFrame:
+    """Each carrier's mean arrival delay beside that of other carriers on the same
+    routes in the same months.
+
+    A route and month weighs as much as the carrier's own flights there; where it
+    flies alone, its flights are left out.  Flights are summed once per carrier,
+    route and month.  The others' mean is the total of the route and month less
+    the carrier's own part, so no flight is paired with another.
+    """
+    rows = operated(flights).select(
+        F.col("AIRLINE").alias("airline"), "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", flight_month().alias("month"), "ARRIVAL_DELAY"
+    ).dropna()
+    market = ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "month"]
+    own = rows.groupBy("airline", *market).agg(F.count(F.lit(1)).alias("n"), F.sum("ARRIVAL_DELAY").alias("minutes"))
+    whole = Window.partitionBy(*market)
+    own = own.withColumns({"others": F.sum("n").over(whole) - F.col("n"), "other_minutes": F.sum("minutes").over(whole) - F.col("minutes")})
+    compared = own.where(F.col("others") > 0).groupBy("airline").agg(
+        F.sum("n").alias("flights"),
+        F.sum("minutes").alias("minutes"),
+        F.sum(F.col("n") * F.col("other_minutes") / F.col("others")).alias("peer_minutes"),
+    )
+    return compared.select(
+        "airline", "flights", (F.col("minutes") / F.col("flights")).alias("mean_delay"), (F.col("peer_minutes") / F.col("flights")).alias("peer_delay")
+    )
+
+
+AIRLINE_DELAY_VS_ROUTE_PEERS_SQL = f"""
+WITH f AS (SELECT row_number() OVER () AS id, AIRLINE, ORIGIN_AIRPORT AS o, DESTINATION_AIRPORT AS d, date_trunc('month', {FLIGHT_DATE_SQL}) AS m, ARRIVAL_DELAY
+           FROM flights WHERE CANCELLED = 0 AND {FLIGHT_DATE_SQL} IS NOT NULL),
+p AS (SELECT a.id, a.AIRLINE, a.ARRIVAL_DELAY, avg(b.ARRIVAL_DELAY) AS peers
+      FROM f a JOIN f b ON a.o = b.o AND a.d = b.d AND a.m = b.m AND a.AIRLINE <> b.AIRLINE AND a.ARRIVAL_DELAY IS NOT NULL AND b.ARRIVAL_DELAY IS NOT NULL
+      GROUP BY ALL)
+SELECT AIRLINE AS airline, count(*) AS flights, avg(ARRIVAL_DELAY) AS mean_delay, avg(peers) AS peer_delay FROM p GROUP BY 1
+"""

@@ -244,6 +244,64 @@ FROM best WHERE k = 1 AND run_length >= 2
 """
 
 
+def departures_with_inbound(flights: DataFrame) -> DataFrame:
+    """Distinct operated flights with a valid date, each with ``inherited``: the
+    minutes of its departure delay that its aircraft had arrived late.
+
+    That is the smaller of the delay and the arrival delay of the leg before, if
+    the aircraft's day has one that ended where this flight begins.  Legs are
+    ordered as in ``rotation_legs``.  Flights without aircraft or scheduled clock
+    have no leg before them.
+    """
+    rows = operated(distinct_flights(flights)).select(
+        F.col("AIRLINE").alias("airline"),
+        F.col("TAIL_NUMBER").alias("tail_number"),
+        flight_date().alias("date"),
+        dep_clock().alias("clock"),
+        "FLIGHT_NUMBER",
+        F.col("ORIGIN_AIRPORT").alias("origin"),
+        F.col("DESTINATION_AIRPORT").alias("destination"),
+        dep_delay().alias("dep_delay"),
+        "ARRIVAL_DELAY",
+        F.struct(F.col("DESTINATION_AIRPORT").alias("at"), F.col("ARRIVAL_DELAY").alias("late")).alias("landed"),
+    ).where(F.col("date").isNotNull())
+    known = F.col("tail_number").isNotNull() & F.col("clock").isNotNull()
+    order = [F.col(c).asc_nulls_first() for c in ["clock", "FLIGHT_NUMBER", "origin", "destination", "dep_delay", "ARRIVAL_DELAY"]]
+    legs = number_within_groups(rows.where(known), ["tail_number", "date"], F.floor(F.col("clock") / 60), order, "leg_no", "landed", "before")
+    alone = rows.where(~known).withColumns({"leg_no": F.lit(None).cast("int"), "before": F.lit(None).cast(rows.schema["landed"].dataType)})
+    late = F.when((F.col("before.at") == F.col("origin")) & (F.col("before.late") > 0) & (F.col("dep_delay") > 0), F.least("dep_delay", "before.late"))
+    return legs.unionByName(alone).withColumn("inherited", F.coalesce(late, F.lit(0))).drop("landed", "before")
+
+
+def origin_delay_propagation(flights: DataFrame) -> DataFrame:
+    """Per airport and day, the minutes of departure delay, how many of them came in
+    with late aircraft, and their share."""
+    late = departures_with_inbound(flights).where((F.col("dep_delay") > 0) & F.col("origin").isNotNull())
+    minutes = late.groupBy("origin", "date").agg(F.sum("dep_delay").alias("delay_minutes"), F.sum("inherited").alias("inbound_minutes"))
+    return minutes.withColumn("share", F.col("inbound_minutes") / F.col("delay_minutes"))
+
+
+ORIGIN_DELAY_PROPAGATION_SQL = f"""
+WITH r AS (
+  SELECT TAIL_NUMBER, {FLIGHT_DATE_SQL} AS date, {DEP_CLOCK_SQL} AS clock, FLIGHT_NUMBER, ORIGIN_AIRPORT, DESTINATION_AIRPORT,
+         {DEP_DELAY_SQL} AS dep_delay, ARRIVAL_DELAY
+  FROM (SELECT DISTINCT * FROM rotation_flights) d WHERE CANCELLED = 0),
+k AS (
+  SELECT *, lag(DESTINATION_AIRPORT) OVER w AS landed_at, lag(ARRIVAL_DELAY) OVER w AS landed_late
+  FROM r WHERE date IS NOT NULL AND clock IS NOT NULL AND TAIL_NUMBER IS NOT NULL
+  WINDOW w AS (PARTITION BY TAIL_NUMBER, date ORDER BY clock, FLIGHT_NUMBER NULLS FIRST, ORIGIN_AIRPORT NULLS FIRST,
+               DESTINATION_AIRPORT NULLS FIRST, dep_delay NULLS FIRST, ARRIVAL_DELAY NULLS FIRST)),
+a AS (
+  SELECT ORIGIN_AIRPORT, date, dep_delay,
+         CASE WHEN landed_at = ORIGIN_AIRPORT AND landed_late > 0 THEN least(dep_delay, landed_late) ELSE 0 END AS inherited FROM k
+  UNION ALL
+  SELECT ORIGIN_AIRPORT, date, dep_delay, 0 FROM r WHERE date IS NOT NULL AND (clock IS NULL OR TAIL_NUMBER IS NULL))
+SELECT ORIGIN_AIRPORT AS origin, date, CAST(sum(dep_delay) AS BIGINT) AS delay_minutes, CAST(sum(inherited) AS BIGINT) AS inbound_minutes,
+       sum(inherited) / sum(dep_delay) AS share
+FROM a WHERE dep_delay > 0 AND ORIGIN_AIRPORT IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def departure_timestamps(flights: DataFrame) -> DataFrame:
     """Scheduled and actual departure timestamps (no time zone) per flights
     row; '2400' is the midnight that ends the day."""

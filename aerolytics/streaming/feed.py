@@ -372,6 +372,60 @@ def delay_notice_alerts(
     _run(notices.writeStream.foreachBatch(process), state_dir, trigger)
 
 
+# --- delay notices and departures ------------------------------------------------------
+
+NOTICE_SCHEMA = StructType(
+    [
+        StructField("airline", StringType()),
+        StructField("flight_number", IntegerType()),
+        StructField("flight_date", DateType()),
+        StructField("origin", StringType()),
+        StructField("noticed_at", TimestampNTZType()),
+        StructField("announced_delay", IntegerType()),
+        StructField("departed_at", TimestampNTZType()),
+        StructField("actual_delay", IntegerType()),
+        StructField("warning_minutes", LongType()),
+    ]
+)
+
+
+def notice_to_departure(
+    spark: SparkSession, clean_table: str, schema: StructType, out_table: str, state_dir: str, trigger: dict | None = None
+) -> None:
+    """Match each flight's first delay notice with its departure.
+
+    The notice is the one received first, the departure the one with the earliest
+    event time.  They may arrive in any order and however late.  State is one small
+    row per flight with its first notice and departure so far.  A flight is
+    written once both are known, and again only if an earlier one turns up;
+    ``read_notices`` returns each flight once.
+    """
+    events = _clean_stream(spark, clean_table, schema).where(F.col("event_type").isin("DELAY_NOTICE", "DEPARTED"))
+
+    def first(kind: str, time: str):
+        return F.min(F.when((F.col("event_type") == kind) & F.col(time).isNotNull(), F.struct(F.col(time).alias("at"), "event_id", "delay_minutes")))
+
+    flights = events.groupBy(*FLIGHT_KEY).agg(first("DELAY_NOTICE", "received_at").alias("notice"), first("DEPARTED", "event_time").alias("departure"))
+    matched = flights.where(F.col("notice").isNotNull() & F.col("departure").isNotNull()).select(
+        *FLIGHT_KEY,
+        F.col("notice.at").alias("noticed_at"),
+        F.col("notice.delay_minutes").alias("announced_delay"),
+        F.col("departure.at").alias("departed_at"),
+        F.col("departure.delay_minutes").alias("actual_delay"),
+        F.timestamp_diff("MINUTE", F.col("notice.at"), F.col("departure.at")).alias("warning_minutes"),
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, out_table, batch_id)
+
+    _run(matched.writeStream.outputMode("update").foreachBatch(process), state_dir, trigger)
+
+
+def read_notices(spark: SparkSession, out_table: str) -> DataFrame:
+    """Every flight with a delay notice and a departure so far."""
+    return read_latest(spark, out_table, NOTICE_SCHEMA, FLIGHT_KEY)
+
+
 # --- running totals --------------------------------------------------------------------
 
 
@@ -433,11 +487,13 @@ __all__ = [
     "feed_schema",
     "flight_status_latest",
     "hourly_departure_delays",
+    "notice_to_departure",
     "quarantine_late_events",
     "read_board",
     "read_clean_events",
     "read_feed",
     "read_hourly",
+    "read_notices",
     "read_status",
     "remarks_term_counts",
 ]
@@ -504,6 +560,19 @@ c AS (SELECT *, row_number() OVER (PARTITION BY airline, flight_number, flight_d
 SELECT airline, flight_number, flight_date, origin, event_id, event_time, received_at, delay_minutes FROM c WHERE k = 1
 """
 
+STREAM_NOTICE_TO_DEPARTURE_SQL = f"""
+WITH e AS ({_EARLIEST_COPY_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY airline, flight_number, flight_date, origin ORDER BY received_at, event_id) AS k
+      FROM e WHERE event_type = 'DELAY_NOTICE'),
+d AS (SELECT *, row_number() OVER (PARTITION BY airline, flight_number, flight_date, origin ORDER BY event_time, event_id) AS k
+      FROM e WHERE event_type = 'DEPARTED' AND event_time IS NOT NULL)
+SELECT n.airline, n.flight_number, n.flight_date, n.origin, n.received_at AS noticed_at, n.delay_minutes AS announced_delay,
+       d.event_time AS departed_at, d.delay_minutes AS actual_delay,
+       CAST(trunc((epoch_us(d.event_time) - epoch_us(n.received_at)) / 60000000.0) AS BIGINT) AS warning_minutes
+FROM n JOIN d ON n.airline = d.airline AND n.flight_number = d.flight_number AND n.flight_date = d.flight_date AND n.origin = d.origin
+WHERE n.k = 1 AND d.k = 1
+"""
+
 STREAM_ARRIVAL_CAUSE_TOTALS_SQL = f"""
 WITH e AS ({_EARLIEST_COPY_SQL})
 SELECT airline, count(*) AS arrivals,
@@ -523,7 +592,7 @@ SELECT remark, count(*) AS mentions, count(DISTINCT event_id) AS events FROM x W
 """
 
 
-FEED_JOBS = ("status", "hourly", "board", "quarantine", "alerts", "causes", "remarks")
+FEED_JOBS = ("status", "hourly", "board", "quarantine", "alerts", "notices", "causes", "remarks")
 
 
 def run_feed(
@@ -553,6 +622,7 @@ def run_feed(
             spark, clean, schema, f"{base}/quarantine", f"{base}/live", f"{base}/state/quarantine", trigger=trigger
         ),
         "alerts": lambda: delay_notice_alerts(spark, clean, schema, f"{base}/alerts", f"{base}/state/alerts", trigger=trigger),
+        "notices": lambda: notice_to_departure(spark, clean, schema, f"{base}/notices", f"{base}/state/notices", trigger),
         "causes": lambda: arrival_cause_totals(spark, clean, schema, f"{base}/cause_totals", f"{base}/state/cause_totals", trigger),
         "remarks": lambda: remarks_term_counts(spark, clean, schema, f"{base}/remarks", f"{base}/state/remarks", trigger),
     }

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 
-TABLES = ["flights", "airports", "airlines", "flight_events", "flight_files"]
+TABLES = ["flights", "airports", "airlines", "flight_events", "flight_files", "rotation_flights"]
 
 
 def _norm(v):
@@ -23,7 +24,10 @@ def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        path = f"{data_dir}/{t}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     rows = con.execute(sql).fetchall()
     cols = [d[0] for d in con.description]
     return cols, rows
