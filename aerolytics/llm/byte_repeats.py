@@ -15,8 +15,8 @@ stand, and a corpus has some fifty times fewer phrases than bytes.  Then:
    sort by name after the last round interleaves them all.
 3. A block of one suffix holds nothing repeated.  Where neighbours in a block also
    agree in all bytes around, their common prefix is long enough for each string
-   that starts there.  Elsewhere it ends nearby, and the strings that start there
-   are compared one by one.
+   that starts there.  Elsewhere it ends nearby.  There the strings are compared
+   a few at a time in the same way, and only what is left then one by one.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from aerolytics.llm.neighbours import compare_neighbours
 from aerolytics.llm.words import SECOND_BASE, WINDOW_BASE, mix, signed, slices, span_hashes
-from aerolytics.session import scratch_path
+from aerolytics.session import stored
 
 WIDTH = 400
 
@@ -39,6 +39,8 @@ WIDTH = 400
 _SEED = 16
 #: Longer texts are read in pieces of this size, which overlap by one string.
 _PIECE = 1 << 20
+#: Strings that start side by side and are compared together.
+_GROUP = 8
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
@@ -122,7 +124,8 @@ def _blocks(phrases: np.ndarray, ends: np.ndarray, depth: np.ndarray) -> np.ndar
 
 def _suffixes(docs: DataFrame, width: int) -> DataFrame:
     """``block``, ``around`` (hash of all strings that have their first phrase
-    here), ``id``, and of these strings the first (``at``) and how many follow."""
+    here), ``id``, and of these strings the first (``at``), how many follow (``more``)
+    and how far its phrase is (``back``)."""
     seed = min(_SEED, max(1, width // 8))
     spread = max(1, (width - seed) // 4)
     reach = width - seed - 2 * (spread - 1)  # equal strings agree in the phrases up to here
@@ -156,57 +159,77 @@ def _suffixes(docs: DataFrame, width: int) -> DataFrame:
                 batch.column("id").take(pa.array(owner[suffix])),
                 pa.array((head - bounds[owner[suffix]] + before).astype(np.int32)),
                 pa.array((count - 1).astype(np.int32)),
+                pa.array((used - head).astype(np.int32)),
             ]
-            yield pa.record_batch(columns, ["block", "around", "id", "at", "more"])
+            yield pa.record_batch(columns, ["block", "around", "id", "at", "more", "back"])
 
-    return docs.mapInArrow(found, f"block long, around long, id {docs.schema['id'].dataType.simpleString()}, at int, more int")
+    return docs.mapInArrow(found, f"block long, around long, id {docs.schema['id'].dataType.simpleString()}, at int, more int, back int")
 
 
-def _strings(docs: DataFrame, width: int) -> DataFrame:
-    """Two hashes, ``id`` and ``start`` of each string in the ``places`` of a text."""
+def _strings(docs: DataFrame, width: int, group: int) -> DataFrame:
+    """The strings in the ``places`` of a text, in groups of neighbours.
+
+    Groups are counted from the phrase that their strings belong to, so equal
+    strings are in equal groups.  ``shared`` is a hash of what all strings of a
+    group have in common, and ``hashes`` has one of each string; the other columns
+    are those of ``_suffixes``.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, bounds, before in _pieces(batches, width):
             places = batch.column("places")
-            at, more = (c.to_numpy() for c in places.flatten().flatten())
+            at, more, back = (c.to_numpy().astype(np.int64) for c in places.flatten().flatten())
             row = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
-            count = more + 1
-            start = np.repeat(bounds[row] + at - before, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            row = np.repeat(row, count)
-            inside = (start >= bounds[row]) & (start + width <= bounds[row + 1])
-            start, first = np.unique(start[inside], return_index=True)
-            row = row[inside][first]
+            phrase = bounds[row] + at + back - before
+            # strings by their distance from the phrase, as far as they are in this piece
+            far = np.minimum(back, phrase - bounds[row])
+            near = np.maximum(back - more, phrase + width - bounds[row + 1])
+            count = np.maximum(far // group - near // group + 1, 0) * (far >= near)
+            which = np.repeat(np.arange(len(row)), count)
+            step = (near // group)[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+            last, first = np.maximum(near[which], step * group), np.minimum(far[which], step * group + group - 1)
+            row, phrase = row[which], phrase[which]
+            start, size = phrase - first, first - last + 1
             values = mix(raw.astype(np.uint64) + np.uint64(1))
-            hashes = [signed(span_hashes(values, start, start + width, base)) for base in (WINDOW_BASE, SECOND_BASE)]
+            common = phrase - step * group
+            shared = signed(span_hashes(values, common, common - group + 1 + width, WINDOW_BASE))
+            around = span_hashes(values, start, start + size - 1 + width, SECOND_BASE) + (common - start).astype(np.uint64) * np.uint64(WINDOW_BASE)
+            offsets = np.concatenate([[0], np.cumsum(size)])
+            each = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)
+            hashes = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), signed(span_hashes(values, each, each + width, SECOND_BASE)))
             begins = pa.array((start - bounds[row] + before).astype(np.int32))
-            yield pa.record_batch([*hashes, batch.column("id").take(pa.array(row)), begins], ["hash1", "hash2", "id", "start"])
+            columns = [shared, signed(around), batch.column("id").take(pa.array(row)), begins, pa.array((size - 1).astype(np.int32)), shared, hashes]
+            yield pa.record_batch(columns, ["block", "around", "id", "at", "more", "shared", "hashes"])
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(found, f"block long, around long, id {id_type}, at int, more int, shared long, hashes array<long>")
+
 
-    return docs.mapInArrow(found, f"hash1 long, hash2 long, id {docs.schema['id'].dataType.simpleString()}, start int")
+def _merged(suffixes: DataFrame, name: str) -> DataFrame:
+    """The rows whose block isn't theirs alone: ``repeated`` ones agree with another
+    in all bytes around, ``open`` ones have a neighbour that doesn't."""
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in suffixes.schema if f.name not in ("block", "around"))
+    # ranges over several columns: a block that very many texts share goes to many tasks
+    ordered = suffixes.repartitionByRange("block", "around", "id", "at").sortWithinPartitions("block", "around")
+    return stored(ordered.mapInArrow(compare_neighbours("block", "around"), f"{kept}, repeated boolean, open boolean"), name)
 
 
 def repeated_bytes(docs: DataFrame, width: int = WIDTH, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``ranges``, an array of the byte ranges (start, end) in which every
     byte belongs to a repeated string.  They may overlap."""
-    spark = docs.sparkSession
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    id_type = docs.schema["id"].dataType.simpleString()
-    merged, strings = scratch_path(spark, "suffixes"), scratch_path(spark, "strings")
-    # ranges over all columns: a block that very many texts share goes to many tasks
-    (
-        _suffixes(docs, width)
-        .repartitionByRange("block", "around", "id", "at")
-        .sortWithinPartitions("block", "around")
-        .mapInArrow(compare_neighbours("block", "around"), f"id {id_type}, at int, more int, repeated boolean, open boolean")
-        .write.parquet(merged)
-    )
-    found = spark.read.parquet(merged)
-    places = found.filter("open").groupBy(F.col("id").alias("open id")).agg(F.collect_set(F.struct("at", "more")).alias("places"))
-    _strings(docs.join(places, F.col("id").eqNullSafe(F.col("open id"))).drop("open id"), width).write.parquet(strings)
-    single = spark.read.parquet(strings)
-    twice = single.groupBy("hash1", "hash2").agg(F.count("*").alias("n")).filter("n > 1")
-    single = single.join(twice, ["hash1", "hash2"], "left_semi").select("id", "start", (F.col("start") + width).alias("end"))
-    whole = found.filter("repeated").select("id", F.col("at").alias("start"), (F.col("at") + F.col("more") + width).alias("end"))
-    return whole.union(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    suffixes = _merged(_suffixes(docs, width), "suffixes")
+    places = suffixes.filter("open").groupBy(F.col("id").alias("open id"))
+    places = places.agg(F.collect_set(F.struct("at", "more", "back")).alias("places"))
+    texts = docs.join(places, F.col("id").eqNullSafe(F.col("open id"))).drop("open id")
+    strings = _merged(_strings(texts, width, min(_GROUP, width)), "strings")
+
+    single = strings.filter("open").select("id", "at", "shared", F.posexplode("hashes").alias("place", "hash"))
+    twice = single.groupBy("shared", "hash").agg(F.count("*").alias("n")).filter("n > 1")
+    single = single.join(twice, ["shared", "hash"], "left_semi").select("id", (F.col("at") + F.col("place")).alias("start"), F.lit(0).alias("more"))
+    whole = [t.filter("repeated").select("id", F.col("at").alias("start"), "more") for t in (suffixes, strings)]
+    found = whole[0].union(whole[1]).union(single)
+    return found.groupBy("id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("more") + width).alias("end"))).alias("ranges"))
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH, key: str = "doc_id", text: str = "text") -> DataFrame:
