@@ -86,6 +86,8 @@ def _edges(docs: DataFrame, longest: int, bounds: list[int]) -> DataFrame:
         begin, end = (np.concatenate([r[i] + at for (_, r), at in zip(held, before)]) for i in (3, 4))
         data = np.concatenate([r[5] for _, r in held])
         _, one, n = np.unique(hashes, return_index=True, return_counts=True)
+        order = np.argsort(place[one])  # alike edges side by side take less room in the shuffle
+        one, n = one[order], n[order]
         for at in range(0, len(one), _ROWS):
             some = one[at : at + _ROWS]
             phrase = _cut(data, begin[some], end[some]).cast(pa.string())
