@@ -83,10 +83,10 @@ def number_lines(lines: DataFrame, path_col: str, block_col: str, order_col: str
     return joined.withColumn("line_no", line_no.cast("bigint")).drop("_first_id", "_offset")
 
 
-def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file under ``root`` as (file_name, line_no, line);
-    ``file_name`` is the path relative to ``root``."""
-    text = spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n")
+def read_text_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Every line of every file under ``root``, or of those in ``paths`` only, as
+    (file_name, line_no, line); ``file_name`` is the path relative to ``root``."""
+    text = spark.read.option("recursiveFileLookup", True).text(root if paths is None else paths, lineSep="\n")
     lines = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
@@ -118,10 +118,10 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     return body.select("file_name", "line_no", *typed_fields(fields))
 
 
-def read_flight_files(spark: SparkSession, root: str) -> DataFrame:
-    """Flights rows from the delivered files under ``root``, with the
-    ``file_name`` and ``line_no`` of each source line."""
-    return parse_flight_lines(read_text_lines(spark, root))
+def read_flight_files(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Flights rows from the delivered files under ``root`` (or of those in
+    ``paths`` only), with the ``file_name`` and ``line_no`` of each source line."""
+    return parse_flight_lines(read_text_lines(spark, root, paths))
 
 
 FIELD_COUNT = len(FLIGHT_COLUMNS)

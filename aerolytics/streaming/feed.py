@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -36,6 +35,7 @@ from aerolytics.streaming.sinks import (
     batch_glob,
     overwrite_table,
     read_batches,
+    read_last_batch,
     read_latest,
 )
 
@@ -198,16 +198,23 @@ def read_status(spark: SparkSession, status_table: str) -> DataFrame:
 
 # --- hourly departure delays -----------------------------------------------------------
 
+#: Sums from which a window's figures follow.
 HOURLY_SCHEMA = StructType(
     [
         StructField("origin", StringType()),
         StructField("window_start", TimestampNTZType()),
         StructField("departures", LongType()),
-        StructField("mean_delay", DoubleType()),
+        StructField("delays", LongType()),
+        StructField("delay_minutes", LongType()),
     ]
 )
 
 
+def _windows(parts: DataFrame) -> DataFrame:
+    """Add up the parts of each window."""
+    return parts.groupBy("origin", "window_start").agg(*(F.sum(c).alias(c) for c in ("departures", "delays", "delay_minutes")))
+
+
 def _accepted_departures(events: DataFrame, allowed_lateness_hours: int) -> DataFrame:
     """DEPARTED messages with an event time, received at most the allowed
     lateness after it."""
@@ -230,26 +237,45 @@ def hourly_departure_delays(
     """Departures and mean departure delay per origin and event-time hour.
 
     A DEPARTED message counts only if it was received at most
-    ``allowed_lateness_hours`` after its event time, so a window is final that
-    long after its end by the receiver's clock.  No event-time watermark closes
-    windows: a single clock that runs ahead would close those of all other
-    airports.  State is one small row per origin and hour.
+    ``allowed_lateness_hours`` after its event time.  So a window is final once the
+    feed has got to that long after its end, by the time of receipt; the senders'
+    clocks, which may run ahead, close nothing.  Then it is written to
+    ``out_table``, once.  Only windows that are still open are carried from one
+    batch to the next, in ``<out_table>-open``.
     """
-    events = _accepted_departures(_clean_stream(spark, clean_table, schema), allowed_lateness_hours)
-    window_start = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")
-    windows = events.groupBy("origin", window_start).agg(
-        F.count(F.lit(1)).alias("departures"), F.avg("delay_minutes").alias("mean_delay")
-    )
+    open_table = f"{out_table.rstrip('/')}-open"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, out_table, batch_id)
+        if batch_committed(spark, open_table, batch_id):
+            return
+        received = batch.agg(F.max("received_at")).first()[0]
+        departures = _accepted_departures(batch, allowed_lateness_hours).select(
+            "origin",
+            F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
+            F.lit(1).cast("long").alias("departures"),
+            F.col("delay_minutes").isNotNull().cast("long").alias("delays"),
+            F.coalesce("delay_minutes", F.lit(0)).cast("long").alias("delay_minutes"),
+        )
+        carried = read_last_batch(spark, open_table, HOURLY_SCHEMA, before=batch_id)
+        windows = _windows(carried.unionByName(_windows(departures))).persist()
+        try:
+            final = F.lit(False)
+            if received is not None:
+                final = F.col("window_start") + F.make_interval(hours=F.lit(1 + allowed_lateness_hours)) < F.lit(received).cast("timestamp_ntz")
+            append_batch(windows.where(final), out_table, batch_id)
+            append_batch(windows.where(~final), open_table, batch_id)
+        finally:
+            windows.unpersist()
 
-    _run(windows.writeStream.outputMode("update").foreachBatch(process), state_dir, trigger)
+    _run(_clean_stream(spark, clean_table, schema).writeStream.foreachBatch(process), state_dir, trigger)
 
 
 def read_hourly(spark: SparkSession, out_table: str) -> DataFrame:
-    """Every window so far."""
-    return read_latest(spark, out_table, HOURLY_SCHEMA, ["origin", "window_start"])
+    """Every window so far, those that are still open included."""
+    still_open = read_last_batch(spark, f"{out_table.rstrip('/')}-open", HOURLY_SCHEMA)
+    windows = _windows(read_batches(spark, out_table, HOURLY_SCHEMA).unionByName(still_open))
+    mean = F.try_divide(F.col("delay_minutes").cast("double"), F.col("delays").cast("double"))
+    return windows.select("origin", "window_start", "departures", mean.alias("mean_delay"))
 
 
 # --- live departure board --------------------------------------------------------------

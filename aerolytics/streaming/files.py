@@ -1,37 +1,33 @@
 """Keeping reports current as delivered flight files arrive.
 
-The file source records every file it has handed to a micro-batch in its
-checkpoint, and the running counts live in the state store of the same
-checkpoint; both commit together, so after any stop a restart resumes with
-no file counted twice or missed.
+The file source records in its checkpoint which files it has handed to a
+micro-batch.  Each micro-batch publishes the counts of its own files once, under
+its number, and the report is the sum of all published counts.  So after any stop
+a restart resumes with no file counted twice or missed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from aerolytics.operators import top_n
 from aerolytics.plans.flights import enrich_flights, operated_flights
-from aerolytics.schemas import FLIGHT_COLUMN_NAMES
-from aerolytics.sources.flight_files import split_fields, strip_line_end, typed_fields
+from aerolytics.sources.flight_files import read_flight_files
 from aerolytics.sources.tables import path_exists
-from aerolytics.streaming.sinks import overwrite_table
+from aerolytics.streaming.sinks import append_batch, batch_committed, overwrite_table, read_batches
 
+COUNTS_SCHEMA = StructType([StructField("AIRPORT_NAME_ORIGIN", StringType()), StructField("COUNT", LongType())])
 
-def read_flight_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered flight files under ``root`` (any depth) as a stream of typed
-    rows, parsed like ``read_flight_files``.
 
-    A stream has no line numbers, so the header is known by its first field,
-    the name of the first column (with or without a byte order mark)."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def arriving_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``path`` of each file under ``root`` (any depth), once, as a stream.
+    The files themselves aren't read."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    text = strip_line_end(F.col("value"))
-    lines = reader.text(root, lineSep="\n").where(text != "").select(split_fields(text).alias("fields"))
-    first = FLIGHT_COLUMN_NAMES[0]
-    return lines.where(~F.get("fields", F.lit(0)).isin(first, f"\ufeff{first}")).select(*typed_fields(F.col("fields")))
+    return reader.load(root).select("path")
 
 
 def refresh_top_airports(
@@ -47,28 +43,30 @@ def refresh_top_airports(
 ) -> None:
     """Keep the busiest-origin report current over every file delivered so far.
 
-    Operated flights are joined to the (broadcast) dimensions as they
-    stream in; a streaming aggregate keeps the count per origin name, and
-    after each micro-batch the top ``n`` are rewritten to ``report_table``
-    (an empty report until the first file arrives).
+    The files of a micro-batch are read by ``read_flight_files``, as in a batch
+    job: the first line of each is its header, whatever it says.  Their operated
+    flights are counted per origin name, and the top ``n`` of all counts are
+    written to ``report_table`` (an empty report until the first file arrives).
     """
-    flights = read_flight_files_stream(spark, root, max_files_per_trigger)
-    prepared = enrich_flights(operated_flights(flights), airports, airlines)
-    counts = prepared.groupBy("AIRPORT_NAME_ORIGIN").agg(F.count("FLIGHT_NUMBER").alias("COUNT"))
+    counts_table = f"{state_dir.rstrip('/')}-counts"
+
+    def report() -> DataFrame:
+        counts = read_batches(spark, counts_table, COUNTS_SCHEMA).groupBy("AIRPORT_NAME_ORIGIN").agg(F.sum("COUNT").alias("COUNT"))
+        return top_n(counts, "COUNT", "TOP_N", "desc", n, tie_columns=["AIRPORT_NAME_ORIGIN"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(top_n(batch, "COUNT", "TOP_N", "desc", n, tie_columns=["AIRPORT_NAME_ORIGIN"]), report_table)
+        if not batch_committed(spark, counts_table, batch_id):
+            paths = [row.path for row in batch.collect()]
+            flights = operated_flights(read_flight_files(spark, root, paths)) if paths else None
+            if flights is not None:
+                prepared = enrich_flights(flights, airports, airlines)
+                append_batch(prepared.groupBy("AIRPORT_NAME_ORIGIN").agg(F.count("FLIGHT_NUMBER").alias("COUNT")), counts_table, batch_id)
+        overwrite_table(report(), report_table)
 
     options = trigger or {"availableNow": True}
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(process)
-        .option("checkpointLocation", state_dir)
-        .trigger(**options)
-        .start()
-    )
+    files = arriving_files(spark, root, max_files_per_trigger)
+    query = files.writeStream.foreachBatch(process).option("checkpointLocation", state_dir).trigger(**options).start()
     if options.get("availableNow") or options.get("once"):
         query.awaitTermination()
         if not path_exists(spark, report_table):
-            empty = spark.createDataFrame([], "TOP_N bigint, AIRPORT_NAME_ORIGIN string, COUNT bigint")
-            overwrite_table(empty, report_table)
+            overwrite_table(report(), report_table)

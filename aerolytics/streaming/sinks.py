@@ -45,6 +45,16 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
         publish_table(df, batch_folder(table, batch_id))
 
 
+def read_last_batch(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The rows of the last published batch (of those before ``before``)."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch-*")
+    found = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders) or []
+    names = sorted(f.getPath().getName() for f in found)
+    if before is not None:
+        names = [name for name in names if name < batch_folder("", before)[1:]]
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{names[-1]}") if names else spark.createDataFrame([], schema)
+
+
 def append_changes(df: DataFrame, table: str, batch_id: int) -> None:
     """Publish the rows that a micro-batch has changed; ``read_latest`` finds
     the current row of each key."""

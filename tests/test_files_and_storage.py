@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolytics.plans import ingest, storage
 from aerolytics.schemas import FLIGHT_COLUMNS, FLIGHT_COLUMN_NAMES
 from aerolytics.sources.flight_files import read_flight_files
-from aerolytics.streaming.files import read_flight_files_stream
+from aerolytics.streaming.files import refresh_top_airports
 
 HEADER = ",".join(FLIGHT_COLUMN_NAMES)
 GOOD = "2018,1,2,2,AA,12,N1,NOR,SOU,0635,0640,5,12,0652,100,95,80,500,812,4,820,816,-4,0,0,,,,,,"
@@ -97,12 +97,21 @@ def test_reader_matches_line_by_line_parse(spark, delivery):
     assert got == expected
 
 
-def test_stream_parses_files_like_the_reader(spark, delivery, scratch):
-    rows = read_flight_files_stream(spark, delivery)
-    target = os.path.join(scratch, "streamed")
-    rows.writeStream.option("checkpointLocation", target + "-state").trigger(availableNow=True).start(target).awaitTermination()
-    expected = read_flight_files(spark, delivery).select(*FLIGHT_COLUMN_NAMES)
-    assert sorted(map(repr, spark.read.parquet(target).collect())) == sorted(map(repr, expected.collect()))
+def test_refreshed_report_skips_any_first_line(spark, scratch):
+    from aerolytics.schemas import AIRLINES_SCHEMA, AIRPORTS_SCHEMA
+
+    airports = spark.createDataFrame([("NOR", "North"), ("SOU", "South")], AIRPORTS_SCHEMA)
+    airlines = spark.createDataFrame([("AA", "Alpha")], AIRLINES_SCHEMA)
+    root, base = os.path.join(scratch, "incoming"), os.path.join(scratch, "refresh")
+    row = lambda origin, to: _line(AIRLINE="AA", FLIGHT_NUMBER="7", ORIGIN_AIRPORT=origin, DESTINATION_AIRPORT=to, CANCELLED="0")
+    # made-up deliveries: the first line of each file is skipped, also where it holds a flight
+    found = []
+    for name, lines in (("a.csv", [row("NOR", "SOU"), row("NOR", "SOU"), HEADER, row("SOU", "NOR"), row("SOU", "NOR")]), ("x/b.csv", [HEADER] + [row("NOR", "SOU")] * 2), (None, [])):
+        if name:
+            _write(root, name, lines)
+        refresh_top_airports(spark, root, airports, airlines, f"{base}/report", f"{base}/state")
+        found.append({r.AIRPORT_NAME_ORIGIN: r.COUNT for r in spark.read.parquet(f"{base}/report").collect()})
+    assert found == [{"North": 1, "South": 2}, {"North": 3, "South": 2}, {"North": 3, "South": 2}]
 
 
 def test_line_numbers_survive_many_splits(spark, scratch):

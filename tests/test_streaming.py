@@ -122,6 +122,21 @@ def test_clock_that_runs_ahead_closes_no_window(spark, scratch):
     assert {r.window_start.hour for r in feed.read_hourly(spark, f"{base}/hourly").collect()} == {10, 11, 21}
 
 
+def test_windows_are_written_once_and_then_dropped(spark, scratch):
+    # made-up departures: the window of 8 o'clock is final once the feed has got past 11 o'clock
+    source, base, seen = os.path.join(scratch, "feed"), os.path.join(scratch, "out"), []
+    hours = lambda rows: sorted(r.window_start.hour for r in rows.collect())
+    for i, (event, received) in enumerate([((8, 5), (8, 6)), ((8, 59), (10, 59)), ((11, 0), (11, 1)), ((13, 0), (14, 1))]):
+        row = ev(i, "DEPARTED", i, T(2018, 5, 1, *event), T(2018, 5, 1, *received), 10 * i)
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+        feed.run_feed(spark, os.path.join(source, "*", "*.parquet"), base, jobs=("hourly",))
+        written = feed.read_batches(spark, f"{base}/hourly", feed.HOURLY_SCHEMA)
+        seen.append((hours(written), hours(feed.read_last_batch(spark, f"{base}/hourly-open", feed.HOURLY_SCHEMA))))
+    assert seen == [([], [8]), ([], [8]), ([8], [11]), ([8, 11], [13])]
+    means = {r.window_start.hour: (r.departures, r.mean_delay) for r in feed.read_hourly(spark, f"{base}/hourly").collect()}
+    assert means == {8: (2, 5.0), 11: (1, 20.0), 13: (1, 30.0)}
+
+
 @pytest.mark.parametrize("stopped_before", ["write", "rename", "checkpoint"])
 def test_stop_at_any_point_of_a_batch_loses_nothing(feed_dirs, monkeypatch, stopped_before):
     spark, source, base = feed_dirs
