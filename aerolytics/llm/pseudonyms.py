@@ -48,7 +48,8 @@ _DATE = (
     f"|{_START}{_PART}(?:/{_PART}/|-{_PART}-|[.]{_PART}[.]| {_MONTH} ){_YEAR}{_END}"
     f"|(?<![0-9A-Za-z]){_MONTH} {_PART}, {_YEAR}{_END})"
 )
-_MAIL = "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++[.])+[A-Za-z]{2,}"
+#: A domain has 127 labels of 63 characters at most; without a bound, long rows of dots exhaust the stack.
+_MAIL = "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}+[.]){1,127}[A-Za-z]{2,}"
 _KEY = "(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 _VALUE = f"{_MAIL}|(?=[0-9+(ADFJMNOS])(?:{_ADDRESS}|{_DATE}|{_CARD}|{_PHONE})|{_KEY}"
 
