@@ -14,10 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolytics.plans import approx, audit, export, feedcheck, general, ingest, metrics, models, network, profile, quality, repair, reports, rotations, storage, travel
+from aerolytics.plans import approx, audit, export, feedcheck, general, hotspots, ingest, metrics, models, network, profile, quality, repair, reports, rotations, storage, travel
 from aerolytics.plans.flights import prepare_flights as _prepare
 from aerolytics.session import scratch_path
-from aerolytics.sources.tables import read_table, read_tables, table_glob
+from aerolytics.sources.tables import publish_table, read_table, read_tables, table_glob
 from aerolytics.streaming import feed
 
 
@@ -671,3 +671,15 @@ def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancelled flight's next operated one on the route, and the wait for it."""
     return travel.rebooking_after_cancellation(_flights(spark, data_dir))
+
+
+def late_arrival_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers, airports and times at which flights arrive late at least twice as often as overall."""
+    return hotspots.late_arrival_hotspots(_flights(spark, data_dir))
+
+
+def flight_status_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every flight's status as known at each moment, written as a table."""
+    path = path or scratch_path(spark, "status-history")
+    publish_table(feedcheck.flight_status_history(read_table(spark, data_dir, "flight_events")), path)
+    return spark.read.parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolytics.functions import iso_weekday
@@ -155,3 +155,24 @@ def merge_events_into_flights(
     result = merged_existing.unionByName(inserted.select(*FLIGHT_COLUMN_NAMES))
     result.write.mode(mode).parquet(path)
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(path)
+
+
+def flight_status_history(events: DataFrame) -> DataFrame:
+    """Each flight's status as it was known at each moment: one row per unbroken
+    period with the same status, from the message that brought it.
+
+    At any moment the status is that of the latest event, by event time, among the
+    messages received so far.  A message that arrives late and is not the latest
+    changes nothing.  The ordered pass runs over one flight's messages at a time,
+    after copies of a message have collapsed.
+    """
+    flight = ["airline", "flight_number", "flight_date", "origin"]
+    columns = [*flight, "event_id", "event_type", "event_time", "received_at"]
+    first = events.select(*columns).groupBy("event_id").agg(F.min_by(F.struct(*columns), "received_at").alias("first"))
+    known = first.select("first.*").where(F.col("event_time").isNotNull())
+    latest = F.max(F.struct("event_time", "received_at", "event_id", "event_type"))
+    moments = known.groupBy(*flight, "received_at").agg(latest.alias("latest"))
+    order = Window.partitionBy(*flight).orderBy("received_at")
+    moments = moments.withColumn("status", F.max("latest").over(order.rowsBetween(Window.unboundedPreceding, 0))["event_type"])
+    changed = moments.withColumn("before", F.lag("status").over(order)).where(~F.col("status").eqNullSafe(F.col("before")))
+    return changed.select(*flight, "status", F.col("received_at").alias("known_from"), F.lead("received_at").over(order).alias("known_until"))

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from aerolytics import jobs
-from aerolytics.plans import metrics, profile, repair, rotations, travel
+from aerolytics.plans import hotspots, metrics, profile, repair, rotations, travel
 from aerolytics.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from aerolytics.streaming import feed
 from tests.fixtures import full_row
@@ -16,6 +16,7 @@ from tests.sqlcheck import assert_same
 from tests.test_streaming import SCHEMA as EVENTS_SCHEMA
 
 CASES = {
+    "late_arrival_hotspots": hotspots.LATE_ARRIVAL_HOTSPOTS_SQL,
     "restore_airport_codes": repair.RESTORE_AIRPORT_CODES_SQL,
     "earliest_arrivals_from_hub": travel.EARLIEST_ARRIVALS_FROM_HUB_SQL,
     "rebooking_after_cancellation": travel.REBOOKING_AFTER_CANCELLATION_SQL,
@@ -122,3 +123,24 @@ def test_notices_and_departures_match_in_any_order(spark, scratch):
         feed.run_feed(spark, os.path.join(source, "*", "*.parquet"), base, jobs=("notices",))
         seen.append([(r.departed_at, r.actual_delay, r.warning_minutes) for r in feed.read_notices(spark, f"{base}/notices").collect()])
     assert seen == [[], [(at(30), 20, -10)], [(at(20), None, -20)]]
+
+
+def test_status_history_shows_each_moment(spark, folder):
+    events = [e.asDict() for e in spark.read.parquet(f"{folder}/flight_events.parquet").collect()]
+    found = {}
+    for row in jobs.flight_status_history(spark, folder).collect():
+        found.setdefault(tuple(row)[:4], []).append(tuple(row)[4:])
+    first, flights = {}, {}
+    for e in sorted(events, key=lambda e: e["received_at"]):
+        if first.setdefault(e["event_id"], e) is e and e["event_time"]:
+            flights.setdefault((e["airline"], e["flight_number"], e["flight_date"], e["origin"]), []).append(e)
+    expected = {}
+    for flight, messages in flights.items():
+        periods = []
+        for moment in sorted({e["received_at"] for e in messages}):
+            seen = [e for e in messages if e["received_at"] <= moment]
+            status = max(seen, key=lambda e: (e["event_time"], e["received_at"], e["event_id"]))["event_type"]
+            if not periods or periods[-1][0] != status:
+                periods.append((status, moment))
+        expected[flight] = [(s, at, until) for (s, at), (_, until) in zip(periods, periods[1:] + [(None, None)])]
+    assert {k: sorted(v, key=lambda p: p[1]) for k, v in found.items()} == expected

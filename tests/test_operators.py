@@ -137,3 +137,22 @@ def test_csv_keeps_line_breaks(spark, scratch):
     df = spark.createDataFrame([("a", "two\nlines"), ("b", "one, \"quoted\"")], "k string, v string")
     csv_sink(df, f"{scratch}/t")
     assert sorted(map(tuple, csv_scan(spark, f"{scratch}/t", df.schema, multi_line=True).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_general_operators_on_handworked_rows(spark):
+    from aerolytics.operators import aggregates, basic, joins
+
+    a = spark.createDataFrame([("x", 1, 2), ("x", 3, 4), ("y", 5, None)], "k string, a int, b int")
+    b = spark.createDataFrame([("x", "X"), ("z", "Z")], "k string, name string")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(joins.join_tables(a, b, "k")) == [("x", 1, 2, "X"), ("x", 3, 4, "X")]
+    assert rows(joins.join_tables(a, b, ["k"], "full")) == [("x", 1, 2, "X"), ("x", 3, 4, "X"), ("y", 5, None, None), ("z", None, None, "Z")]
+    assert rows(aggregates.group_by_key(a, "k", F.sum("a").alias("s"))) == [("x", 4), ("y", 5)]
+    assert rows(aggregates.group_by_keys(a, ["k", "b"], [F.max("a"), F.count("b")])) == [("x", 2, 1, 1), ("x", 4, 3, 1), ("y", None, 5, 0)]
+    assert rows(aggregates.global_aggregate(a, [F.sum("a"), F.count("b")])) == [(9, 2)]
+    assert rows(aggregates.global_aggregate(a.limit(0), [F.count("a")])) == [(0,)]
+    assert rows(basic.select_expressions(a, [F.col("b"), (F.col("a") + F.col("b")).alias("c")])) == [(2, 3), (4, 7), (None, None)]
+    assert rows(basic.with_expression(a, "a", F.col("a") * 10)) == [("x", 10, 2), ("x", 30, 4), ("y", 50, None)]
+    renamed = basic.rename_column(a, "a", "c")
+    assert renamed.columns == ["k", "c", "b"] and rows(renamed) == rows(a)
+    assert rows(basic.drop_column(a, "a")) == [("x", 2), ("x", 4), ("y", None)]
