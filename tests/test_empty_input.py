@@ -8,7 +8,7 @@ import pytest
 
 from aerolytics import jobs
 
-TABLES = ["flights", "airports", "airlines", "flight_events", "flight_files"]
+TABLES = ["flights", "airports", "airlines", "flight_events", "flight_files", "rotation_flights"]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,8 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
     }
     if name in one_row:
         assert rows == 1
+    elif name == "flights_column_profile":  # an empty table has columns too
+        assert rows == 31 and {r.rows for r in df.collect()} == {0}
     elif name == "export_reports_csv":
         assert {r.rows for r in df.collect()} == {0}
     elif name == "load_flight_tables" or name == "dimension_key_check":
