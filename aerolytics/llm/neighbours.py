@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 
 
-def compare_neighbours(major: str, minor: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def compare_neighbours(major: str, minor: str, keep: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` over rows sorted by two columns of numbers.
 
-    It returns the other columns of two kinds of rows: ``repeated`` ones have a
+    It returns the other columns (all, with ``keep``) of two kinds of rows: ``repeated`` ones have a
     neighbour that is equal in both columns, ``open`` ones a neighbour that is
     equal in ``major`` alone.  So for each ``major`` with several ``minor``
     values, every one of these has an open row.  Neighbours beyond the partition
@@ -42,7 +42,7 @@ def compare_neighbours(major: str, minor: str) -> Callable[[Iterator[pa.RecordBa
         """same, whole: whether each row equals the one before it; one more for the row after the last."""
         repeated = whole[:-1] | whole[1:]
         is_open = (same & ~whole)[:-1] | (same & ~whole)[1:]
-        names = [n for n in rows.schema.names if n not in (major, minor)]
+        names = [n for n in rows.schema.names if keep or n not in (major, minor)]
         columns = [rows.column(n) for n in names] + [pa.array(repeated), pa.array(is_open)]
         return pa.record_batch(columns, [*names, "repeated", "open"]).filter(pa.array(repeated | is_open))
 

@@ -13,6 +13,7 @@ first:
    alike stand together, and the overlap of their common start is counted once.
    A subtree whose remaining n-grams can't reach the limit is skipped.  Prefixes
    are walked first; whole sets are built only for the pairs that this leaves.
+   Before that, signatures of a bit or two per n-gram rule most pairs out.
 
 A group of very many near copies would have a square of pairs.  But only its
 connected component is asked for.  So each set is first linked to one likely
@@ -37,7 +38,7 @@ WIDTH, PERCENT = 5, 80
 _SLOTS = 1 << 18
 _LEVEL_BITS = 5
 #: How many sets of a group are compared with all its others in one round; grows by this factor.
-_PROBES, _GROWTH = 1024, 32
+_PROBES, _GROWTH = 1000, 32
 _CHUNK = 1000
 _LAST = np.iinfo(np.int64).max
 
@@ -94,9 +95,37 @@ def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Ar
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values[picked]))
 
 
+def _signatures(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set a row of bits, at least as many as it has n-grams and a power
+    of two: each n-gram flips the bit that its hash names."""
+    n = np.diff(first)
+    longs = 1 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64)
+    starts = np.cumsum(longs) - longs
+    bits = np.repeat(starts * 64, n) + (grams & np.repeat(longs * 64 - 1, n))
+    odd = np.bincount(bits, minlength=int(longs.sum()) * 64) & 1
+    return _lists(np.packbits(odd.astype(np.uint8)).view(np.int64), starts, longs)
+
+
+def _least_difference(one: Column, other: Column) -> Column:
+    """How many n-grams at least are in only one of two sets: each changes one bit
+    of their signatures.  The longer signature is folded to the other's length."""
+
+    def xor(a: Column, b: Column) -> Column:
+        return a.bitwiseXOR(b)
+
+    def folded(bits: Column, to: Column) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        halves = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), xor)
+        return F.when(F.size(bits) == 2 * F.size(to), halves).otherwise(bits)
+
+    changed = F.zip_with(folded(one, other), folded(other, one), lambda a, b: F.bit_count(xor(a, b)))
+    return F.when(F.size(one).between(F.size(other) / 2, F.size(other) * 2), F.aggregate(changed, F.lit(0), lambda a, b: a + b)).otherwise(0)
+
+
 def _sets(docs: DataFrame, width: int, percent: int, levels: np.ndarray, whole: bool) -> DataFrame:
     """Add ``node`` (hash of the set), ``n`` (its size) and ``grams``: the whole
-    ordered set, or the prefix that any similar set shares a part of."""
+    ordered set, or the prefix that any similar set shares a part of.  With a
+    prefix comes the ``signature`` of the whole set."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,11 +133,13 @@ def _sets(docs: DataFrame, width: int, percent: int, levels: np.ndarray, whole:
             first, grams, node = _ordered_sets(batch.column("text"), width, shared.value)
             n = np.diff(first)
             length = n if whole else np.where(n > 0, n + -(percent * n) // 100 + 1, 0)
-            columns = [batch.column("id"), signed(node), pa.array(n), _lists(grams, first[:-1], length)]
-            yield pa.record_batch(columns, ["id", "node", "n", "grams"])
+            columns = {"id": batch.column("id"), "node": signed(node), "n": pa.array(n), "grams": _lists(grams, first[:-1], length)}
+            if not whole:
+                columns["signature"] = _signatures(grams, first)
+            yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(built, f"id {id_type}, node long, n long, grams array<long>")
+    return docs.mapInArrow(built, f"id {id_type}, node long, n long, grams array<long>" + ("" if whole else ", signature array<long>"))
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -189,13 +220,14 @@ def similar_groups(
 
     # n-grams that several sets have in their prefix, one of those with the same sets
     members = (
-        prefixes.select(F.posexplode("grams").alias("at", "gram"), "node", "n")
-        .select("gram", "node", "at", "n", F.col("gram").alias("shared"), F.col("node").alias("member"))
+        prefixes.filter("id is not null")
+        .select(F.posexplode("grams").alias("at", "gram"), "node", "n")
+        .select("gram", "node", "at", "n")
         .repartitionByRange("gram", "node")
         .sortWithinPartitions("gram", "node")
-        .mapInArrow(compare_neighbours("gram", "node"), "at int, n long, shared long, member long, repeated boolean, open boolean")
+        .mapInArrow(compare_neighbours("gram", "node", keep=True), "gram long, node long, at int, n long, repeated boolean, open boolean")
         .filter("open")
-        .select(F.col("shared").alias("gram"), F.col("member").alias("node"), "n", "at")
+        .select("gram", "node", "n", "at")
         .distinct()
     )
     members = stored(members, "members")
@@ -208,11 +240,16 @@ def similar_groups(
     # of equal sets, the document with the smallest key stands for all
     leaders = members.select("node").distinct().join(prefixes.groupBy("node").agg(F.min("id").alias("id")), "node")
     short = F.transform("grams", lambda gram: F.shiftright(gram, 32).cast("int"))  # keeps the order
-    leaders = stored(prefixes.select("node", "id", "n", short.alias("grams")).join(leaders, ["node", "id"]), "leaders")
+    leaders = stored(prefixes.select("node", "id", "n", short.alias("grams"), "signature").join(leaders, ["node", "id"]), "leaders")
+    signatures = stored(leaders.groupBy("node").agg(F.first("n").alias("n"), F.first("signature").alias("bits")), "signatures")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """Most pairs are ruled out by their prefixes; only the rest needs whole sets."""
-        close = stored(_close_pairs(pairs, leaders, percent), "close-pairs")
+        """Most pairs are ruled out by their signatures or prefixes; only the rest needs whole sets."""
+        for side in ("a", "b"):
+            pairs = pairs.join(signatures.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits")), side)
+        most = F.col("a_n") + F.col("b_n") - 2 * _needed(F.col("a_n"), F.col("b_n"), percent)
+        pairs = stored(pairs.filter(_least_difference(F.col("a_bits"), F.col("b_bits")) <= most).select("a", "b"), "likely-pairs")
+        close = stored(_close_pairs(pairs, leaders.drop("signature"), percent), "close-pairs")
         nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         chosen = stored(leaders.join(nodes, "node", "left_semi").select("id").distinct(), "close-texts")
         sets = _sets(docs.join(chosen, "id", "left_semi"), width, percent, levels, whole=True)
