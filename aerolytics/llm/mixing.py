@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolytics.llm.columns import free_names
 from aerolytics.session import scratch_path
 
 TEMPERATURE = 0.5
@@ -75,16 +76,17 @@ def mix_sources(
     docs = docs.drop("copy")
     path = scratch_path(docs.sparkSession, "source-rates")
     rates = repetition_rates(docs, source, weights, size, temperature).filter("rate > 0")
-    rates.select(F.col("source").alias("rate source"), F.expr(_CUMULATIVE).alias("cumulative")).write.parquet(path)
+    rate_source, cumulative = free_names(docs, "rate source", "cumulative")
+    rates.select(F.col("source").alias(rate_source), F.expr(_CUMULATIVE).alias(cumulative)).write.parquet(path)
     rates = docs.sparkSession.read.parquet(path)
     drawn = uniform(F.lit(seed), F.col(key))
-    copies = F.size(F.filter("cumulative", lambda p: p < drawn))
+    copies = F.size(F.filter(cumulative, lambda p: p < drawn))
+    # documents without a key are told apart by what else can be hashed
+    content = [c.name for c in docs.schema if not any(t in c.dataType.simpleString() for t in ("map<", "variant"))]
     return (
-        docs.join(rates, docs[source].eqNullSafe(rates["rate source"]))
-        .withColumn("copies", copies)
-        .filter("copies > 0")
-        .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-        .repartition(F.xxhash64(F.lit(seed), F.col(key), "copy"))
+        docs.join(rates, docs[source].eqNullSafe(rates[rate_source]))
+        .select(*(docs[c] for c in docs.columns), F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("copy"))
+        .repartition(F.xxhash64(F.lit(seed), F.col(key), "copy", F.when(F.col(key).isNull(), F.xxhash64(*content))))
         .sortWithinPartitions(F.xxhash64(F.lit(seed + 1), F.col(key), "copy"))
     )
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolytics.llm.columns import free_names
 from aerolytics.llm.neighbours import compare_neighbours
 from aerolytics.llm.words import BLANK_SEPARATED, SECOND_BASE, WINDOW_BASE, Words, signed, slices, span_hashes
 from aerolytics.session import scratch_path
@@ -127,15 +128,16 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, key: str = "doc_id", tex
     lose the places found in any of them.
     """
     docs = docs.drop("n_words", "n_removed")
-    ranges = repeated_ranges(docs, width, key, text).withColumnRenamed("id", "range id")
+    range_id, cuts = free_names(docs, "range id", "ranges")
+    ranges = repeated_ranges(docs, width, key, text).select(F.col("id").alias(range_id), F.col("ranges").alias(cuts))
     zero = F.lit(0).cast("long")
-    out = docs.join(ranges, docs[key].eqNullSafe(ranges["range id"]), "left").drop("range id")
+    out = docs.join(ranges, docs[key].eqNullSafe(ranges[range_id]), "left").drop(range_id)
     out = out.withColumns({"n_words": zero, "n_removed": zero})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             texts, n_words, n_removed = [], [], []
-            for body, ranges in zip(batch.column(text), batch.column("ranges")):
+            for body, ranges in zip(batch.column(text), batch.column(cuts)):
                 words = (body.as_buffer().to_pybytes() if body.is_valid else b"").split()
                 kept = words
                 if ranges.is_valid:
@@ -147,7 +149,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, key: str = "doc_id", tex
             new = {text: pa.array(texts, batch.schema.field(text).type), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())}
             yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in batch.schema.names], schema=batch.schema)
 
-    return out.mapInArrow(cut, out.schema).drop("ranges")
+    return out.mapInArrow(cut, out.schema).drop(cuts)
 
 
 def _outside(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
