@@ -639,6 +639,11 @@ def origin_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.origin_delay_propagation(read_table(spark, data_dir, "rotation_flights"))
 
 
+def ground_buffer_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, the departure delay that longer stops on the ground would save."""
+    return rotations.ground_buffer_savings(read_table(spark, data_dir, "rotation_flights"))
+
+
 # --- repairs, profiles and travel --------------------------------------------------------
 
 def restore_airport_codes(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -673,6 +678,11 @@ def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFram
     return travel.rebooking_after_cancellation(_flights(spark, data_dir))
 
 
+def punctual_alternative_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearby airports from which flights to the same destination are more punctual."""
+    return travel.punctual_alternative_airports(_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
 def late_arrival_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers, airports and times at which flights arrive late at least twice as often as overall."""
     return hotspots.late_arrival_hotspots(_flights(spark, data_dir))

@@ -266,7 +266,7 @@ def departures_with_inbound(flights: DataFrame) -> DataFrame:
         F.struct(F.col("DESTINATION_AIRPORT").alias("at"), F.col("ARRIVAL_DELAY").alias("late")).alias("landed"),
     ).where(F.col("date").isNotNull())
     known = F.col("tail_number").isNotNull() & F.col("clock").isNotNull()
-    order = [F.col(c).asc_nulls_first() for c in ["clock", "FLIGHT_NUMBER", "origin", "destination", "dep_delay", "ARRIVAL_DELAY"]]
+    order = [F.col(c).asc_nulls_first() for c in ["clock", "FLIGHT_NUMBER", "origin", "destination", "dep_delay", "ARRIVAL_DELAY", "airline"]]
     legs = number_within_groups(rows.where(known), ["tail_number", "date"], F.floor(F.col("clock") / 60), order, "leg_no", "landed", "before")
     alone = rows.where(~known).withColumns({"leg_no": F.lit(None).cast("int"), "before": F.lit(None).cast(rows.schema["landed"].dataType)})
     late = F.when((F.col("before.at") == F.col("origin")) & (F.col("before.late") > 0) & (F.col("dep_delay") > 0), F.least("dep_delay", "before.late"))
@@ -302,6 +302,57 @@ FROM a WHERE dep_delay > 0 AND ORIGIN_AIRPORT IS NOT NULL GROUP BY 1, 2
 """
 
 
+def ground_buffer_savings(flights: DataFrame, buffers: tuple[int, ...] = (5, 10, 15, 30)) -> DataFrame:
+    """Per carrier, the minutes of departure delay that longer stops would save.
+
+    With ``buffer`` more minutes on the ground, a flight makes up for that much of
+    what its aircraft was late, and for what the leg before had saved already:
+    saved = min(inherited, buffer + saved before).  Written out, that is the
+    smallest inherited + buffer * (legs since then) of the day so far, so one
+    running minimum for each buffer replaces a walk from leg to leg.
+    """
+    so_far = Window.partitionBy("tail_number", "date").orderBy("leg_no").rowsBetween(Window.unboundedPreceding, 0)
+    legs = departures_with_inbound(flights)
+    known = legs.where(F.col("leg_no").isNotNull())
+    saved = {f"saved_{b}": F.min(F.col("inherited") - b * F.col("leg_no")).over(so_far) + b * F.col("leg_no") for b in buffers}
+    alone = legs.where(F.col("leg_no").isNull()).withColumns({name: F.lit(0) for name in saved})
+    late = known.withColumns(saved).unionByName(alone).where(F.col("dep_delay") > 0)
+    sums = late.groupBy("airline").agg(F.sum("dep_delay").alias("delay_minutes"), *(F.sum(name).alias(name) for name in saved))
+    each = F.array(*(F.struct(F.lit(b).alias("buffer"), F.col(f"saved_{b}").alias("saved_minutes")) for b in buffers))
+    rows = sums.select("airline", "delay_minutes", F.inline(each))
+    return rows.select("airline", "buffer", "delay_minutes", "saved_minutes", (F.col("saved_minutes") / F.col("delay_minutes")).alias("share"))
+
+
+GROUND_BUFFER_SAVINGS_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT AIRLINE, TAIL_NUMBER, {FLIGHT_DATE_SQL} AS date, {DEP_CLOCK_SQL} AS clock, FLIGHT_NUMBER, ORIGIN_AIRPORT, DESTINATION_AIRPORT,
+         {DEP_DELAY_SQL} AS dep_delay, ARRIVAL_DELAY
+  FROM (SELECT DISTINCT * FROM rotation_flights) d WHERE CANCELLED = 0),
+k AS (
+  SELECT *, row_number() OVER w AS leg, lag(DESTINATION_AIRPORT) OVER w AS landed_at, lag(ARRIVAL_DELAY) OVER w AS landed_late
+  FROM r WHERE date IS NOT NULL AND clock IS NOT NULL AND TAIL_NUMBER IS NOT NULL
+  WINDOW w AS (PARTITION BY TAIL_NUMBER, date ORDER BY clock, FLIGHT_NUMBER NULLS FIRST, ORIGIN_AIRPORT NULLS FIRST,
+               DESTINATION_AIRPORT NULLS FIRST, dep_delay NULLS FIRST, ARRIVAL_DELAY NULLS FIRST, AIRLINE NULLS FIRST)),
+i AS (
+  SELECT AIRLINE, TAIL_NUMBER, date, leg, dep_delay,
+         CASE WHEN landed_at = ORIGIN_AIRPORT AND landed_late > 0 AND dep_delay > 0 THEN least(dep_delay, landed_late) ELSE 0 END AS inherited
+  FROM k),
+b AS (SELECT unnest([5, 10, 15, 30]) AS buffer),
+s AS (
+  SELECT i.*, buffer, 0 AS saved FROM i, b WHERE leg = 1
+  UNION ALL
+  SELECT i.*, s.buffer, least(i.inherited, s.buffer + s.saved)
+  FROM s JOIN i ON i.TAIL_NUMBER = s.TAIL_NUMBER AND i.date = s.date AND i.leg = s.leg + 1),
+a AS (
+  SELECT AIRLINE, buffer, dep_delay, saved FROM s
+  UNION ALL
+  SELECT AIRLINE, buffer, dep_delay, 0 FROM r, b WHERE date IS NOT NULL AND (clock IS NULL OR TAIL_NUMBER IS NULL))
+SELECT AIRLINE AS airline, CAST(buffer AS INTEGER) AS buffer, CAST(sum(dep_delay) AS BIGINT) AS delay_minutes,
+       CAST(sum(saved) AS BIGINT) AS saved_minutes, sum(saved) / sum(dep_delay) AS share
+FROM a WHERE dep_delay > 0 GROUP BY 1, 2
+"""
+
+
 def departure_timestamps(flights: DataFrame) -> DataFrame:
     """Scheduled and actual departure timestamps (no time zone) per flights
     row; '2400' is the midnight that ends the day."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,3 +119,63 @@ reached AS (
 SELECT date, airport, min(arrives) AS arrival_minute, min(arrives) FILTER (WHERE direct) AS direct_minute
 FROM reached, hub WHERE airport <> hub GROUP BY 1, 2
 """
+
+
+EARTH_RADIUS_MILES = 3959
+
+
+def near_airports(airports: DataFrame, max_miles: float) -> DataFrame:
+    """Pairs of different airport codes at most ``max_miles`` apart, with ``miles``
+    along a great circle; the shortest where a code has several positions.
+
+    Positions meet in bands of latitude as high as that distance, so each is
+    compared with its own band and the two beside it only.
+    """
+    lat, lon = F.col("LATITUDE"), F.col("LONGITUDE")
+    places = airports.where(F.col("IATA_CODE_AIRPORTS").isNotNull() & lat.between(-90, 90) & lon.between(-180, 180))
+    places = places.select(F.col("IATA_CODE_AIRPORTS").alias("code"), F.radians(lat).alias("lat"), F.radians(lon).alias("lon")).distinct()
+    # a little higher than needed, so that rounding can't part two airports at the limit
+    band = F.floor(F.col("lat") / min(math.pi, max_miles / EARTH_RADIUS_MILES * 1.000001 + 1e-9))
+    one = places.select(F.col("code").alias("origin"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"), band.alias("band"))
+    other = places.select(F.col("code").alias("alternative"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), F.explode(F.sequence(band - 1, band + 1)).alias("band"))
+    half = F.pow(F.sin((F.col("lat2") - F.col("lat1")) / 2), 2) + F.cos("lat1") * F.cos("lat2") * F.pow(F.sin((F.col("lon2") - F.col("lon1")) / 2), 2)
+    pairs = one.join(other, "band").where("origin != alternative").withColumn("miles", 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.lit(1.0), F.sqrt(half))))
+    return pairs.where(F.col("miles") <= max_miles).groupBy("origin", "alternative").agg(F.min("miles").alias("miles"))
+
+
+def punctual_alternative_airports(flights: DataFrame, airports: DataFrame, max_miles: float = 150, min_flights: int = 30) -> DataFrame:
+    """For each route, other airports near its origin from which a larger share of
+    flights to the same destination arrives on time.
+
+    Routes with fewer than ``min_flights`` arrivals are left out.  Flights are
+    counted per route once; shares are compared as fractions, without rounding.
+    """
+    on_route = F.col("ORIGIN_AIRPORT").isNotNull() & F.col("DESTINATION_AIRPORT").isNotNull()
+    arrived = operated(flights).where(F.col("ARRIVAL_DELAY").isNotNull() & on_route)
+    routes = arrived.groupBy(F.col("ORIGIN_AIRPORT").alias("origin"), F.col("DESTINATION_AIRPORT").alias("destination")).agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if(F.col("ARRIVAL_DELAY") <= 0).alias("on_time")
+    )
+    routes = stored(routes.where(F.col("arrivals") >= min_flights), "route-punctuality")
+    others = routes.select(F.col("origin").alias("alternative"), "destination", F.col("arrivals").alias("other_arrivals"), F.col("on_time").alias("other_on_time"))
+    met = routes.join(stored(near_airports(airports, max_miles), "near-airports"), "origin").where("alternative != destination")
+    better = met.join(others, ["alternative", "destination"]).where(F.col("other_on_time") * F.col("arrivals") > F.col("on_time") * F.col("other_arrivals"))
+    rate, alternative_rate = F.col("on_time") / F.col("arrivals"), F.col("other_on_time") / F.col("other_arrivals")
+    return better.select("origin", "destination", "alternative", "miles", rate.alias("rate"), alternative_rate.alias("alternative_rate"))
+
+
+PUNCTUAL_ALTERNATIVE_AIRPORTS_SQL = """
+WITH r AS (
+  SELECT ORIGIN_AIRPORT AS origin, DESTINATION_AIRPORT AS destination, count(*) AS n, count(*) FILTER (WHERE ARRIVAL_DELAY <= 0) AS k
+  FROM flights
+  WHERE CANCELLED = 0 AND ARRIVAL_DELAY IS NOT NULL AND ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 30),
+p AS (SELECT IATA_CODE_AIRPORTS AS code, radians(LATITUDE) AS lat, radians(LONGITUDE) AS lon FROM airports
+      WHERE LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180),
+d AS (SELECT a.code AS origin, b.code AS alternative,
+             min(3959 * acos(greatest(-1, least(1, sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lon - b.lon))))) AS miles
+      FROM p a JOIN p b ON a.code <> b.code GROUP BY 1, 2)
+SELECT r.origin, r.destination, d.alternative, d.miles, r.k / r.n AS rate, o.k / o.n AS alternative_rate
+FROM r JOIN d ON d.origin = r.origin AND d.miles <= 150
+JOIN r o ON o.origin = d.alternative AND o.destination = r.destination
+WHERE d.alternative <> r.destination AND o.k * r.n > r.k * o.n
+"""

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolytics import jobs
 from aerolytics.plans import hotspots, metrics, profile, repair, rotations, travel
@@ -25,6 +26,7 @@ CASES = {
     "monthly_code_drift": profile.MONTHLY_CODE_DRIFT_SQL,
     "airline_delay_vs_route_peers": metrics.AIRLINE_DELAY_VS_ROUTE_PEERS_SQL,
     "origin_delay_propagation": rotations.ORIGIN_DELAY_PROPAGATION_SQL,
+    "ground_buffer_savings": rotations.GROUND_BUFFER_SAVINGS_SQL,
     "stream_notice_to_departure": feed.STREAM_NOTICE_TO_DEPARTURE_SQL,
 }
 
@@ -96,6 +98,30 @@ def legs(spark, *rows):
     return spark.createDataFrame(values, FLIGHTS_SCHEMA)
 
 
+@pytest.mark.parametrize("rows", [900, 0])
+def test_punctual_alternatives_match_sql(spark, tmp_path, rows):
+    # made-up airports: two on either side of the date line, one with two positions, some without a valid one
+    places = [("NOR", 10.0, 179.5), ("SOU", 9.0, -179.5), ("EAS", 10.5, 178.5), ("EAS", 9.5, 179.9), ("WES", 11.9, 179.0), ("nor", 91.0, 0.0), ("101", None, 1.0), (None, 10.0, 179.0)]
+    columns = "IATA_CODE_AIRPORTS string, LATITUDE double, LONGITUDE double"
+    tables = {
+        "flights": spark.createDataFrame(made_up_flights(random.Random(3), rows), FLIGHTS_SCHEMA),
+        "airports": spark.createDataFrame(places, columns),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = travel.punctual_alternative_airports(tables["flights"], tables["airports"], min_flights=2)
+    assert bool(rows) == (found.count() > 0)
+    assert_same(found, str(tmp_path), travel.PUNCTUAL_ALTERNATIVE_AIRPORTS_SQL.replace("count(*) >= 30", "count(*) >= 2"))
+
+
+def test_savings_carry_on_through_the_day(spark):
+    # made-up day: each leg leaves 20 minutes late because the one before landed so
+    day = legs(spark, *[(a, b, f"{8 + i:02}00", 830 + 100 * i) for i, (a, b) in enumerate(("AB", "BC", "CD", "DE"))])
+    day = day.withColumns({"TAIL_NUMBER": F.lit("N1"), "DEPARTURE_DELAY": F.lit("20"), "ARRIVAL_DELAY": F.lit(20)})
+    found = {r.buffer: (r.delay_minutes, r.saved_minutes) for r in rotations.ground_buffer_savings(day).collect()}
+    assert found == {5: (80, 5 + 10 + 15), 10: (80, 10 + 20 + 20), 15: (80, 15 + 20 + 20), 30: (80, 60)}
+
+
 def test_changes_that_are_too_short_are_missed(spark):
     flights = legs(spark, ("A", "B", "0800", 900), ("A", "B", "0700", 1000), ("B", "C", "0944", 1030), ("B", "C", "0945", 1100), ("A", "C", "0600", 1200), ("C", "A", "1145", 1300), ("C", "D", "2300", 100))
     found = {r.airport: (r.arrival_minute, r.direct_minute) for r in travel.earliest_arrivals_from_hub(flights).collect()}
