@@ -244,8 +244,12 @@ def airport_delay_profiles(flights: DataFrame, min_rows: int = 500) -> DataFrame
 def airport_delay_clusters(flights: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Airports clustered by hourly departure-delay profile with k-means
     (Lloyd iterations run to convergence, so every airport is nearest its
-    own cluster's mean)."""
-    profiles = airport_delay_profiles(flights).cache()
+    own cluster's mean).
+
+    The profiles are stored first: each iteration then runs as few tasks as their
+    small size calls for, not one for every partition of the shuffle before.
+    """
+    profiles = stored(airport_delay_profiles(flights), "delay-profiles").cache()
     hours = [f"h{h:02d}" for h in range(24)]
     vectors = VectorAssembler(inputCols=hours, outputCol="features").transform(profiles)
     n = profiles.count()

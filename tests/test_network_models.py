@@ -127,6 +127,16 @@ def test_clusters_are_nearest_mean(flights_medium):
         assert all(own <= np.sum((profiles[airport] - m) ** 2) + 1e-9 for m in means.values())
 
 
+def test_clustering_runs_few_tasks_per_iteration(spark, flights_medium):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        clusters = models.airport_delay_clusters(flights_medium)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert clusters.rdd.getNumPartitions() == 1
+
+
 def test_forecast_beats_naive(flights_medium):
     rows = models.daily_delay_forecast(flights_medium).collect()
     both = [r for r in rows if r.actual is not None and r.naive is not None and r.forecast is not None]
