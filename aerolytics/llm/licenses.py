@@ -99,6 +99,13 @@ def _all_words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(text), f"[{_GAP}]+"), "")
 
 
+def word_frequencies(docs: DataFrame, vocabulary: list[str], text: str = "text") -> dict[str, int]:
+    """How often each word of a short ``vocabulary`` occurs in all documents;
+    words that don't occur are left out."""
+    words = docs.select(F.explode(_all_words(text)).alias("word")).filter(F.col("word").isin(vocabulary))
+    return {r[0]: r[1] for r in words.groupBy("word").count().collect()}
+
+
 def resembling_passages(
     docs: DataFrame, notices: DataFrame, containment: float = CONTAINMENT, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -116,9 +123,7 @@ def resembling_passages(
     notices = notices.withColumn("needed", F.ceil(F.size("words") * F.lit(containment) - 1e-9).cast("int"))
     notices = notices.withColumn("reach", F.ceil(F.size("all") / F.lit(containment) - 1e-9).cast("int"))
     vocabulary, reach = notices.agg(F.array_distinct(F.flatten(F.collect_list("words"))), F.max("reach")).first()
-    # any order gives the same result, so frequencies in some of the documents will do
-    some = docs.sample(0.02, 1).select(F.explode(_all_words(text)).alias("word")).filter(F.col("word").isin(vocabulary or []))
-    count = {r[0]: r[1] for r in some.groupBy("word").count().collect()}  # no more rows than the notices have words
+    count = word_frequencies(docs, vocabulary or [], text)
     ranked = F.array(*map(F.lit, sorted(vocabulary or (), key=lambda w: (count.get(w, 0), w)))).cast("array<string>")
     rare = F.slice(F.array_intersect(ranked, "words"), F.lit(1), F.size("words") - F.col("needed") + 1)
     sought = notices.withColumn("rare", rare)
