@@ -127,14 +127,17 @@ def test_clusters_are_nearest_mean(flights_medium):
         assert all(own <= np.sum((profiles[airport] - m) ** 2) + 1e-9 for m in means.values())
 
 
-def test_clustering_runs_few_tasks_per_iteration(spark, flights_medium):
+def test_clustering_runs_few_tasks_per_iteration(spark):
+    flights = spark.range(6000).selectExpr(
+        "0 AS CANCELLED", "concat('A', id % 10) AS ORIGIN_AIRPORT", "'1205' AS SCHEDULED_DEPARTURE", "string(id % 10 * 7) AS DEPARTURE_DELAY"
+    )
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
-        clusters = models.airport_delay_clusters(flights_medium)
+        clusters = models.airport_delay_clusters(flights)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    assert clusters.rdd.getNumPartitions() == 1
+    assert clusters.count() == 10 and clusters.rdd.getNumPartitions() == 1
 
 
 def test_forecast_beats_naive(flights_medium):
