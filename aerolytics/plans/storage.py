@@ -74,6 +74,23 @@ def write_flights_by_month(spark: SparkSession, flights: DataFrame, path: str) -
     return table.groupBy("YEAR", "MONTH").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def possible_matches(table: DataFrame, batch: DataFrame, slots: int = 1 << 28) -> DataFrame:
+    """The flights rows of ``table`` that are equal to some row of ``batch``, and
+    a few others.
+
+    The hash of each batch row marks one of ``slots`` bits.  These bitmaps, 32 MB
+    at most, are broadcast, so the table is scanned and not shuffled.  A larger
+    batch marks more bits and lets more other rows pass, but never loses one.
+    """
+    slot = F.pmod(F.xxhash64(*FLIGHT_COLUMN_NAMES), F.lit(slots))
+    marks = batch.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap"))
+    rows = table.withColumn("slot", slot).withColumn("bucket", F.bitmap_bucket_number("slot"))
+    rows = rows.withColumn("bit", F.bitmap_bit_position("slot")).join(F.broadcast(marks), "bucket")
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*FLIGHT_COLUMN_NAMES)
+
+
 def append_flight_batch(spark: SparkSession, target: str, batch: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Insert-only merge of ``batch`` into the flights table at ``target``.
 
@@ -83,10 +100,8 @@ def append_flight_batch(spark: SparkSession, target: str, batch: DataFrame, init
     commits atomically, so rerunning after a stop, or applying the same batch
     again, inserts nothing twice.
 
-    A delivered batch is small next to the stored table.  Its distinct rows
-    are stored first, so Spark knows their size: a small batch is broadcast and
-    the store is only scanned (a semi join finds the stored rows equal to some
-    batch row).  The batch is then anti-joined with those few matches.
+    The stored table may be far larger than the batch, so its rows are first
+    narrowed down to possible matches; only these are compared with the batch.
     """
     if not path_exists(spark, target):
         start = initial if initial is not None else batch.limit(0)
@@ -94,10 +109,9 @@ def append_flight_batch(spark: SparkSession, target: str, batch: DataFrame, init
         publish_table(start, target)
     table = spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
     incoming = stored(batch.select(*FLIGHT_COLUMN_NAMES).dropDuplicates(), "flight-batch")
-    on_store = [table[c].eqNullSafe(incoming[c]) for c in FLIGHT_COLUMN_NAMES]
-    already = table.join(incoming, on_store, "left_semi")
-    cond = [incoming[c].eqNullSafe(already[c]) for c in FLIGHT_COLUMN_NAMES]
-    incoming.join(already, cond, "left_anti").write.mode("append").parquet(target)
+    matches = possible_matches(table, incoming)
+    equal = [incoming[c].eqNullSafe(matches[c]) for c in FLIGHT_COLUMN_NAMES]
+    incoming.join(matches, equal, "left_anti").write.mode("append").parquet(target)
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
 
 

@@ -174,6 +174,15 @@ def test_append_batch_inserts_only_new_rows(spark, scratch, small_dir):
     assert storage.append_flight_batch(spark, target, batch).count() == distinct
 
 
+def test_only_possible_matches_are_compared_with_a_batch(spark):
+    values = [F.when(F.col("id") % (i + 2) > 0, F.col("id") + i).cast(kind).alias(c) for i, (c, kind) in enumerate(FLIGHT_COLUMNS)]
+    batch = spark.range(1, 101).select(*values)
+    stored = spark.range(51, 2001).select(*values)
+    rows = set(map(tuple, spark.range(51, 101).select(*values).collect()))
+    assert set(map(tuple, storage.possible_matches(stored, batch).collect())) == rows
+    assert set(map(tuple, storage.possible_matches(stored, batch, slots=50).collect())) > rows
+
+
 def test_deduplicate_counts_copies(spark, scratch):
     from tests.fixtures import handworked_tables
 
