@@ -11,9 +11,8 @@ first:
    they share, not at each.
 3. Candidates of one set are sorted, so that they form a trie: sets that start
    alike stand together, and the overlap of their common start is counted once.
-   A subtree whose remaining n-grams can't reach the limit is skipped.  Prefixes
-   are walked first; whole sets are built only for the pairs that this leaves.
-   Before that, signatures of a bit or two per n-gram rule most pairs out.
+   A subtree whose remaining n-grams can't reach the limit is skipped.  Whole sets
+   are built only for the pairs that signatures of a bit or two per n-gram leave.
 
 A group of very many near copies would have a square of pairs.  But only its
 connected component is asked for.  So each set is first linked to one likely
@@ -22,7 +21,7 @@ partner, and then only pairs from different components are left to check.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolytics.llm.components import components
-from aerolytics.llm.neighbours import compare_neighbours
 from aerolytics.llm.words import BLANK_SEPARATED, SECOND_BASE, WINDOW_BASE, Words, mix, signed, slices, span_hashes
 from aerolytics.session import scratch_path
 
@@ -40,7 +38,6 @@ _LEVEL_BITS = 5
 #: How many sets of a group are compared with all its others in one round; grows by this factor.
 _PROBES, _GROWTH = 1000, 32
 _CHUNK = 1000
-_LAST = np.iinfo(np.int64).max
 
 
 def _ngram_levels(docs: DataFrame, width: int) -> np.ndarray:
@@ -147,11 +144,41 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil((n + m) * percent / (100.0 + percent) - 1e-9)
 
 
-def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) that can be similar enough by what is
-    known of their sets (``node``, ``n``, ``grams``); with whole sets, that are.
-    Prefixes may hold shortened n-grams: two that become equal only add to what
-    may overlap, so no link is lost.
+def _shared_ngrams(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` over rows (``gram``, ``node``, ``at``, ``n``)
+    sorted by n-gram and set.
+
+    It keeps each set of an n-gram once, if others share the n-gram.  Where just two
+    do, their sizes and the n-gram's positions must allow a link; if they don't here,
+    they don't at a later n-gram either.  N-grams at the ends of a batch may go on
+    beyond it and always stay.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            gram, node, at, n = (batch.column(c).to_numpy() for c in ("gram", "node", "at", "n"))
+            if not len(gram):
+                continue
+            new = np.append((gram[0], node[0]) != last, (gram[1:] != gram[:-1]) | (node[1:] != node[:-1]))
+            last = gram[-1], node[-1]
+            ends = (gram == gram[0]) | (gram == gram[-1])
+            rows = np.flatnonzero(new)
+            gram, left, n = gram[rows], (n - at)[rows], n[rows]
+            first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[: len(gram)])
+            size = np.diff(np.append(first, len(gram)))
+            kept = np.repeat(size > 1, size)
+            two = first[size == 2]
+            needed = -(-percent * (n[two] + n[two + 1]) // (100 + percent))
+            kept[two] = kept[two + 1] = np.minimum(left[two], left[two + 1]) >= needed
+            yield batch.take(pa.array(rows[kept | ends[rows]]))
+
+    return shared
+
+
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose sets (``node``, ``n``, ``grams``) are
+    similar enough.
 
     The sets b of one a are walked as a trie.  An a with very many b is split:
     each part gets a copy of a's set.
@@ -168,7 +195,7 @@ def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             grams, offsets = batch.column("grams").values.to_numpy(), batch.column("grams").offsets.to_numpy()
             order, sizes = batch.column("order").to_numpy(), batch.column("n").to_numpy()
-            close = np.zeros(batch.num_rows, bool)
+            similar = np.zeros(batch.num_rows, bool)
             for row in range(batch.num_rows):
                 own, n = grams[offsets[row] : offsets[row + 1]], int(sizes[row])
                 if not order[row]:
@@ -185,12 +212,9 @@ def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 at = np.searchsorted(probe, own[depth:])
                 found = probe[np.minimum(at, len(probe) - 1)] == own[depth:]
                 overlap = np.concatenate([overlap, overlap[-1] + np.cumsum(found)])
-                # from the end of a prefix on, all that is left may overlap
-                end = min(s[-1] if len(s) < size else _LAST for s, size in ((own, n), (probe, probe_n)))
-                seen, passed = np.searchsorted(own, end), np.searchsorted(probe, end)
-                close[row] = overlap[seen] + min(n - seen, probe_n - passed) >= needed
+                similar[row] = overlap[-1] >= needed
             path = path.copy()
-            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(close))
+            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar))
 
     rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", "order", "grams")
     return rows.select("a", "b", "order", "n", "grams").mapInArrow(walk, "a long, b long")
@@ -225,10 +249,7 @@ def similar_groups(
         .select("gram", "node", "at", "n")
         .repartitionByRange("gram", "node")
         .sortWithinPartitions("gram", "node")
-        .mapInArrow(compare_neighbours("gram", "node", keep=True), "gram long, node long, at int, n long, repeated boolean, open boolean")
-        .filter("open")
-        .select("gram", "node", "n", "at")
-        .distinct()
+        .mapInArrow(_shared_ngrams(percent), "gram long, node long, at int, n long")
     )
     members = stored(members, "members")
     groups = members.groupBy("gram").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
@@ -238,22 +259,19 @@ def similar_groups(
     members = stored(members.join(groups.select("gram"), "gram").withColumn("before", before), "groups")
 
     # of equal sets, the document with the smallest key stands for all
-    leaders = members.select("node").distinct().join(prefixes.groupBy("node").agg(F.min("id").alias("id")), "node")
-    short = F.transform("grams", lambda gram: F.shiftright(gram, 32).cast("int"))  # keeps the order
-    leaders = stored(prefixes.select("node", "id", "n", short.alias("grams"), "signature").join(leaders, ["node", "id"]), "leaders")
-    signatures = stored(leaders.groupBy("node").agg(F.first("n").alias("n"), F.first("signature").alias("bits")), "signatures")
+    leaders = prefixes.filter("id is not null").join(members.select("node").distinct(), "node", "left_semi").groupBy("node")
+    leaders = stored(leaders.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("bits")), "leaders")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """Most pairs are ruled out by their signatures or prefixes; only the rest needs whole sets."""
+        """Most pairs are ruled out by their signatures; only the rest needs whole sets."""
         for side in ("a", "b"):
-            pairs = pairs.join(signatures.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits")), side)
+            pairs = pairs.join(leaders.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits")), side)
         most = F.col("a_n") + F.col("b_n") - 2 * _needed(F.col("a_n"), F.col("b_n"), percent)
         pairs = stored(pairs.filter(_least_difference(F.col("a_bits"), F.col("b_bits")) <= most).select("a", "b"), "likely-pairs")
-        close = stored(_close_pairs(pairs, leaders.drop("signature"), percent), "close-pairs")
-        nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        chosen = stored(leaders.join(nodes, "node", "left_semi").select("id").distinct(), "close-texts")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        chosen = stored(leaders.join(nodes, "node", "left_semi").select("id").distinct(), "likely-texts")
         sets = _sets(docs.join(chosen, "id", "left_semi"), width, percent, levels, whole=True)
-        return stored(_close_pairs(close, sets, percent), "links")
+        return stored(_similar_pairs(pairs, sets, percent), "links")
 
     def possible(other_n: str, other_at: str) -> Column:
         """Whether lengths and positions allow a link, if this is the first n-gram that both have."""
