append_flight_batch: build a new table from initial rows and batch in one pass

Symptom: the first load wrote the initial rows, read them all back, and only then compared them with the batch.
Evidence: over ten times sf0.1 the query read 9,770,503 rows, of which 2.0 million were the table it had just written.
Fix: a table that doesn't exist yet is written once, as the distinct rows of the initial rows and the batch; later batches are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1166 -> 1699 s, shuffle 3.92 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.44 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5391 -> 3703 s, shuffle 24.25 -> 18.80 GB, spill 13.78 -> 10.20 GB, read 20.11 -> 15.62 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 1192 -> 1342 MB; with hot keys, at 1 GB of input CPU 1098 -> 934 s, shuffle 3.91 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.44 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolytics.functions import lenient_int
-from aerolytics.plans.common import flight_date
+from aerolytics.plans.common import distinct_flights, flight_date
 from aerolytics.schemas import FLIGHT_COLUMN_NAMES, FLIGHTS_SCHEMA
 from aerolytics.session import stored
 from aerolytics.sources.tables import path_exists, publish_table
@@ -96,19 +96,21 @@ def append_flight_batch(spark: SparkSession, target: str, batch: DataFrame, init
 
     A batch row is inserted unless an equal row (all 31 columns, NULL equal
     to NULL) is already stored or earlier in the batch.  If the table does
-    not exist yet it starts as the distinct rows of ``initial``.  The append
-    commits atomically, so rerunning after a stop, or applying the same batch
-    again, inserts nothing twice.
+    not exist yet it starts as the distinct rows of ``initial`` and the batch,
+    found in one pass and published together.  The append commits atomically, so
+    rerunning after a stop, or applying the same batch again, inserts nothing
+    twice.
 
     The stored table may be far larger than the batch, so its rows are first
     narrowed down to possible matches; only these are compared with the batch.
     """
+    batch = batch.select(*FLIGHT_COLUMN_NAMES)
     if not path_exists(spark, target):
-        start = initial if initial is not None else batch.limit(0)
-        start = start.select(*FLIGHT_COLUMN_NAMES).dropDuplicates()
-        publish_table(start, target)
+        start = batch if initial is None else initial.select(*FLIGHT_COLUMN_NAMES).unionByName(batch)
+        publish_table(distinct_flights(start), target)
+        return spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
     table = spark.read.schema(FLIGHTS_SCHEMA).parquet(target)
-    incoming = stored(batch.select(*FLIGHT_COLUMN_NAMES).dropDuplicates(), "flight-batch")
+    incoming = stored(distinct_flights(batch), "flight-batch")
     matches = possible_matches(table, incoming)
     equal = [incoming[c].eqNullSafe(matches[c]) for c in FLIGHT_COLUMN_NAMES]
     incoming.join(matches, equal, "left_anti").write.mode("append").parquet(target)

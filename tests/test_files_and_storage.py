@@ -174,6 +174,38 @@ def test_append_batch_inserts_only_new_rows(spark, scratch, small_dir):
     assert storage.append_flight_batch(spark, target, batch).count() == distinct
 
 
+def test_first_batch_is_stored_together_with_the_initial_rows(spark, scratch, monkeypatch):
+    from tests.fixtures import handworked_tables
+
+    flights, _, _ = handworked_tables(spark)
+    empty = spark.createDataFrame([tuple([None] * len(FLIGHT_COLUMNS))], flights.schema)  # made up: a row without any value
+    rows = flights.union(empty)
+    expected = sorted(map(tuple, rows.distinct().collect()), key=repr)
+
+    def no_second_scan(*_):
+        raise AssertionError("the new table is read again")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "possible_matches", no_second_scan)
+        both = storage.append_flight_batch(spark, os.path.join(scratch, "both"), rows.union(rows), initial=flights.union(flights))
+        assert sorted(map(tuple, both.collect()), key=repr) == expected
+        alone = storage.append_flight_batch(spark, os.path.join(scratch, "alone"), rows.union(rows))
+        assert sorted(map(tuple, alone.collect()), key=repr) == expected
+
+
+def test_later_batch_adds_only_its_new_rows(spark, scratch):
+    from tests.fixtures import handworked_tables
+
+    flights, _, _ = handworked_tables(spark)
+    empty = spark.createDataFrame([tuple([None] * len(FLIGHT_COLUMNS))], flights.schema)  # made up: a row without any value
+    target = os.path.join(scratch, "store")
+    storage.append_flight_batch(spark, target, flights.where("AIRLINE = 'AA'"))
+    batch = flights.union(flights).union(empty).union(empty)
+    for _ in range(2):
+        out = storage.append_flight_batch(spark, target, batch)
+        assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, batch.distinct().collect()), key=repr)
+
+
 def test_only_possible_matches_are_compared_with_a_batch(spark):
     values = [F.when(F.col("id") % (i + 2) > 0, F.col("id") + i).cast(kind).alias(c) for i, (c, kind) in enumerate(FLIGHT_COLUMNS)]
     batch = spark.range(1, 101).select(*values)
