late_aircraft_chains: number legs with one shuffle and count the day's legs on the way

Symptom: the query worked out the numbered legs several times and sent them through a shuffle again for each join.
Evidence: over sf0.1 it wrote 58 MB of shuffle data, read 111 MB of it, and scanned flights twice.
Fix: number_within_groups joins on the key its rows are already partitioned by and can return the size of each group, so the separate leg count and its join are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1217 -> 741 s, shuffle 5.92 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.46 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6237 -> 3988 s, shuffle 35.47 -> 23.34 GB, spill 13.62 -> 10.84 GB, read 3.10 -> 2.75 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 906 -> 1192 MB; with hot keys, at 1 GB of input CPU 1094 -> 777 s, shuffle 5.90 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.46 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,34 +106,43 @@ def number_within_groups(
     seq_column: str = "seq",
     lag_of: str | None = None,
     lag_column: str | None = None,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group 1, 2, ... by ``order`` and, optionally,
-    attach the previous row's ``lag_of`` value (NULL for the first row).
+    attach the previous row's ``lag_of`` value (NULL for the first row) and the
+    group's number of rows.
 
     ``piece`` cuts a group into pieces that follow each other in ``order``,
     such as the hours of a day.  Rows are numbered within their piece, and the
     counts of the earlier pieces are added, so a busy group is the work of as
     many tasks as it has pieces.  Rows that are equal in ``order`` are numbered
     by ``lag_of``, then in any order.
+
+    Group and piece form one struct, which is never NULL.  The join is then a
+    plain equality on the key by which the rows are already partitioned, so
+    they are shuffled once.
     """
-    keys = [*groups, "_piece"]
     ranked = [*order, *([F.col(lag_of)] if lag_of else [])]
-    within = Window.partitionBy(*keys).orderBy(*ranked)
-    local = df.withColumn("_piece", piece).withColumn("_at", F.row_number().over(within))
-    sizes = [F.count(F.lit(1)).alias("_rows")]
+    within = Window.partitionBy("_key").orderBy(*ranked)
+    local = df.withColumn("_key", F.struct(*groups, piece.alias("_piece"))).withColumn("_at", F.row_number().over(within))
+    sizes = [F.max("_at").cast("bigint").alias("_rows")]
     if lag_of:
         local = local.withColumn("_before", F.lag(lag_of).over(within))
         sizes.append(F.max_by(lag_of, "_at").alias("_last"))
-    across = Window.partitionBy(*groups).orderBy("_piece")
-    pieces = local.groupBy(*keys).agg(*sizes)
+    local = local.drop(*groups)
+    pieces = local.groupBy("_key").agg(*sizes).select("_key.*", *(["_last"] if lag_of else []), "_rows")
+    group = Window.partitionBy(*groups)
+    across = group.orderBy("_piece")
     earlier = F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = pieces.withColumn("_offset", F.coalesce(earlier, F.lit(0)))
+    added = {"_offset": F.coalesce(earlier, F.lit(0))}
     if lag_of:
-        pieces = pieces.withColumn("_carried", F.lag("_last").over(across))
-    pieces = pieces.drop("_rows", "_last").withColumnsRenamed({k: f"_of_{k}" for k in keys})
-    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
-    numbered = local.join(pieces, same).withColumn(seq_column, (F.col("_offset") + F.col("_at")).cast("int"))
+        added["_carried"] = F.lag("_last").over(across)
+    if size_column:
+        added[size_column] = F.sum("_rows").over(group)
+    pieces = pieces.withColumns(added).select(F.struct(*groups, "_piece").alias("_key"), *added)
+    numbered = local.join(pieces, "_key").withColumns({g: F.col("_key")[g] for g in groups})
+    numbered = numbered.withColumn(seq_column, (F.col("_offset") + F.col("_at")).cast("int"))
     if lag_of:
         before = F.when(F.col("_at") == 1, F.col("_carried")).otherwise(F.col("_before"))
         numbered = numbered.withColumn(lag_column, before)
-    return numbered.select(*df.columns, seq_column, *([lag_column] if lag_of else []))
+    return numbered.select(*df.columns, seq_column, *([lag_column] if lag_of else []), *([size_column] if size_column else []))

@@ -135,7 +135,8 @@ FROM k WHERE legs >= 2 GROUP BY 1, 2, 3
 
 def rotation_legs(flights: DataFrame) -> DataFrame:
     """Each aircraft's legs per day, numbered by scheduled clock, then flight
-    number, airports, departure and arrival delay (ascending, NULL first).
+    number, airports, departure and arrival delay (ascending, NULL first), with
+    ``legs``, the number of legs of that day.
 
     Rows equal in all of these are interchangeable in the output, so the
     numbering is deterministic.  The hours of an aircraft-day are numbered
@@ -164,6 +165,7 @@ def rotation_legs(flights: DataFrame) -> DataFrame:
         "leg_no",
         "ARRIVAL_DELAY",
         "prev_arrival_delay",
+        "legs",
     )
 
 
@@ -204,29 +206,22 @@ def late_aircraft_chains(flights: DataFrame, late_minutes: int = 15) -> DataFram
     more) and the leg where the first such run starts.
 
     Runs are found without another ordered pass: for late legs, leg number
-    minus the rank among the day's late legs is constant along a run.
+    minus the rank among the day's late legs is constant along a run.  The day's
+    leg count is part of its key, so it needs no join.
     """
-    legs = rotation_legs(flights).select("tail_number", "date", "leg_no", "ARRIVAL_DELAY")
-    day_legs = legs.groupBy("tail_number", "date").agg(F.count(F.lit(1)).alias("legs"))
-    late = legs.where(F.col("ARRIVAL_DELAY") >= late_minutes)
-    ranked = number_within_groups(
-        late,
-        ["tail_number", "date"],
-        F.floor(F.col("leg_no") / 1000),
-        [F.col("leg_no").asc()],
-        "late_no",
-    )
-    runs = ranked.groupBy("tail_number", "date", (F.col("leg_no") - F.col("late_no")).alias("run_id")).agg(
+    day = ["tail_number", "date", "legs"]
+    late = rotation_legs(flights).where(F.col("ARRIVAL_DELAY") >= late_minutes).select(*day, "leg_no")
+    ranked = number_within_groups(late, day, F.floor(F.col("leg_no") / 1000), [F.col("leg_no").asc()], "late_no")
+    runs = ranked.groupBy(*day, (F.col("leg_no") - F.col("late_no")).alias("run_id")).agg(
         F.count(F.lit(1)).cast("int").alias("run_length"), F.min("leg_no").alias("start")
     )
-    best = runs.groupBy("tail_number", "date").agg(
+    best = runs.where(F.col("run_length") >= 2).groupBy(*day).agg(
         F.max(F.struct("run_length", (-F.col("start")).alias("neg_start"))).alias("best")
     )
-    longest = best.where(F.col("best.run_length") >= 2).join(day_legs, ["tail_number", "date"])
-    return longest.select(
+    return best.select(
         "tail_number",
         "date",
-        F.col("legs").cast("bigint").alias("legs"),
+        "legs",
         F.col("best.run_length").alias("longest_run"),
         (-F.col("best.neg_start")).cast("int").alias("run_start"),
     )

@@ -88,6 +88,18 @@ def test_number_within_groups_matches_window(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
+def test_number_within_groups_gives_the_size_of_each_group(spark):
+    # made-up rows: repeated ones, a NULL group and a NULL piece included
+    rows = [("a", k, v) for k in (0, 1, 60, 61, 200, 200) for v in (1, None)] + [(None, 5, 1), (None, 70, 2), ("b", None, 3), ("b", 3, 3)]
+    df = spark.createDataFrame(rows, "g string, k int, v int")
+    got = ops.number_within_groups(df, ["g"], F.floor(F.col("k") / 60), [F.col("k")], "seq", "v", "before", "rows")
+    assert got.columns == ["g", "k", "v", "seq", "before", "rows"]
+    assert sorted((r.g or "", r.seq, r["rows"]) for r in got.collect()) == sorted(
+        [("a", i, 12) for i in range(1, 13)] + [("", i, 2) for i in (1, 2)] + [("b", i, 2) for i in (1, 2)])
+    assert got.limit(0).union(got).where("g IS NULL").orderBy("seq").select("k", "before").collect() == [(5, None), (70, 1)]
+    assert got.where("g = 'b'").orderBy("seq").select("k", "before").collect() == [(None, None), (3, 3)]
+
+
 def test_number_within_groups_numbers_each_row_once(spark):
     # 400,000 made-up rows of one group, with ties and a column outside the order
     df = spark.range(400_000).selectExpr("'hot' AS g", "id % 5000 AS k", "uuid() AS other")

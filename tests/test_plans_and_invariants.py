@@ -40,6 +40,21 @@ def test_scan_reads_only_needed_columns(prepared):
     assert "PushedFilters: [IsNotNull(CANCELLED), EqualTo(CANCELLED,0)" in scan
 
 
+def test_late_chains_read_flights_once_and_shuffle_legs_once(spark, small_dir):
+    old = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = jobs.late_aircraft_chains(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert plan.count("flights.parquet") == 1
+    shuffles = [line for line in plan.splitlines() if "- Exchange" in line]
+    # distinct flights; legs, their hours by day and by hour; the same for late legs; runs and days
+    assert len(shuffles) <= 9
+
+
 @pytest.mark.parametrize("name", sorted(reports.REPORTS))
 def test_reports_ignore_ansi_mode_and_partitions(spark, small_dir, name):
     job = getattr(jobs, name)
