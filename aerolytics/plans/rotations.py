@@ -65,10 +65,10 @@ def hub_connection_windows(
     events = events.where(F.col("airport").isNotNull() & F.col("t").isNotNull())
     w = Window.partitionBy("airport", "airline", "date", "bucket").orderBy("t").rangeBetween(min_minutes, max_minutes)
     counted = events.withColumn("later_departures", F.sum(1 - F.col("is_arrival")).over(w))
-    out = counted.where(F.col("is_arrival") == 1).groupBy("airport", "airline", "date").agg(
+    connected = counted.where((F.col("is_arrival") == 1) & (F.col("later_departures") > F.col("self_pair")))
+    return connected.groupBy("airport", "airline", "date").agg(
         F.sum(F.col("later_departures") - F.col("self_pair")).cast("bigint").alias("connections")
     )
-    return out.where(F.col("connections") > 0)
 
 
 HUB_CONNECTION_WINDOWS_SQL = f"""

@@ -3,8 +3,10 @@
 import pytest
 
 from aerolytics import jobs
-from aerolytics.plans import reports
+from aerolytics.plans import reports, rotations
+from aerolytics.plans.common import distinct_flights
 from aerolytics.plans.flights import prepare_flights
+from aerolytics.schemas import FLIGHT_COLUMN_NAMES, FLIGHTS_SCHEMA
 from aerolytics.sources.tables import read_tables
 
 
@@ -55,6 +57,25 @@ def test_late_chains_read_flights_once_and_shuffle_legs_once(spark, small_dir):
     assert len(shuffles) <= 9
 
 
+def test_distinct_flights_keep_the_column_order_in_the_shuffle(spark, small_dir):
+    flights = read_tables(spark, small_dir).flights
+    distinct = distinct_flights(flights.union(flights))
+    keys = distinct._jdf.queryExecution().optimizedPlan().groupingExpressions().mkString(" ")
+    assert [key.split("#")[0] for key in keys.split()] == distinct.columns == FLIGHT_COLUMN_NAMES
+    assert distinct.count() == len(set(map(tuple, flights.collect())))
+
+
+def test_connections_leave_out_arrivals_without_any(spark):
+    # made-up flights of one day: (carrier, from, to, departure, arrival); the first is there twice, the fourth returns to its airport
+    legs = [("AA", "NOR", "SOU", "800", 900), ("AA", "NOR", "SOU", "800", 900), ("AA", "SOU", "EAS", "945", 1100), ("AA", "SOU", "SOU", "1200", 1045),
+            ("AA", "EAS", "NOR", "1144", 1300), ("BB", "EAS", "NOR", "1200", 1300), (None, "NOR", "EAS", "1400", 1500), ("AA", "EAS", None, None, None)]
+    day = dict.fromkeys(FLIGHT_COLUMN_NAMES) | {"YEAR": 2018, "MONTH": 3, "DAY": 1, "CANCELLED": 0}
+    names = ["AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL"]
+    flights = spark.createDataFrame([tuple((day | dict(zip(names, leg))).values()) for leg in legs], FLIGHTS_SCHEMA)
+    found = rotations.hub_connection_windows(flights)
+    assert [(r.airport, r.airline, r.connections) for r in found.collect()] == [("SOU", "AA", 2)]
+
+
 @pytest.mark.parametrize("name", sorted(reports.REPORTS))
 def test_reports_ignore_ansi_mode_and_partitions(spark, small_dir, name):
     job = getattr(jobs, name)
